@@ -1,0 +1,80 @@
+"""The size-or-time rule for feeds that have no such option of their own, such as folders."""
+
+import logging
+from collections.abc import Callable
+from threading import RLock, Timer
+
+from pyspark.sql import DataFrame
+
+from gallerypulse.settings import Batching
+from gallerypulse.sources.files import Location
+from gallerypulse.sources.parquet import ParquetTable
+
+logger = logging.getLogger(__name__)
+
+
+class BatchGate:
+    """Holds a trigger's few rows back until enough are waiting or the oldest has waited long enough.
+
+    Fewer rows than the batch size are ever held. They are in a table before the stream saves its
+    position, so a restart loses none. As with `foreachBatch`, a crash can release rows twice.
+    """
+
+    def __init__(
+        self, held: ParquetTable, batching: Batching, release: Callable[[DataFrame, int], None]
+    ) -> None:
+        """`held` has the stream's columns and `trigger_no`."""
+        self._held = held
+        self._batching = batching
+        self._release = release
+        self._lock = RLock()
+        self._timer: Timer | None = None
+        self._own_version: Location | None = None
+        self._last_held_trigger: int | None = None
+        if held.folder():
+            self._last_held_trigger = held.read().selectExpr("max(trigger_no)").first()[0]
+
+    def offer(self, arrivals: DataFrame, trigger_no: int) -> None:
+        """Take one trigger's rows, and release all that wait if they are now enough."""
+        with self._lock:
+            waiting = arrivals.selectExpr("*", f"{trigger_no}L AS trigger_no")
+            if self._last_held_trigger is not None:
+                waiting = waiting.unionByName(self._held.read().where(f"trigger_no < {trigger_no}"))
+            count = waiting.limit(self._batching.size).count()
+            if count == self._batching.size:
+                self._let_through(waiting, trigger_no)
+            elif count:
+                self._hold(waiting, trigger_no)
+                self._start_timer()
+
+    def flush(self) -> None:
+        """Release whatever is held."""
+        with self._lock:
+            if self._last_held_trigger is not None:
+                self._let_through(self._held.read(), self._last_held_trigger)
+
+    def _let_through(self, waiting: DataFrame, batch_no: int) -> None:
+        if self._timer:
+            self._timer.cancel()
+            self._timer = None
+        self._release(waiting.drop("trigger_no"), batch_no)
+        if self._last_held_trigger is not None:
+            self._hold(None, None)
+
+    def _hold(self, rows: DataFrame | None, trigger_no: int | None) -> None:
+        superseded, self._own_version = self._own_version, self._held.replace(rows)
+        self._last_held_trigger = trigger_no
+        if superseded:
+            superseded.remove()
+
+    def _start_timer(self) -> None:
+        if self._timer is None:
+            self._timer = Timer(self._batching.max_wait_seconds, self._on_timeout)
+            self._timer.daemon = True
+            self._timer.start()
+
+    def _on_timeout(self) -> None:
+        try:
+            self.flush()
+        except Exception:
+            logger.exception("could not release the held rows; they go with the next batch")
