@@ -58,28 +58,26 @@ def _array(values: list[float]) -> str:
 def forecast_hourly_ratings(
     spark: SparkSession,
     source: Source,
-    start: datetime = EXTRACT_HOLDOUT_START,
+    train_before: datetime = EXTRACT_HOLDOUT_START,
     hours: int = 2 * _HOURS_PER_WEEK,
     zone: ZoneInfo = VISITOR_ZONE,
 ) -> DataFrame:
-    """Forecast each exhibition's ratings per hour from `start`, using only earlier ratings.
+    """Forecast each exhibition's ratings per hour from `train_before` on, from earlier ratings.
 
     The forecast is a typical week's total (the median, so that holidays do not inflate it) times
     the exhibition's share, the weekday's share and the exhibition's own share for the local hour.
     For comparison, `actual` is what happened and `baseline` the mean of the four weeks before.
     """
     tables = open_tables(spark, source)
-    since_start = f"timestamp_micros({utc.micros_between(utc.instant_literal(start), 'time_at')})"
+    start = utc.instant_literal(train_before)
+    since_start = f"timestamp_micros({utc.micros_between(start, 'time_at')})"
     counts = checkpointed(
         tables.read(RATING.stored)
-        .where(f"time_at >= {utc.instant_literal(start - _TRAINING_WEEKS * utc.WEEK)}")
+        .where(f"time_at >= {utc.shifted(start, -_TRAINING_WEEKS * utc.WEEK)}")
         .groupBy("exhibition_id", *named(hour_no=utc.cell(since_start, utc.HOUR)))
         .agg(*named(n="count(*)"))
     )
-    hour_start = (
-        f"timestamp_micros(unix_micros({utc.instant_literal(start)})"
-        f" + hour_no * {utc.micros(utc.HOUR)})"
-    )
+    hour_start = f"timestamp_micros(unix_micros({start}) + hour_no * {utc.micros(utc.HOUR)})"
     local = utc.as_local(hour_start, zone)
     clock = named(weekday=f"weekday({utc.date(local)})", hour_of_day=utc.hour_of_day(local))
     weeks_ago = f"(-hour_no - 1) DIV {_HOURS_PER_WEEK}"
