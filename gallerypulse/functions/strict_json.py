@@ -3,11 +3,11 @@
 Spark's JSON functions are lenient where validation must not be: they ignore trailing text and
 blur `3`, `3.0` and `"3"`. These expressions return *tokens* instead, which keep the JSON kind.
 A scalar's token is its text as written, except that a string has its escapes resolved (it keeps
-its quotes). The token of an array or object starts with its bracket, and that of an absent member
+its quotes). The token of an array or object is its opening bracket, and that of an absent member
 is empty.
 
 Nearly all messages are flat objects without escapes, which one regular expression checks and
-takes apart. Only the rest go through `from_json`.
+takes apart. Only the rest take the general way, which has no limit on length or depth.
 """
 
 import re
@@ -29,8 +29,6 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
 _PLAIN_SCALAR = f"{_PLAIN_STRING}|{_UNQUOTED}"
 _PLAIN_MEMBER = f"{_PLAIN_STRING}{_COLON}(?:{_PLAIN_SCALAR})"
 
-_ANY_OBJECT = "MAP<STRING, STRING>"
-
 
 def utf8_text(payload: str) -> str:
     """The bytes as text, or null if they are not well-formed UTF-8."""
@@ -83,47 +81,66 @@ def _flat_object(member: str) -> str:
     return rf"{_SPACE}(\{{){_SPACE}(?:(?:{member}){after_member})*+\}}{_SPACE}"
 
 
-def _document(text: str) -> str:
-    """The text with each scalar wrapped in a JSON string that holds its token.
+def _is_document(text: str) -> str:
+    """True if the text is exactly one JSON value.
 
-    Null unless the text is exactly one JSON value. To find that out it is parsed as
-    `[<text>,""]`: the empty string shows that the parser read all of it. A message cannot forge
-    that mark, because no scalar's token is empty.
+    A pattern checks the scalars, and `from_json` the structure that is left when each of them is
+    replaced by `""`. That structure is parsed as a member's value and as an array's content;
+    only a single value is sound in both places. The last member shows that all of it was read.
     """
-    string_value = pattern_literal(rf'\G((?:[^"]++|{_STRING}{_SPACE}:)*+)"({_CHARACTERS})"')
-    other_value = pattern_literal(rf"\G((?:{_STRING}|{_PUNCTUATION})*+)({_UNQUOTED})(?!{_SPACE}:)")
-    wrapped = rf"""regexp_replace({text}, {string_value}, r'$1"\\"$2\\""')"""
-    wrapped = f"""regexp_replace({wrapped}, {other_value}, '$1"$2"')"""
-    parsed = f"""from_json(concat('[', {wrapped}, ',""]'), 'ARRAY<STRING>')"""
-    only_value = let("e", parsed, "IF(array_size(e) = 2 AND get(e, 1) = '', e[0], NULL)")
-    only_tokens = matches(text, f"(?:{_STRING}|{_PUNCTUATION}|{_UNQUOTED})++")
-    return f"IF({only_tokens}, {only_value}, NULL)"
+    scalar = pattern_literal(f"{_STRING}|{_UNQUOTED}(?!{_SPACE}:)")
+    skeleton = f"""regexp_replace({text}, {scalar}, '""')"""
+    trial = f"""replace('{{"a": ?, "b": [?], "read": true}}', '?', {skeleton})"""
+    parsed = f"from_json({trial}, 'read BOOLEAN', map('maxNestingDepth', '{2**31 - 1}'))"
+    return f"({matches(text, f'(?:{_STRING}|{_PUNCTUATION}|{_UNQUOTED})++')} AND {parsed}.read)"
 
 
-def tokens(text: str, names: Sequence[str]) -> str:
-    """An array: the first character of the document's token, then each name's last token.
+def _is_object(document: str) -> str:
+    return f"({document} RLIKE {pattern_literal(rf'\A{_SPACE}[{{]')})"
 
-    So it starts with `{` for an object, and with null if the text is not one JSON value.
-    """
-    wanted = [f'"{re.escape(name)}"{_COLON}({_PLAIN_SCALAR})' for name in names]
-    flat = capture(text, _flat_object("|".join([*wanted, _PLAIN_MEMBER])), range(1, len(names) + 2))
-    schema = ", ".join(f"`{name}` STRING" for name in names)
-    found = ", ".join(f"coalesce(fields.`{name}`, '')" for name in names)
-    of_document = let("fields", _read_object("doc", schema), f"array(left(doc, 1), {found})")
-    general = let("doc", _document(text), of_document)
-    return let("flat", flat, f"IF(flat[0] != '', flat, {general})")
+
+def _top_level(document: str) -> str:
+    """An object's own text, with each nested array or object cut down to its opening bracket."""
+    up_to_bracket = pattern_literal(rf'\G(?:{_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]')
+    step = """named_struct(
+        'depth', seen.depth + IF(right(piece, 1) IN ('[', '{'), 1, -1),
+        'kept', IF(seen.depth = 1, concat(seen.kept, piece), seen.kept))"""
+    pieces = f"regexp_extract_all({document}, {up_to_bracket}, 0)"
+    return f"aggregate({pieces}, named_struct('depth', 0, 'kept', ''), (seen, piece) -> {step}).kept"
+
+
+def _unescaped(scalar: str) -> str:
+    resolved = f"from_json(concat('[', {scalar}, ']'), 'ARRAY<STRING>')[0]"
+    return rf"""IF(contains({scalar}, r'\'), concat('"', {resolved}, '"'), {scalar})"""
+
+
+def _members_in(top_level: str) -> str:
+    member = pattern_literal(rf"({_STRING}){_COLON}({_STRING}|[^ \t\r\n,}}]++)")
+    keys, values = (f"regexp_extract_all(own, {member}, {group})" for group in (1, 2))
+    pair = f"struct({string_content(_unescaped('k'))} AS name, {_unescaped('v')} AS token)"
+    return let("own", top_level, f"zip_with({keys}, {values}, (k, v) -> {pair})")
 
 
 def members(text: str) -> str:
     """The top-level (name, token) pairs, repeats included; null unless text is one object."""
-    member = pattern_literal(f'"([^"]*)"{_COLON}({_PLAIN_SCALAR})')
-    names, values = (f"regexp_extract_all({text}, {member}, {group})" for group in (1, 2))
-    entries = let("doc", _document(text), f"map_entries({_read_object('doc', _ANY_OBJECT)})")
-    is_flat = matches(text, _flat_object(_PLAIN_MEMBER))
-    pairs = "ARRAY<STRUCT<name: STRING, token: STRING>>"
-    flat = f"CAST(arrays_zip({names}, {values}) AS {pairs})"
-    return f"IF({is_flat}, {flat}, CAST({entries} AS {pairs}))"
+    return _members_in(f"""CASE
+        WHEN {matches(text, _flat_object(_PLAIN_MEMBER))} THEN {text}
+        WHEN {_is_object(text)} AND {_is_document(text)} THEN {_top_level(text)} END""")
 
 
-def _read_object(document: str, schema: str) -> str:
-    return f"IF(startswith({document}, '{{'), from_json({document}, '{schema}'), NULL)"
+def tokens(text: str, names: Sequence[str]) -> str:
+    """For an object, an array of `{` and then each name's last token.
+
+    Any other JSON value gives an array of empty strings, and any other text null.
+    """
+    wanted = [f'"{re.escape(name)}"{_COLON}({_PLAIN_SCALAR})' for name in names]
+    flat = capture(text, _flat_object("|".join([*wanted, _PLAIN_MEMBER])), range(1, len(names) + 2))
+    last = (f"aggregate(found, '', (t, m) -> IF(m.name = '{name}', m.token, t))" for name in names)
+    general = let("found", _members_in(_top_level(text)), f"array('{{', {', '.join(last)})")
+    return let(
+        "flat",
+        flat,
+        f"""CASE
+            WHEN flat[0] != '' THEN flat
+            WHEN {_is_document(text)} THEN IF({_is_object(text)}, {general}, flat) END""",
+    )

@@ -28,7 +28,7 @@ def with_tokens(messages: DataFrame) -> DataFrame:
     tokens = strict_json.tokens(strict_json.utf8_text("payload"), FIELDS)
     object_faults = {
         "null_message": "payload IS NULL",
-        "undecodable": "tokens[0] IS NULL",
+        "undecodable": "tokens IS NULL",
         "not_object": "tokens[0] != '{'",
     }
     by_field = [f"tokens[{place}] AS {field}_token" for place, field in enumerate(FIELDS, start=1)]

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gallerypulse.functions import strict_json, utc
 from gallerypulse.functions.expressions import floor_div, named, total
 from gallerypulse.operators import decoding, validation
-from gallerypulse.operators.frames import ddl_of
 from gallerypulse.operators.validation import EVENT_KEY
 from gallerypulse.runtime import checkpointed, scratch_folder
+from gallerypulse.schema import KIOSK_MESSAGES
 from gallerypulse.settings import EXTRACT_RULES, Batching, Rules
 from gallerypulse.sources.parquet import DatedTable
 from gallerypulse.sources.tables import Source, read_records
@@ -76,21 +76,22 @@ def validation_loss(spark: SparkSession, source: Source, rules: Rules = EXTRACT_
     return judged_messages(spark, source, rules).groupBy(*named(batch_id=FEED_BATCH_ID)).agg(*counts)
 
 
+def quarantine_table(spark: SparkSession, work_dir: str) -> DatedTable:
+    """The rejected messages as they arrived, with their `reject_reason`."""
+    ddl = f"{KIOSK_MESSAGES.ddl}, reject_reason STRING"
+    return DatedTable(spark, f"{work_dir}/quarantine", ddl, utc.date("received_at"))
+
+
 def quarantine_rejects(
     spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Keep each rejected message, with reason and original bytes, and count them per day.
 
-    The messages go to the table `quarantine` in `work_dir`.
+    The feed's rejects become the content of the `quarantine_table` in `work_dir`.
     """
-    work_dir = work_dir or scratch_folder(spark, "quarantine")
-    rejects = (
-        judged_messages(spark, source, rules)
-        .where("reject_reason IS NOT NULL")
-        .selectExpr("message_id", "kiosk_key", "received_at", "payload", "reject_reason")
-    )
-    quarantine = DatedTable(spark, f"{work_dir}/quarantine", ddl_of(rejects), utc.date("received_at"))
-    quarantine.replace(rejects)
+    quarantine = quarantine_table(spark, work_dir or scratch_folder(spark, "quarantine"))
+    rejects = judged_messages(spark, source, rules).where("reject_reason IS NOT NULL")
+    quarantine.replace(rejects.selectExpr(*KIOSK_MESSAGES.columns, "reject_reason"))
     counts = named(
         messages="count(*)",
         kiosks="count(DISTINCT kiosk_key)",

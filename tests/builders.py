@@ -2,13 +2,16 @@
 
 import json
 import random
+import uuid
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from gallerypulse.schema import INCOMING_TABLES, STORED_TABLES, Table
+from gallerypulse.schema import INCOMING_TABLES, KIOSK_MESSAGES, STORED_TABLES, Table
 from gallerypulse.settings import EXTRACT_RULES
 
 NOW = EXTRACT_RULES.now
@@ -41,11 +44,31 @@ DIMENSIONS = {
 }
 
 
+def _arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
+    columns = [column.split() for column in ddl.split(",")]
+    schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(ddl, rows))
+
+
+def presses(spark: SparkSession, *rows: tuple) -> DataFrame:
+    columns = "fact STRING, time_at TIMESTAMP, exhibition_id BIGINT, kind_id BIGINT"
+    return frame(spark, columns, rows)
+
+
 def write_rows(path: Path, table: Table, rows: list[tuple]) -> None:
-    schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(table.ddl, rows), path)
+
+
+def deliver(feed_folder: Path, records: list[tuple]) -> None:
+    """Add a file to a feed folder. It appears whole, as a running stream requires."""
+    name = f"{uuid.uuid4().hex}.parquet"
+    write_rows(feed_folder / f".{name}", KIOSK_MESSAGES, records)
+    (feed_folder / f".{name}").rename(feed_folder / name)
 
 
 def data_folder(path: Path, **rows: list[tuple]) -> str:

@@ -1,6 +1,8 @@
 """Compare Spark results with plain SQL run by DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,3 +61,11 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     expected = run_sql(folder, sql)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that adaptive execution ends up with."""
+    result.toArrow()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
