@@ -15,6 +15,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def struct(**fields: str) -> str:
+    """A struct with one field per keyword."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
 def first_that_applies(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The label of the first true condition; a null condition does not apply."""
     branches = " ".join(f"WHEN {test} THEN '{label}'" for label, test in conditions.items())

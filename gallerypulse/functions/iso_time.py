@@ -1,96 +1,97 @@
 """ISO 8601 press times.
 
-Spark's timestamp cast has a grammar of its own: it takes `2025` and named zones, and refuses
-week dates and the compact form. So text is checked against the ISO grammar and rewritten to
-one standard spelling with an explicit offset, and only that is cast.
+Spark's timestamp cast has a grammar of its own: it takes `2025` and named zones, and refuses week
+dates and the compact form. So a pattern takes the text apart into a *reading*: its `day`, its
+`clock` as the number HHMMSSffffff, and its `utc_offset` as the number ±HHMMSS.
 """
 
 from datetime import time
 
+from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import let
-from gallerypulse.functions.patterns import capture, group_number, matches
+from gallerypulse.functions.patterns import capture
 
-_STANDARD_LOCAL = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_STANDARD = rf"{_STANDARD_LOCAL}(?:Z|[+-]\d\d:\d\d)"
+_YEAR = r"(?!0000)\d\d\d\d"
+_HOUR = r"(?<hour>[01]\d|2[0-3])"
+_MINUTE = r"(?<minute>[0-5]\d)"
+_SECOND = r"(?<second>[0-5]\d)(?:[.,](?<fraction>\d+))?"
+_OFFSET_MINUTE = r"(?<offsetMinute>[0-5]\d)"
+_LARGEST_OFFSET = 18_00_00
 
 _DATE = (
-    r"(?<year>(?!0000)\d{4})(?<dash>-?)"
+    rf"(?<year>{_YEAR})(?<dash>-?)"
     r"(?:(?<month>\d\d)\k<dash>(?<day>\d\d)|W(?<week>\d\d)(?:\k<dash>(?<weekday>[1-7]))?)"
 )
-_TIME = (
-    r"(?<hour>\d\d)(?:(?<colon>:?)(?<minute>\d\d)"
-    r"(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d{1,6}+)\d*+)?)?)?"
-)
+_TIME = rf"{_HOUR}(?:(?<colon>:?){_MINUTE}(?:\k<colon>{_SECOND})?)?"
 _OFFSET = (
-    r"Z|(?<offsetHour>[+-]\d\d)(?:(?<offsetColon>:?)(?<offsetMinute>\d\d)"
-    r"(?:\k<offsetColon>(?<offsetSecond>\d\d))?)?"
+    rf"Z|(?<offsetHour>[+-]\d\d)(?:(?<offsetColon>:?){_OFFSET_MINUTE}"
+    r"(?:\k<offsetColon>(?<offsetSecond>[0-5]\d))?)?"
 )
-_ISO_8601 = rf"{_DATE}(?:\D{_TIME}(?:{_OFFSET})?)?"
-
-# The parts of a time, each with the value that it has when left out.
-_PART_DEFAULTS = {
-    "year": None,
-    "month": None,
-    "day": None,
-    "week": None,
-    "weekday": "1",
-    "hour": "00",
-    "minute": "00",
-    "second": "00",
-    "fraction": "0",
-    "offsetHour": "+00",
-    "offsetMinute": "00",
-    "offsetSecond": "00",
-}
-
-
-def _part(name: str) -> str:
-    value = f"parts[{list(_PART_DEFAULTS).index(name)}]"
-    default = _PART_DEFAULTS[name]
-    return f"IF({value} = '', '{default}', {value})" if default else value
-
-
-def _week_date() -> str:
-    """The date that a week date names; null if its year lacks that week."""
-    year, week, weekday = (f"int({_part(name)})" for name in ("year", "week", "weekday"))
-    first_monday = f"trunc(make_date({year}, 1, 4), 'WEEK')"
-    day = f"date_add({first_monday}, 7 * ({week} - 1) + {weekday} - 1)"
-    return let("d", day, f"IF(weekofyear(d) = {week} AND year(d) <= 9999, string(d), NULL)")
+_CLOCK_DIGITS = "{hour}{minute}{second}{fraction}"
+
+# The spelling that nearly all kiosks use, to embed in a larger pattern, and what `reading` needs.
+USUAL_SPELLING = (
+    rf"(?<date>{_YEAR}-\d\d-\d\d)T{_HOUR}:{_MINUTE}:{_SECOND}"
+    rf"(?:(?<offsetHour>[+-]\d\d):{_OFFSET_MINUTE}|Z?)"
+)
+USUAL_PARTS = ("{date}", _CLOCK_DIGITS, "{offsetHour}{offsetMinute}")
+
 
+def reading(date_text: str, clock_digits: str, offset_digits: str) -> dict[str, str]:
+    """A reading from captured parts. Digits that were left out count as zeros."""
+    return {
+        "day": f"try_cast({date_text} AS DATE)",
+        "clock": f"bigint(rpad({clock_digits}, 12, '0'))",
+        "utc_offset": f"int(rpad({offset_digits}, 7, '0'))",
+    }
 
-def _joined(separator: str, *names: str) -> str:
-    return f"concat_ws('{separator}', {', '.join(map(_part, names))})"
 
+def parts(text: str) -> str:
+    """Any ISO 8601 spelling taken apart, for `reading_of_parts`."""
+    templates = [
+        "{year}-{month}-{day}",
+        "{week}{weekday}",
+        _CLOCK_DIGITS,
+        "{offsetHour}{offsetMinute}{offsetSecond}",
+    ]
+    return capture(text, rf"{_DATE}(?:\D{_TIME}(?:{_OFFSET})?)?", templates)
 
-def _respelled(text: str) -> str:
-    day = f"""CASE
-        WHEN {_part("month")} != '' THEN {_joined("-", "year", "month", "day")}
-        WHEN {_part("week")} != '' THEN {_week_date()} END"""
-    clock = _joined(":", "hour", "minute", "second")
-    offset = _joined(":", "offsetHour", "offsetMinute", "offsetSecond")
-    parts = capture(text, _ISO_8601, [group_number(_ISO_8601, name) for name in _PART_DEFAULTS])
-    return let("parts", parts, f"concat({day}, 'T', {clock}, '.', {_part('fraction')}, {offset})")
+
+def reading_of_parts(found: str) -> dict[str, str]:
+    """The reading of `parts`. Its day is null if the text was not ISO 8601."""
+    date_text = f"""CASE
+        WHEN {found}[1] != '' THEN {_week_date(f"left({found}[0], 4)", f"{found}[1]")}
+        WHEN {found}[0] != '--' THEN {found}[0] END"""
+    return reading(date_text, f"{found}[2]", f"{found}[3]")
+
+
+def _week_date(year: str, week_and_day: str) -> str:
+    """The date that a week date names, as text; null if its year lacks that week."""
+    week, weekday = f"int(left({week_and_day}, 2))", f"int(rpad({week_and_day}, 3, '1')) % 10"
+    first_monday = f"trunc(make_date(int({year}), 1, 4), 'WEEK')"
+    day = f"date_add({first_monday}, 7 * ({week} - 1) + {weekday} - 1)"
+    return let("d", day, f"IF(weekofyear(d) = {week} AND year(d) <= 9999, string(d), NULL)")
 
 
-def standard_spelling(text: str) -> str:
-    """The time as YYYY-MM-DDTHH:MM:SS[.f] and an offset; null if the text is not ISO 8601."""
-    return f"""CASE
-        WHEN {matches(text, _STANDARD)} THEN {text}
-        WHEN {matches(text, _STANDARD_LOCAL)} THEN concat({text}, 'Z')
-        WHEN {text} IS NOT NULL THEN {_respelled(text)} END"""
+def _seconds(hhmmss: str) -> str:
+    return f"({hhmmss} DIV 10000 * 3600 + {hhmmss} DIV 100 % 100 * 60 + {hhmmss} % 100)"
 
 
-def instant(standard: str) -> str:
-    """The instant of a standard spelling; null if date, time or offset is out of range."""
-    return f"try_cast({standard} AS TIMESTAMP)"
+def instant(day: str, clock: str, utc_offset: str) -> str:
+    """The instant of a reading; null if it has no day or too large an offset."""
+    seconds = f"{_seconds(f'({clock} DIV 1000000)')} - {_seconds(utc_offset)}"
+    micros = f"unix_date({day}) * {utc.micros(utc.DAY)} + ({seconds}) * 1000000 + {clock} % 1000000"
+    return f"IF(abs({utc_offset}) <= {_LARGEST_OFFSET}, timestamp_micros({micros}), NULL)"
 
 
-def wall_time(standard: str, its_instant: str) -> str:
-    """The time of day as written, as HH:MM:SS.ffffff, which sorts in time order."""
-    fraction = f"lpad(string(pmod(unix_micros({its_instant}), 1000000)), 6, '0')"
-    return f"concat(substr({standard}, 12, 8), '.', {fraction})"
+def clock_literal(moment: time) -> str:
+    """A time of day as a reading's clock."""
+    return f"{moment:%H%M%S%f}L"
 
 
-def wall_time_literal(moment: time) -> str:
-    """A time of day in the form of `wall_time`."""
-    return f"'{moment:%H:%M:%S.%f}'"
+def clock_text(clock: str) -> str:
+    """A reading's clock as HH:MM:SS.ffffff."""
+    text = f"lpad(string({clock}), 12, '0')"
+    for place, mark in ((3, ":"), (6, ":"), (9, ".")):
+        text = f"overlay({text}, '{mark}', {place}, 0)"
+    return text

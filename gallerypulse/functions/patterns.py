@@ -24,17 +24,14 @@ def consists_of(text: str, characters: str) -> str:
     return f"({text} != '' AND trim(LEADING '{characters}' FROM {text}) = '')"
 
 
-def group_number(pattern: str, name: str) -> int:
-    """The number of a named group, in a pattern whose capturing groups all have names."""
-    return re.findall(r"\(\?<(\w+)>", pattern).index(name) + 1
+def capture(text: str, pattern: str, templates: Iterable[str]) -> str:
+    """An array with one string per template, such as `{hour}{minute}`, from a single match.
 
-
-def capture(text: str, pattern: str, groups: Iterable[int]) -> str:
-    """An array of the given groups, from a single match.
-
-    `regexp_extract` would run the pattern once per group. Where the pattern does not match
-    the whole text, every group is empty. No group may capture the character U+0001.
+    `regexp_extract` would run the pattern once per group. Where the pattern does not match the
+    whole text, every group is empty. All groups must be named, and none may capture U+0001.
     """
+    names = re.findall(r"\(\?<(\w+)>", pattern)
+    references = {name: f"${number}" for number, name in enumerate(names, start=1)}
+    replacement = _SEPARATOR.join(templates).format(**references)
     whole_or_nothing = pattern_literal(rf"\A(?:{pattern}\z|(?s:.*+))")
-    template = _SEPARATOR.join(f"${group}" for group in groups)
-    return f"split(regexp_replace({text}, {whole_or_nothing}, '{template}'), '{_SEPARATOR}', -1)"
+    return f"split(regexp_replace({text}, {whole_or_nothing}, '{replacement}'), '{_SEPARATOR}', -1)"

@@ -10,7 +10,6 @@ Nearly all messages are flat objects without escapes, which one regular expressi
 takes apart. Only the rest take the general way, which has no limit on length or depth.
 """
 
-import re
 from collections.abc import Sequence
 
 from gallerypulse.functions.expressions import first_that_applies, let
@@ -76,9 +75,9 @@ def string_content(token: str) -> str:
 
 
 def _flat_object(member: str) -> str:
-    """Pattern of an object of such members. Group 1 is its opening brace."""
+    """Pattern of an object of such members."""
     after_member = rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
-    return rf"{_SPACE}(\{{){_SPACE}(?:(?:{member}){after_member})*+\}}{_SPACE}"
+    return rf"{_SPACE}(?<brace>\{{){_SPACE}(?:(?:{member}){after_member})*+\}}{_SPACE}"
 
 
 def _is_document(text: str) -> str:
@@ -131,10 +130,12 @@ def members(text: str) -> str:
 def tokens(text: str, names: Sequence[str]) -> str:
     """For an object, an array of `{` and then each name's last token.
 
-    Any other JSON value gives an array of empty strings, and any other text null.
+    Any other JSON value gives an array of empty strings, and any other text null. The names must
+    be plain words.
     """
-    wanted = [f'"{re.escape(name)}"{_COLON}({_PLAIN_SCALAR})' for name in names]
-    flat = capture(text, _flat_object("|".join([*wanted, _PLAIN_MEMBER])), range(1, len(names) + 2))
+    wanted = [f'"{name}"{_COLON}(?<{name}>{_PLAIN_SCALAR})' for name in names]
+    groups = [f"{{{name}}}" for name in ("brace", *names)]
+    flat = capture(text, _flat_object("|".join([*wanted, _PLAIN_MEMBER])), groups)
     last = (f"aggregate(found, '', (t, m) -> IF(m.name = '{name}', m.token, t))" for name in names)
     general = let("found", _members_in(_top_level(text)), f"array('{{', {', '.join(last)})")
     return let(

@@ -34,7 +34,7 @@ def with_ready_time(events: DataFrame, slice_rows: int | None = None) -> DataFra
     """
     slice_rows = slice_rows or SLICE_ROWS.of(events.sparkSession)
     row_count = events.count()
-    slices = slice_count(row_count, slice_rows)
+    slices = slice_count(events.sparkSession, row_count, slice_rows)
     sliced = with_slices(events, ["key", "at"], slices, row_count)
     entry = f"{_ALWAYS}L"
     if slices > 1:

@@ -7,11 +7,22 @@ however often the next step refers to it.
 from pyspark.sql import DataFrame
 
 from gallerypulse.functions import iso_time, strict_json
-from gallerypulse.functions.expressions import first_that_applies, named
+from gallerypulse.functions.expressions import first_that_applies, let, named, struct
+from gallerypulse.functions.patterns import capture, consists_of
 
 FIELDS = ("at", "site", "val", "type")
 REQUIRED_FIELDS = ("at", "site", "val")
 
+# Nine messages in ten have this layout. Recognising it takes a fraction of the time of reading
+# JSON in general, and gives the same fields.
+_EXTRA = rf'"(?!(?:{"|".join(FIELDS)})")\w+": ?(?:"[\w .-]*"|-?(?:0|[1-9]\d*)(?:\.\d+)?)'
+_USUAL_MESSAGE = (
+    rf'\{{(?:{_EXTRA}, ?)*+"at": ?"(?<at>{iso_time.USUAL_SPELLING})"'
+    r', ?"site": ?(?<quote>"?)(?<site>0|[1-9]\d*)\k<quote>'
+    rf', ?"val": ?(?<val>-?\d)(?:, ?"type": ?(?<type>\d))?(?:, ?{_EXTRA})*+\}}'
+)
+_USUAL_PARTS = ("{at}", "{quote}", "{site}", "{val}", "{type}", *iso_time.USUAL_PARTS)
+
 
 def with_fenced_columns(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add columns that later filters cannot be pushed through.
@@ -19,27 +30,75 @@ def with_fenced_columns(rows: DataFrame, **expressions: str) -> DataFrame:
     To push a filter down, Catalyst copies the column's whole definition into it, which would
     parse every message many times over. It does not do so across a generator.
     """
-    members = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({members})))")
+    return rows.selectExpr("*", f"inline(array({struct(**expressions)}))")
+
+
+def _usual_fields(parts: str) -> str:
+    at, quote, site, val, kind, *time = (f"{parts}[{place}]" for place in range(len(_USUAL_PARTS)))
+    return struct(
+        object_error="string(NULL)",
+        at_kind="'string'",
+        site_kind=f"IF({quote} = '', 'integer', 'string')",
+        val_kind="'integer'",
+        type_kind=f"IF({kind} = '', 'absent', 'integer')",
+        at_text=at,
+        reading=struct(**iso_time.reading(*time)),
+        site_digits=site,
+        val_number=f"int({val})",
+        type_number=f"IF({kind} = '', NULL, double(int({kind})))",
+    )
 
 
-def with_tokens(messages: DataFrame) -> DataFrame:
-    """Add `<field>_token` for each expected field, and `object_error` if there is no object."""
-    tokens = strict_json.tokens(strict_json.utf8_text("payload"), FIELDS)
+def _any_fields(payload: str) -> str:
+    token = {field: f"tokens[{place}]" for place, field in enumerate(FIELDS, start=1)}
     object_faults = {
-        "null_message": "payload IS NULL",
+        "null_message": f"{payload} IS NULL",
         "undecodable": "tokens IS NULL",
-        "not_object": "tokens[0] != '{'",
+        "not_object": "tokens[0] = ''",
     }
-    by_field = [f"tokens[{place}] AS {field}_token" for place, field in enumerate(FIELDS, start=1)]
-    object_error = f"{first_that_applies(object_faults)} AS object_error"
-    parsed = messages.selectExpr("*", f"{tokens} AS tokens")
-    return parsed.selectExpr("* EXCEPT (tokens)", object_error, *by_field)
+    kinds = {
+        f"{field}_kind": f"IF(tokens[0] != '', {strict_json.token_kind(token[field])}, NULL)"
+        for field in FIELDS
+    }
+    at, site, val, kind = token.values()
+    at_text, site_text = strict_json.string_content(at), strict_json.string_content(site)
+    fields = struct(
+        object_error=first_that_applies(object_faults),
+        **kinds,
+        at_text=at_text,
+        reading=let("parts", iso_time.parts(at_text), struct(**iso_time.reading_of_parts("parts"))),
+        site_digits=f"""CASE
+            WHEN {consists_of(site_text, "0123456789")} THEN {site_text}
+            WHEN {strict_json.is_integer(site)} THEN {site} END""",
+        val_number=f"IF({strict_json.is_integer(val)}, try_cast({val} AS INT), NULL)",
+        type_number=f"IF({strict_json.is_finite_number(kind)}, double({kind}), NULL)",
+    )
+    return let("tokens", strict_json.tokens(strict_json.utf8_text(payload), FIELDS), fields)
+
+
+def _time_at(reading: str) -> str:
+    instant = iso_time.instant(f"{reading}.day", f"{reading}.clock", f"{reading}.utc_offset")
+    return f"{instant} AS time_at"
+
+
+def with_fields(messages: DataFrame) -> DataFrame:
+    """Decode each `payload` as far as it goes, without judging it.
+
+    Adds `object_error` if it is no JSON object, and otherwise each field's `<field>_kind`. Where
+    a field has a suitable kind, also adds `at_text` with its `reading` and `time_at`,
+    `site_digits`, `val_number` and `type_number`.
+    """
+    fields = f"IF(usual[0] != '', {_usual_fields('usual')}, {_any_fields('payload')})"
+    return (
+        messages.selectExpr("*", f"{capture('string(payload)', _USUAL_MESSAGE, _USUAL_PARTS)} AS usual")
+        .selectExpr("* EXCEPT (usual)", f"{fields} AS fields")
+        .selectExpr("* EXCEPT (fields)", "fields.*", _time_at("fields.reading"))
+    )
 
 
 def decode_error() -> str:
-    """Why a row of `with_tokens` is not an object with the required fields; null if it is."""
-    missing = " OR ".join(strict_json.is_absent(f"{field}_token") for field in REQUIRED_FIELDS)
+    """Why a row of `with_fields` is not an object with the required fields; null if it is."""
+    missing = " OR ".join(f"{field}_kind = 'absent'" for field in REQUIRED_FIELDS)
     return f"coalesce(object_error, IF({missing}, 'missing_field', NULL))"
 
 
@@ -50,10 +109,10 @@ def with_members(messages: DataFrame) -> DataFrame:
 
 
 def with_press_time(rows: DataFrame) -> DataFrame:
-    """Add `time_at` and `wall_time` from the ISO 8601 text in `at_text`; null if unreadable."""
-    wall_time = iso_time.wall_time("standard", "time_at")
+    """Add the `reading` of the ISO 8601 text in `at_text`, and `time_at`, null if unreadable."""
+    reading = struct(**iso_time.reading_of_parts("parts"))
     return (
-        rows.selectExpr("*", f"{iso_time.standard_spelling('at_text')} AS standard")
-        .selectExpr("*", f"{iso_time.instant('standard')} AS time_at")
-        .selectExpr("* EXCEPT (standard)", f"{wall_time} AS wall_time")
+        rows.selectExpr("*", f"{iso_time.parts('at_text')} AS parts")
+        .selectExpr("* EXCEPT (parts)", f"{reading} AS reading")
+        .selectExpr("*", _time_at("reading"))
     )

@@ -1,9 +1,9 @@
 """Find the rows of a batch that a much larger history does not hold."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,19 @@ from gallerypulse.operators.frames import join_on_key
 from gallerypulse.settings import BROADCAST_KEYS
 
 
-class Footprint(NamedTuple):
-    """A batch's number of rows and its days, counted from the epoch."""
+@dataclass(frozen=True)
+class Footprint:
+    """A batch's number of rows on each of its days, which are counted from the epoch."""
 
-    rows: int
-    days: frozenset[int]
+    rows_by_day: Mapping[int, int]
+
+    @property
+    def rows(self) -> int:
+        return sum(self.rows_by_day.values())
+
+    @property
+    def days(self) -> frozenset[int]:
+        return frozenset(self.rows_by_day)
 
     def days_within(self, reach: timedelta) -> frozenset[int]:
         """The days that can hold a time at most `reach` away from one of the batch's."""
@@ -26,8 +34,7 @@ class Footprint(NamedTuple):
 
 def footprint(rows: DataFrame, day: str) -> Footprint:
     """Measure a batch. The result is bounded by the calendar, however many rows there are."""
-    count, days = rows.selectExpr("count(*)", f"collect_set(unix_date({day}))").first()
-    return Footprint(count, frozenset(days))
+    return Footprint(dict(rows.groupBy(F.expr(f"unix_date({day})")).count().collect()))
 
 
 def absent_from(

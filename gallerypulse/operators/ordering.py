@@ -5,53 +5,61 @@ are cut into slices of about equal size along (key, order), wherever that falls.
 inside each slice, and what earlier slices contribute is carried over from their totals.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gallerypulse.functions.expressions import named
+from gallerypulse.functions.expressions import named, struct
 from gallerypulse.operators.frames import join_on_key
 from gallerypulse.settings import SLICE_ROWS
 
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
+_AS_NUMBER = {"timestamp": "unix_micros({})", "date": "unix_date({})"}
 
 
-def slice_count(row_count: int, slice_rows: int) -> int:
-    """How many slices of about that size the rows need."""
-    return max(1, min(MAX_SLICES, math.ceil(row_count / slice_rows)))
+def slice_count(spark: SparkSession, row_count: int, slice_rows: int) -> int:
+    """One slice if the rows fit it; otherwise enough small ones to even out over all cores."""
+    if row_count <= slice_rows:
+        return 1
+    for_balance = min(4 * spark.sparkContext.defaultParallelism, 4 * row_count // slice_rows)
+    return min(MAX_SLICES, row_count, max(math.ceil(row_count / slice_rows), for_balance))
 
 
 def with_slices(rows: DataFrame, order: Sequence[str], slices: int, row_count: int) -> DataFrame:
     """Add `slice`, which never falls along `order` and divides the rows about evenly.
 
-    A sample only chooses where to cut, so it affects balance and not results. The cuts become a
-    constant of the plan: a task that runs again assigns the same slices.
+    A sample only chooses where to cut, so it affects balance and not results. The cuts become
+    constants of the plan: a task that runs again assigns the same slices.
     """
     if slices == 1:
         return rows.selectExpr("*", "0 AS slice")
-    position = F.expr(f"struct({', '.join(order)})")
-    sampled = rows.select(position.alias("position")).sample(
-        min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0
-    )
+    types = dict(rows.dtypes)
+    exact_in_json = {name: _AS_NUMBER.get(types[name], "{}").format(name) for name in order}
+    sliced = rows.selectExpr("*", "0 AS slice", f"{struct(**exact_in_json)} AS sort_key")
+    cuts = _cuts(sliced.select("sort_key"), slices, row_count)
+    cut_list = ArrayType(sliced.schema["sort_key"].dataType)
+
+    # A binary search, with one projection per level so that Spark compiles it.
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), cut_list)
+        is_above = F.get(pivots, "slice") <= F.col("sort_key")
+        sliced = sliced.withColumn("slice", F.expr("2 * slice") + F.when(is_above, 1).otherwise(0))
+    return sliced.drop("sort_key")
+
+
+def _cuts(sort_keys: DataFrame, slices: int, row_count: int) -> list[dict]:
+    """About one sort key per slice, evenly spaced in a sample of bounded size."""
     stride = min(_SAMPLES_PER_SLICE, row_count // slices)
-    chosen = f"filter(sort_array(collect_list(position)), (cut, i) -> (i + 1) % {stride} = 0)"
-    as_json, cut_count = sampled.selectExpr(f"to_json({chosen})", f"size({chosen})").first()
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sampled.schema[0].dataType)))
-
-    # A binary search for the number of cuts at or below the row.
-    steps = F.expr(f"array({', '.join(str(1 << n) for n in range(cut_count.bit_length(), -1, -1))})")
-    found = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda low, step: F.when(F.get(cuts, low + step - 1) <= position, low + step).otherwise(low),
-    )
-    return rows.withColumn("slice", found)
+    sample = sort_keys.sample(slices * stride / row_count, seed=0)
+    cuts = f"filter(sort_array(collect_list(sort_key)), (cut, i) -> (i + 1) % {stride} = 0)"
+    return json.loads(sample.selectExpr(f"to_json({cuts})").first()[0])
 
 
 @dataclass(frozen=True)
@@ -92,7 +100,7 @@ def with_running(
     a cache or a checkpoint. A known `row_count` saves one of those reads.
     """
     row_count = rows.count() if row_count is None else row_count
-    slices = slice_count(row_count, SLICE_ROWS.of(rows.sparkSession))
+    slices = slice_count(rows.sparkSession, row_count, SLICE_ROWS.of(rows.sparkSession))
     sliced = with_slices(rows, [*key, *order], slices, row_count)
     piece = [*key, "slice"]
     local = sliced.select(

@@ -4,15 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gallerypulse.functions import iso_time, strict_json
-from gallerypulse.functions.expressions import first_that_applies, named
-from gallerypulse.functions.patterns import consists_of
-from gallerypulse.operators.decoding import (
-    decode_error,
-    with_fenced_columns,
-    with_press_time,
-    with_tokens,
-)
+from gallerypulse.functions import iso_time
+from gallerypulse.functions.expressions import first_that_applies
+from gallerypulse.operators.decoding import decode_error, with_fenced_columns, with_fields
 from gallerypulse.settings import ASSISTANCE, EMERGENCY, REQUEST_VAL, Rules
 
 # In the order in which the rules apply.
@@ -43,18 +37,9 @@ def without_broker_errors(records: DataFrame) -> DataFrame:
     return records.where("broker_error IS NULL")
 
 
-def with_fields(messages: DataFrame) -> DataFrame:
-    """Decode each field as far as it goes, whatever the rules: its token and its typed value."""
-    site_text = strict_json.string_content("site_token")
-    typed = named(
-        at_text=strict_json.string_content("at_token"),
-        val_number=f"IF({strict_json.is_integer('val_token')}, try_cast(val_token AS INT), NULL)",
-        type_number=f"IF({strict_json.is_finite_number('type_token')}, double(type_token), NULL)",
-        site_digits=f"""CASE
-            WHEN {consists_of(site_text, "0123456789")} THEN {site_text}
-            WHEN {strict_json.is_integer("site_token")} THEN site_token END""",
-    )
-    return with_press_time(with_tokens(messages).select("*", *typed))
+def possible_requests(records: DataFrame) -> DataFrame:
+    """Cheaply leave out most records that cannot be requests: JSON has one way to write -1."""
+    return records.where(rf"string(payload) RLIKE r':\s*{REQUEST_VAL}'")
 
 
 def is_future(rules: Rules) -> str:
@@ -63,9 +48,9 @@ def is_future(rules: Rules) -> str:
 
 
 def in_opening_hours(rules: Rules) -> str:
-    """Whether `wall_time` lies in the opening hours. The offset plays no part."""
-    opens, closes = map(iso_time.wall_time_literal, (rules.opens, rules.closes))
-    return f"(wall_time >= {opens} AND wall_time <= {closes})"
+    """Whether the time of day as written lies in the opening hours. The offset plays no part."""
+    opens, closes = map(iso_time.clock_literal, (rules.opens, rules.closes))
+    return f"(reading.clock >= {opens} AND reading.clock <= {closes})"
 
 
 def _outside(value: str, lowest: int, highest: int) -> str:
@@ -75,21 +60,21 @@ def _outside(value: str, lowest: int, highest: int) -> str:
 def field_errors(rules: Rules) -> dict[str, str]:
     """For a row of `with_fields`: the first rule that time, button and site each break."""
     at_faults = {
-        "missing_field": strict_json.is_absent("at_token"),
+        "missing_field": "at_kind = 'absent'",
         "bad_timestamp": "time_at IS NULL",
         "future": is_future(rules),
         "outside_hours": f"NOT {in_opening_hours(rules)}",
     }
     known_type = f"(type_number = {ASSISTANCE} OR type_number = {EMERGENCY})"
     val_faults = {
-        "missing_field": strict_json.is_absent("val_token"),
+        "missing_field": "val_kind = 'absent'",
         "bad_val": _outside("val_number", REQUEST_VAL, rules.highest_score),
         "bad_type": f"val_number = {REQUEST_VAL} AND {known_type} IS NOT TRUE",
     }
     site_faults = {
-        "missing_field": strict_json.is_absent("site_token"),
-        "site_bool": strict_json.is_boolean("site_token"),
-        "site_not_numeric": f"site_digits IS NULL AND {strict_json.is_string('site_token')}",
+        "missing_field": "site_kind = 'absent'",
+        "site_bool": "site_kind = 'boolean'",
+        "site_not_numeric": "site_digits IS NULL AND site_kind = 'string'",
         "site_bad_type": "site_digits IS NULL",
         "site_out_of_range": _outside(_SITE_NUMBER, rules.lowest_site, rules.highest_site),
     }

@@ -31,12 +31,9 @@ def judged_messages(spark: SparkSession, source: Source, rules: Rules) -> DataFr
 
 def decode_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Decode each payload strictly as a UTF-8 JSON object, and name the kind of each field."""
-    kinds = {
-        f"{field}_kind": f"IF(object_error IS NULL, {strict_json.token_kind(f'{field}_token')}, NULL)"
-        for field in decoding.FIELDS
-    }
-    decoded = decoding.with_tokens(read_messages(spark, source))
-    return decoded.select("message_id", *named(decode_error=decoding.decode_error(), **kinds))
+    kinds = [f"{field}_kind" for field in decoding.FIELDS]
+    decoded = decoding.with_fields(read_messages(spark, source))
+    return decoded.selectExpr("message_id", f"{decoding.decode_error()} AS decode_error", *kinds)
 
 
 def validate_messages(
@@ -52,7 +49,7 @@ def check_message_fields(
 ) -> DataFrame:
     """Test time, button and site of each JSON object apart, so that no fault hides another."""
     errors = validation.field_errors(rules)
-    fields = validation.with_fields(read_messages(spark, source))
+    fields = decoding.with_fields(read_messages(spark, source))
     checked = decoding.with_fenced_columns(fields, is_object="object_error IS NULL", **errors)
     error_count = " + ".join(f"int({name} IS NOT NULL)" for name in errors)
     return checked.where("is_object").selectExpr("message_id", *errors, f"{error_count} AS n_errors")
@@ -112,7 +109,7 @@ def reprocess_rejects(
     """Judge the rejected messages again with a later clock and more sites, to recover some."""
     rules = rules.with_fixed_clock()
     relaxed = replace(rules, now=rules.now + later_by, highest_site=highest_site)
-    fields = validation.with_fields(read_messages(spark, source))
+    fields = decoding.with_fields(read_messages(spark, source))
     judged = decoding.with_fenced_columns(fields, old_reason=validation.reject_reason(rules))
     rejects = judged.where("old_reason IS NOT NULL")
     rejudged = validation.judge(rejects, relaxed, ["message_id", "old_reason"])

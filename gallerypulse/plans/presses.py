@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gallerypulse.functions import iso_time
 from gallerypulse.functions.expressions import named
 from gallerypulse.operators import transform, validation
 from gallerypulse.operators.decoding import with_press_time
@@ -23,8 +24,12 @@ def transformed_archive(spark: SparkSession, source: Source) -> Transformed:
 def parse_event_time(spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES) -> DataFrame:
     """Read each press's ISO 8601 time, and test it against the clock and the opening hours."""
     timed = with_press_time(open_tables(spark, source).read(BUTTON_PRESSES))
-    tests = named(is_future=validation.is_future(rules), in_hours=validation.in_opening_hours(rules))
-    return timed.select("batch_id", "at_text", "time_at", "wall_time", *tests)
+    tests = named(
+        wall_time=f"IF(time_at IS NULL, NULL, {iso_time.clock_text('reading.clock')})",
+        is_future=validation.is_future(rules),
+        in_hours=f"IF(time_at IS NULL, NULL, {validation.in_opening_hours(rules)})",
+    )
+    return timed.select("batch_id", "at_text", "time_at", *tests)
 
 
 def route_presses(spark: SparkSession, source: Source) -> DataFrame:

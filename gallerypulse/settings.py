@@ -90,6 +90,6 @@ class Limit:
         return int(spark.conf.get(self.conf_key, str(self.default)))
 
 
-SLICE_ROWS = Limit("spark.gallerypulse.sliceRows", 100_000)
+SLICE_ROWS = Limit("spark.gallerypulse.sliceRows", 250_000)
 BROADCAST_KEYS = Limit("spark.gallerypulse.broadcastKeys", 500_000)
 DIRECT_SOLVE_UNKNOWNS = Limit("spark.gallerypulse.directSolveUnknowns", 1_000)

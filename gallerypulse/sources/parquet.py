@@ -40,19 +40,16 @@ class ParquetTable:
         folder = self.folder()
         return self._scan(folder) if folder else no_rows(self.spark, self.ddl)
 
-    def append(self, rows: DataFrame) -> None:
-        folder = self.folder()
-        if folder:
-            self._write(rows, folder)
-        else:
-            self.replace(rows)
+    def append(self, rows: DataFrame, is_arranged: bool = False) -> None:
+        """Add rows. If their partitions already suit the table's folders, they are not shuffled."""
+        self._write(rows if is_arranged else self._arranged(rows), self.folder() or self.replace())
 
     def replace(self, rows: DataFrame | None = None) -> Location:
         """Make these rows, or none, the table's whole content, and return its new folder."""
         started = map(_version_number, (self._root / "v[0-9]*").matches())
         folder = self._version(max(started, default=0) + 1)
         if rows is not None:
-            self._write(rows, folder)
+            self._write(self._arranged(rows), folder)
         (folder / _FINISHED).touch()
         return folder
 
@@ -62,6 +59,9 @@ class ParquetTable:
     def _scan(self, folder: Location) -> DataFrame:
         return self.spark.read.schema(self.ddl).parquet(folder.path)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
@@ -83,21 +83,30 @@ def publish(rows: DataFrame, root: str) -> DataFrame:
 class DailyFolders(ParquetTable):
     """A table with one `event_date=YYYY-MM-DD` folder per day, for tools outside Spark."""
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "event_date")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.hint("rebalance", "event_date").write.partitionBy("event_date")
+        return rows.write.partitionBy("event_date")
+
+
+def epoch_week(day: int) -> int:
+    """The number of the Monday-to-Sunday week that holds a day counted from the epoch."""
+    return (day + utc.EPOCH_DAYS_AFTER_MONDAY) // 7
 
 
 class DatedTable(ParquetTable):
-    """A table of which single days can be read: one folder per week, rows clustered by day.
+    """A table of which single days can be read: one folder per week, rows sorted by day.
 
     Late presses spread each micro-batch over weeks of history. Folders per day would turn it
-    into dozens of tiny files, while row-group statistics skip unwanted days almost as well.
+    into dozens of tiny files, while Parquet's statistics skip unwanted days almost as well.
     """
 
     def __init__(self, spark: SparkSession, root: str, ddl: str, day: str) -> None:
         """`day` is the SQL expression that gives a row's date."""
         super().__init__(spark, root, ddl)
         self.day = day
+        self.week = floor_div(f"unix_date({day}) + {utc.EPOCH_DAYS_AFTER_MONDAY}", 7)
 
     def read_days(self, days: Collection[int]) -> DataFrame:
         """At least the rows of these days, counted from the epoch. Other weeks aren't listed."""
@@ -106,7 +115,7 @@ class DatedTable(ParquetTable):
             return no_rows(self.spark, self.ddl)
         if len(days) > _MOST_LISTED_DAYS:
             return self._scan(folder)
-        weeks = sorted({(day + utc.EPOCH_DAYS_AFTER_MONDAY) // 7 for day in days})
+        weeks = sorted(set(map(epoch_week, days)))
         wanted = folder / f"epoch_week={{{','.join(map(str, weeks))}}}"
         if not wanted.exists():
             return no_rows(self.spark, self.ddl)
@@ -120,13 +129,14 @@ class DatedTable(ParquetTable):
     def _scan(self, folder: Location) -> DataFrame:
         return self._reader().parquet(folder.path).drop("epoch_day", "epoch_week")
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing merges small weeks into one task and splits a large week over many.
+        weekly = rows.selectExpr("*", f"{self.week} AS epoch_week")
+        return weekly.hint("rebalance", "epoch_week").drop("epoch_week")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        day = f"unix_date({self.day})"
-        week = floor_div(f"{day} + {utc.EPOCH_DAYS_AFTER_MONDAY}", 7)
-        # Rebalancing merges small days into one task and splits a large day over many.
         return (
-            rows.selectExpr("*", f"{day} AS epoch_day", f"{week} AS epoch_week")
-            .hint("rebalance", "epoch_day")
+            rows.selectExpr("*", f"unix_date({self.day}) AS epoch_day", f"{self.week} AS epoch_week")
             .sortWithinPartitions("epoch_week", "epoch_day")
             .write.partitionBy("epoch_week")
         )

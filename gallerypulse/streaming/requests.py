@@ -9,6 +9,7 @@ from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import named
 from gallerypulse.operators import lookups
 from gallerypulse.operators.ordering import Running, aggregate_below
+from gallerypulse.operators.validation import possible_requests
 from gallerypulse.runtime import cached
 from gallerypulse.schema import EXHIBITIONS
 from gallerypulse.settings import ASSISTANCE, EMERGENCY, EXTRACT_RULES, REQUEST_VAL, Rules
@@ -33,8 +34,8 @@ class EmergencyAlerts(FeedJob):
         self.alerts = PressLog(self.spark, f"{work_dir}/alerts", columns, ["site", "time_at"])
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        emergencies = super().prepare(records).where(_IS_EMERGENCY).selectExpr("site", "time_at")
-        return emergencies.join(self.places, "site", "left")
+        emergencies = super().prepare(possible_requests(records)).where(_IS_EMERGENCY)
+        return emergencies.selectExpr("site", "time_at").join(self.places, "site", "left")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.alerts.add(batch, batch_no)
@@ -55,7 +56,8 @@ class _RequestJob(FeedJob):
         self.seen = PressLog(self.spark, f"{work_dir}/seen", press, self._PRESS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return super().prepare(records).where(f"val = {REQUEST_VAL}").selectExpr(*self._PRESS)
+        judged = super().prepare(possible_requests(records))
+        return judged.where(f"val = {REQUEST_VAL}").selectExpr(*self._PRESS)
 
 
 class RequestSurges(_RequestJob):

@@ -4,16 +4,17 @@ import itertools
 import json
 import random
 
-import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from gallerypulse.functions import strict_json
-from gallerypulse.operators.decoding import FIELDS, with_members, with_press_time
+from gallerypulse.operators.decoding import FIELDS, with_fields, with_members
 from gallerypulse.plans.messages import decode_messages
+from gallerypulse.plans.presses import parse_event_time
 from tests.brute_force import kinds_of, read_object, read_time
-from tests.builders import data_folder, messages, payload
+from tests.builders import data_folder, frame, messages, payload
+from tests.support import assert_same_rows
 
 SOUND = payload().decode()
 FRAGMENTS = [
@@ -43,8 +44,7 @@ def mutated(rng: random.Random, text: str, fragments: list[str]) -> str:
 def assert_decodes_like_python(spark, folder, payloads):
     rows = decode_messages(spark, data_folder(folder, kiosk_messages=messages(*payloads))).collect()
     kinds = f"transform(members, m -> array(m.name, {strict_json.token_kind('m.token')}))"
-    frame = spark.createDataFrame(pa.table({"payload": pa.array(payloads, pa.binary())}))
-    all_members = with_members(frame).selectExpr(kinds).collect()
+    all_members = with_members(frame(spark, "payload BINARY", zip(payloads))).selectExpr(kinds).collect()
     for content, row, (members,) in zip(payloads, sorted(rows), all_members, strict=True):
         document = read_object(content)
         if isinstance(document, str):
@@ -86,6 +86,24 @@ def test_damaged_documents(spark, tmp_path):
     assert_decodes_like_python(spark, tmp_path, payloads)
 
 
+def test_shortcut_for_the_usual_layout_gives_the_same_fields(spark):
+    rng = random.Random(0)
+    usual = [
+        '{"at": "2024-02-29T18:15:00.1234567-17:59", "site": "10", "val": -1, "type": 1}',
+        '{"vale":"2.7","at":"1969-12-31T00:00:59,5Z","site":0,"val":0,"ate":-0.85,"types":1}',
+        '{"at": "0001-01-10T23:50:00", "site": 5, "val": 4}',
+    ]
+    texts = [mutated(rng, rng.choice(usual), [*'0123689-+:.,"Z ']) for _ in range(20_000)]
+
+    def fields(prefix: str):
+        rows = enumerate((prefix + text).encode() for text in texts)
+        decoded = with_fields(frame(spark, "id INT, payload BINARY", rows))
+        return decoded.selectExpr("* EXCEPT (payload, reading)", "reading.clock")
+
+    # A leading space changes nothing, except that the shortcut no longer applies.
+    assert_same_rows(fields(""), fields(" "))
+
+
 def test_generated_documents(spark, tmp_path):
     keys = st.sampled_from(FIELDS) | st.text(max_size=3)
     scalars = st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=5)
@@ -101,13 +119,14 @@ def test_generated_documents(spark, tmp_path):
     assert_decodes_like_python(spark, tmp_path, payloads)
 
 
-def read_times(spark, texts):
-    timed = with_press_time(spark.createDataFrame(pa.table({"at_text": texts})))
-    rows = timed.selectExpr("unix_micros(time_at)", "wall_time").collect()
+def read_times(spark, folder, texts):
+    presses = [(place, text, None, None, None) for place, text in enumerate(texts)]
+    timed = parse_event_time(spark, data_folder(folder, button_presses=presses))
+    rows = timed.orderBy("batch_id").selectExpr("unix_micros(time_at)", "wall_time").collect()
     return [None if tuple(row) == (None, None) else tuple(row) for row in rows]
 
 
-def test_spellings_of_one_instant(spark):
+def test_spellings_of_one_instant(spark, tmp_path):
     texts = [
         "2024-01-01T10:00:00",
         "2024-01-01 10",
@@ -118,11 +137,11 @@ def test_spellings_of_one_instant(spark):
         "2023-12-31T16:00-18:00",
         "2024-01-01T11:02:03+010203",
     ]
-    assert {micros for micros, _ in read_times(spark, texts)} == {1_704_103_200_000_000}
+    assert {micros for micros, _ in read_times(spark, tmp_path, texts)} == {1_704_103_200_000_000}
 
 
 @pytest.mark.parametrize("damaged", [False, True])
-def test_times_agree_with_python(spark, damaged):
+def test_times_agree_with_python(spark, tmp_path, damaged):
     days = """2024-02-29 2025-02-29 20250304 2025-0304 0000-01-01 0001-01-01 9999-12-31 1582-10-10
         2020-W53-7 2021-W53-1 2025-W00 2025W101 2025W10 2025-W10-8 2025-W101 9999-W52-5 9999-W52-6
         0001-W01-1 2025-13-01 2025-1-1 2025 1969-12-31""".split()
@@ -134,5 +153,5 @@ def test_times_agree_with_python(spark, damaged):
         rng = random.Random(0)
         readable = [text for text in texts if read_time(text)]
         texts = [mutated(rng, rng.choice(readable), [*"0159-:.,+TWZ \n２"]) for _ in range(10_000)]
-    for text, found in zip(texts, read_times(spark, texts), strict=True):
+    for text, found in zip(texts, read_times(spark, tmp_path, texts), strict=True):
         assert found == read_time(text), text

@@ -23,7 +23,7 @@ def plan_of(spark, samples):
 def test_a_payload_is_decoded_once_and_without_python(plan_of, name):
     plan = plan_of(name)
     assert sum("from_json" in line for line in plan.splitlines()) == 1
-    assert len(re.findall(r"try_cast\(standard#\d+ as timestamp\)", plan)) == 1
+    assert plan.count("(?<quote>") == plan.count("(?<brace>") == 1
     assert "Python" not in plan
 
 
