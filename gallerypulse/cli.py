@@ -38,7 +38,7 @@ LIVE_TABLES: dict[str, type[FeedJob]] = {
     "escalations": Escalations,
 }
 
-_DATABASE_VARIABLES = {"user": "GALLERYPULSE_DB_USER", "password": "GALLERYPULSE_DB_PASSWORD"}
+_LOGIN_VARIABLES = {"user": "GALLERYPULSE_DB_USER", "password": "GALLERYPULSE_DB_PASSWORD"}
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> FactStore:
@@ -46,7 +46,7 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> FactStore:
         return Warehouse(spark, options.warehouse)
     if not options.jdbc_url:
         raise SystemExit("this needs --warehouse or --jdbc-url")
-    login = {key: os.environ[name] for key, name in _DATABASE_VARIABLES.items() if name in os.environ}
+    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
     return Database(spark, options.jdbc_url, login)
 
 
@@ -61,6 +61,8 @@ def _rules(options: argparse.Namespace) -> Rules:
 
 
 def _follow(job: FeedJob, options: argparse.Namespace) -> None:
+    if options.compact:
+        job.compact()
     if options.drain:
         job.drain()
         return
@@ -83,11 +85,6 @@ def reset(spark: SparkSession, options: argparse.Namespace) -> None:
     _store(spark, options).reset_facts()
 
 
-def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a warehouse's fact tables into few large files, while no load is running."""
-    Warehouse(spark, options.warehouse).compact_facts()
-
-
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the feed into the fact tables until interrupted."""
     job = StreamEtl(
@@ -101,15 +98,19 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a live table up to date with the feed until interrupted."""
-    job = LIVE_TABLES[options.table]
-    needs = {"dimensions": _store(spark, options)} if _accepts(job, "dimensions") else {}
-    _follow(job(_feed(spark, options), options.work_dir, _rules(options), **needs), options)
+    """Keep a live table up to date with the feed until interrupted, then show its first rows."""
+    job_class = LIVE_TABLES[options.table]
+    needs = {"dimensions": _store(spark, options)} if _accepts(job_class, "dimensions") else {}
+    job = job_class(_feed(spark, options), options.work_dir, _rules(options), **needs)
+    _follow(job, options)
+    job.result().show(truncate=False)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job once, and show or save its result."""
     job = JOBS[options.job]
+    if not options.folder and job.__annotations__["source"] is str:
+        raise SystemExit(f"{options.job} streams the messages of a data folder; give it --folder")
     settings = {"rules": _rules(options)} if _accepts(job, "rules") else {}
     for name in ("work_dir", "train_before"):
         if value := getattr(options, name):
@@ -142,7 +143,7 @@ def _add_store_options(command: argparse.ArgumentParser, required: bool = True)
     """Returns a function that adds a further alternative."""
     add = command.add_mutually_exclusive_group(required=required).add_argument
     add("--warehouse", help="folder of the Parquet warehouse")
-    add("--jdbc-url", help=f"database; logs in with {' and '.join(_DATABASE_VARIABLES.values())}")
+    add("--jdbc-url", help=f"database; logs in with {' and '.join(_LOGIN_VARIABLES.values())}")
     return add
 
 
@@ -152,6 +153,7 @@ def _add_feed_options(command: argparse.ArgumentParser) -> None:
     feed.add_argument("--feed-folder", help="folder in which Parquet files of messages appear")
     command.add_argument("--work-dir", required=True, help="the job's position and own tables")
     command.add_argument("--drain", action="store_true", help="stop once the feed has been read")
+    command.add_argument("--compact", action="store_true", help="first merge the job's small files")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -177,7 +179,6 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--work-dir", required=True, help="where refused entries are reported")
 
     _add_store_options(add_command(reset))
-    add_command(compact).add_argument("--warehouse", required=True)
 
     command = add_command(stream)
     _add_feed_options(command)

@@ -105,7 +105,8 @@ def _top_level(document: str) -> str:
         'depth', seen.depth + IF(right(piece, 1) IN ('[', '{'), 1, -1),
         'kept', IF(seen.depth = 1, concat(seen.kept, piece), seen.kept))"""
     pieces = f"regexp_extract_all({document}, {up_to_bracket}, 0)"
-    return f"aggregate({pieces}, named_struct('depth', 0, 'kept', ''), (seen, piece) -> {step}).kept"
+    start = "named_struct('depth', 0, 'kept', '')"
+    return f"aggregate({pieces}, {start}, (seen, piece) -> {step}).kept"
 
 
 def _unescaped(scalar: str) -> str:

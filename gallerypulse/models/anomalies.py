@@ -87,7 +87,7 @@ def _learn_surprises(days: DataFrame) -> dict[str, str]:
 def kiosk_anomaly_scores(
     spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES
 ) -> DataFrame:
-    """Rank kiosk days by how far their volume, rejects, delays, repeats and buttons are from normal.
+    """Rank kiosk days by how unusual their volume, rejects, delays, repeats and buttons are.
 
     `anomaly_score` is the length of the vector of surprises; above about 4 is worth a look.
     `main_signal` names the count that contributes most.

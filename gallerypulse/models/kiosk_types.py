@@ -56,10 +56,11 @@ def cluster_kiosk_usage(spark: SparkSession, source: Source, clusters: int = 3)
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """K-means can leave a cluster empty; another start then puts that right."""
+    k_means = KMeans(
+        k=clusters, maxIter=_MOST_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_id"
+    )
     for seed in _SEEDS:
-        model = KMeans(
-            k=clusters, seed=seed, maxIter=_MOST_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_id"
-        ).fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     raise RuntimeError(f"found no {clusters} non-empty clusters")

@@ -5,6 +5,7 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import named, total
@@ -73,7 +74,8 @@ def predict_low_rating(
 
     later = ratings.where(f"NOT {is_training}")
     for factor in _PRIOR_PRECISIONS:
-        effects = fitted.groupBy(factor).agg(*named(**{f"{factor}_effect": f"max({factor}_effect)"}))
+        effect = f"{factor}_effect"
+        effects = fitted.groupBy(factor).agg(F.max(effect).alias(effect))
         later = later.join(effects, factor, "left")
     return later.selectExpr("exhibition_rating_id", "is_low", f"{_probability(overall)} AS p_low")
 

@@ -17,9 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That lowest node itself gets no row, and neither does a node without edges.
     """
-    links = checkpointed(
-        edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
-    )
+    downwards = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    links = checkpointed(downwards.distinct())
     while not _are_stars(links):
         links = checkpointed(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "component")

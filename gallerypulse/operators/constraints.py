@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import first_that_applies, named
+from gallerypulse.functions.expressions import first_that_applies, named, struct
 from gallerypulse.operators.frames import union_all
 from gallerypulse.schema import Field, Table
 from gallerypulse.settings import Rules
@@ -43,15 +43,11 @@ def _by_column(
     measures: Callable[[Field], Mapping[str, str]],
 ) -> DataFrame:
     """One row per row and field: `table_name`, `source_id`, `column_name` and its measures."""
-
-    def entry(field: Field) -> str:
-        values = ", ".join(f"{value} AS {name}" for name, value in measures(field).items())
-        return f"struct('{field.name}' AS column_name, {values})"
-
+    entries = [struct(column_name=f"'{field.name}'", **measures(field)) for field in fields]
     return rows.selectExpr(
         f"'{table.name}' AS table_name",
         f"{table.id_column} AS source_id",
-        f"inline(array({', '.join(map(entry, fields))}))",
+        f"inline(array({', '.join(entries)}))",
     )
 
 

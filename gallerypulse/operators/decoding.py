@@ -7,8 +7,8 @@ however often the next step refers to it.
 from pyspark.sql import DataFrame
 
 from gallerypulse.functions import iso_time, strict_json
-from gallerypulse.functions.expressions import first_that_applies, let, named, struct
-from gallerypulse.functions.patterns import capture, consists_of
+from gallerypulse.functions.expressions import first_that_applies, let, struct
+from gallerypulse.functions.patterns import capture, consists_of, pattern_literal
 
 FIELDS = ("at", "site", "val", "type")
 REQUIRED_FIELDS = ("at", "site", "val")
@@ -88,9 +88,10 @@ def with_fields(messages: DataFrame) -> DataFrame:
     a field has a suitable kind, also adds `at_text` with its `reading` and `time_at`,
     `site_digits`, `val_number` and `type_number`.
     """
+    usual = capture("string(payload)", _USUAL_MESSAGE, _USUAL_PARTS)
     fields = f"IF(usual[0] != '', {_usual_fields('usual')}, {_any_fields('payload')})"
     return (
-        messages.selectExpr("*", f"{capture('string(payload)', _USUAL_MESSAGE, _USUAL_PARTS)} AS usual")
+        messages.selectExpr("*", f"{usual} AS usual")
         .selectExpr("* EXCEPT (usual)", f"{fields} AS fields")
         .selectExpr("* EXCEPT (fields)", "fields.*", _time_at("fields.reading"))
     )
@@ -102,10 +103,14 @@ def decode_error() -> str:
     return f"coalesce(object_error, IF({missing}, 'missing_field', NULL))"
 
 
-def with_members(messages: DataFrame) -> DataFrame:
-    """Add `members`: the payload's top-level (name, token) pairs; null unless it is an object."""
-    decoded = messages.select("*", *named(text=strict_json.utf8_text("payload")))
-    return with_fenced_columns(decoded, members=strict_json.members("text")).drop("text")
+def outline(payload: str) -> str:
+    """The payload's text with the usual layout's leading values blanked; null if not UTF-8.
+
+    It has the same members and kinds as the payload, but a feed has few distinct outlines.
+    """
+    usual_start = rf'\A(\{{(?:{_EXTRA}, ?)*+"at": ?")[\w:.+-]*(", ?"site": ?"?\d"?, ?"val": ?)\d\b'
+    text = strict_json.utf8_text(payload)
+    return f"regexp_replace({text}, {pattern_literal(usual_start)}, '$1$2 0')"
 
 
 def with_press_time(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from gallerypulse.functions.expressions import first_that_applies, named
 from gallerypulse.operators.constraints import row_faults
 from gallerypulse.operators.frames import join_on_key
-from gallerypulse.schema import EXHIBITIONS
+from gallerypulse.schema import EXHIBITIONS, Field
 from gallerypulse.settings import Rules
 
 _UNIQUE_COLUMNS = ("exhibition_id", "public_id")
@@ -20,18 +20,20 @@ def with_dimension_keys(entries: DataFrame, floors: DataFrame, departments: Data
     return entries
 
 
+def _fitted(field: Field) -> str:
+    """A value cut to its declared length. In a sound entry, only spaces lie beyond that."""
+    name = field.name
+    return f"left({name}, {field.max_length}) AS {name}" if field.max_length else name
+
+
 def review_entries(keyed: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
     """Give each entry of `with_dimension_keys` a `status`, in the columns of `exhibitions`.
 
     The status is `invalid` (with its `fault`), `already_stored`, `repeated` if an earlier
     candidate has its id or public id, or else `inserted`.
     """
-    fitted = [
-        f"left({field.name}, {field.max_length}) AS {field.name}" if field.max_length else field.name
-        for field in EXHIBITIONS.fields
-    ]
     fault = first_that_applies(row_faults(EXHIBITIONS.fields, rules))
-    entries = keyed.selectExpr("entry_no", *fitted, f"{fault} AS fault")
+    entries = keyed.selectExpr("entry_no", *map(_fitted, EXHIBITIONS.fields), f"{fault} AS fault")
     for column in _UNIQUE_COLUMNS:
         taken = stored.selectExpr(column, f"true AS {column}_taken").distinct()
         entries = join_on_key(entries, taken, [column], "left")

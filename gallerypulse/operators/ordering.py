@@ -117,7 +117,9 @@ def with_running(
 def _carries(sliced: DataFrame, key: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
     """What each piece of a cut key gets from its other pieces: at most two rows per cut."""
     totals = named(**{name: f"{run.function}({run.value})" for name, run in aggregates.items()})
-    carried = {f"carried_{name}": run.over(name, key, ["slice"]) for name, run in aggregates.items()}
+    carried = {
+        f"carried_{name}": run.over(name, key, ["slice"]) for name, run in aggregates.items()
+    }
     pieces = Running("sum", "1", whole_key=True).over("1", key, [])
     return (
         sliced.groupBy(*key, "slice")
@@ -136,16 +138,20 @@ def with_serial_numbers(
 
 
 def aggregate_below(
-    probes: DataFrame, events: DataFrame, key: Sequence[str], aggregates: dict[str, Running]
+    probes: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    aggregates: dict[str, Running],
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each probe the aggregates over its key's events at a strictly lower `position`.
 
     This answers as-of and range questions with one sort, without pairing probes with events.
-    Both sides have a whole-number `position` and a `row_id`, along which ties are sliced.
-    The aggregated columns must exist only in `events`.
+    The aggregated columns must exist only in `events`. If many rows can share a position, they
+    need `tie_breakers` along which to be sliced.
     """
     marks = probes.selectExpr("*", "false AS is_event").unionByName(
         events.selectExpr("*", "true AS is_event"), allowMissingColumns=True
     )
-    scanned = with_running(marks, key, ["position", "is_event", "row_id"], aggregates)
+    scanned = with_running(marks, key, ["position", "is_event", *tie_breakers], aggregates)
     return scanned.where("NOT is_event").selectExpr(*probes.columns, *aggregates)

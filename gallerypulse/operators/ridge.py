@@ -11,6 +11,7 @@ from gallerypulse.runtime import checkpointed
 from gallerypulse.settings import DIRECT_SOLVE_UNKNOWNS
 
 _UNKNOWN = ["factor", "level"]
+_OTHER_UNKNOWN = ["other_factor", "other_level"]
 _ON_DIAGONAL = "factor = other_factor"
 _RELATIVE_TOLERANCE = 1e-11
 _MOST_ITERATIONS = 1_000
@@ -34,7 +35,7 @@ def _normal_equations(cells: DataFrame, factors: Sequence[str], penalty: float)
     return (
         cells.selectExpr("*", f"inline(array({levels}))")
         .selectExpr("*", f"inline(array({levels})) AS (other_factor, other_level)")
-        .groupBy(*_UNKNOWN, "other_factor", "other_level")
+        .groupBy(*_UNKNOWN, *_OTHER_UNKNOWN)
         .agg(*named(entry=f"sum(n) + IF({_ON_DIAGONAL}, {penalty}D, 0D)", target="sum(target)"))
     )
 
@@ -55,21 +56,27 @@ def _solve_directly(equations: DataFrame) -> DataFrame:
         {"factor": factor, "level": level, "effect": effect}
         for (factor, level), effect in zip(places, np.linalg.solve(matrix, targets))
     ]
-    return literal_rows(equations.sparkSession, effects, "factor STRING, level BIGINT, effect DOUBLE")
+    columns = "factor STRING, level BIGINT, effect DOUBLE"
+    return literal_rows(equations.sparkSession, effects, columns)
 
 
 def _conjugate_gradients(equations: DataFrame) -> DataFrame:
     """Jacobi-preconditioned conjugate gradients. Vectors are tables; only sums are collected."""
     state = equations.where(_ON_DIAGONAL).selectExpr(
-        *_UNKNOWN, "entry AS diagonal", "0D AS effect", "target AS residual", "target / entry AS way"
+        *_UNKNOWN,
+        "entry AS diagonal",
+        "0D AS effect",
+        "target AS residual",
+        "target / entry AS direction",
     )
     first_error = None
     for _ in range(_MOST_ITERATIONS):
-        ways = state.selectExpr("factor AS other_factor", "level AS other_level", "way")
-        products = equations.join(ways, ["other_factor", "other_level"]).groupBy(*_UNKNOWN)
-        state = checkpointed(state.join(products.agg(*named(image="sum(entry * way)")), _UNKNOWN))
+        directions = state.select(*_UNKNOWN, "direction").toDF(*_OTHER_UNKNOWN, "direction")
+        products = equations.join(directions, _OTHER_UNKNOWN).groupBy(*_UNKNOWN)
+        images = products.agg(*named(image="sum(entry * direction)"))
+        state = checkpointed(state.join(images, _UNKNOWN))
         error, curvature = state.selectExpr(
-            total("residual * residual / diagonal"), total("way * image")
+            total("residual * residual / diagonal"), total("direction * image")
         ).first()
         first_error = error if first_error is None else first_error
         if error <= _RELATIVE_TOLERANCE**2 * first_error:
@@ -80,8 +87,8 @@ def _conjugate_gradients(equations: DataFrame) -> DataFrame:
         state = state.selectExpr(
             *_UNKNOWN,
             "diagonal",
-            f"effect + {step} * way AS effect",
+            f"effect + {step} * direction AS effect",
             f"{residual} AS residual",
-            f"{residual} / diagonal + {next_error / error}D * way AS way",
+            f"{residual} / diagonal + {next_error / error}D * direction AS direction",
         )
     raise RuntimeError(f"the effects did not converge in {_MOST_ITERATIONS} iterations")

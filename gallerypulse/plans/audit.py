@@ -33,7 +33,8 @@ def _against_store(presses: DataFrame, tables: Tables, origin: str) -> DataFrame
 def message_lineage(spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES) -> DataFrame:
     """Say for each message why it would or would not become a fact row."""
     tables = open_tables(spark, source)
-    routed = transform.route_messages(validate(read_records(spark, tables), rules), Lookups.of(tables))
+    judged = validate(read_records(spark, tables), rules)
+    routed = transform.route_messages(judged, Lookups.of(tables))
     dead_ends = {
         "broker_error": "broker_error IS NOT NULL",
         "rejected": "route = 'rejected'",
@@ -58,7 +59,7 @@ def message_lineage(spark: SparkSession, source: Source, rules: Rules = EXTRACT_
         "stored_id",
         "IF(stored_id IS NULL, first_origin, NULL) AS first_message_id",
     )
-    ended = messages.where("outcome IS NOT NULL").selectExpr("message_id", "outcome", "reject_reason")
+    ended = messages.where("outcome IS NOT NULL").drop(*PRESS_KEY)
     return ended.unionByName(followed, allowMissingColumns=True)
 
 
@@ -108,9 +109,10 @@ def resent_presses(spark: SparkSession, source: Source, rules: Rules = EXTRACT_R
 
     Payloads are compared by their SHA-256, so that long ones are not shuffled.
     """
+    spelling = named(spelling="unhex(sha2(payload, 256))")
     per_message = (
         only_valid(judged_messages(spark, source, rules))
-        .groupBy("message_id", "received_at", *EVENT_KEY, *named(spelling="unhex(sha2(payload, 256))"))
+        .groupBy("message_id", "received_at", *EVENT_KEY, *spelling)
         .agg(*named(deliveries="count(*)"))
     )
     measures = named(

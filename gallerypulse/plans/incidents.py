@@ -52,7 +52,8 @@ def emergency_prior_assistance(spark: SparkSession, source: Source) -> DataFrame
     )
     # An emergency without a time sorts before every call, and so finds none.
     latest = {"prior": Running("max", "call")}
-    matched = aggregate_below(calls.where("is_emergency"), assistance, ["exhibition_id"], latest)
+    emergencies = calls.where("is_emergency")
+    matched = aggregate_below(emergencies, assistance, ["exhibition_id"], latest, ["row_id"])
     return matched.selectExpr(
         "row_id AS exhibition_request_id",
         "exhibition_id",
@@ -88,14 +89,17 @@ def ratings_around_requests(
     ratings = lookups.scored_ratings(tables).selectExpr(
         "exhibition_rating_id AS row_id", "exhibition_id", _POSITION, "score"
     )
-    totals = {"ratings": Running("sum", "int(score IS NOT NULL)"), "points": Running("sum", "score")}
+    totals = {
+        "ratings": Running("sum", "int(score IS NOT NULL)"),
+        "points": Running("sum", "score"),
+    }
     measures = {}
     for side, (start, end) in half_open_ranges.items():
         sign = f"CASE shift WHEN {end} THEN 1 WHEN {start} THEN -1 ELSE 0 END"
         measures[f"ratings_{side}"] = f"sum({sign} * ratings)"
         measures[f"mean_{side}"] = f"try_divide(sum({sign} * points), sum({sign} * ratings))"
     return (
-        aggregate_below(probes, ratings, ["exhibition_id"], totals)
+        aggregate_below(probes, ratings, ["exhibition_id"], totals, ["row_id"])
         .groupBy(*named(exhibition_request_id="row_id"), "exhibition_id")
         .agg(*named(**measures))
     )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import named
+from gallerypulse.functions.expressions import named, struct
 from gallerypulse.operators.debounce import with_ready_time
 from gallerypulse.operators.ordering import Running, with_running
 from gallerypulse.operators.spans import cell_spans
@@ -36,17 +36,21 @@ def kiosk_reject_profile(
         judged_messages(spark, source, rules)
         .where("kiosk_key IS NOT NULL")
         .selectExpr("kiosk_key", "message_id", "reject_reason")
-        .distinct()
     )
+    earlier = {
+        "previous_id": Running("max", "message_id"),
+        "valid_before": Running("sum", "int(reject_reason IS NULL)"),
+    }
     # Rejects in a row have the same number of valid messages before them.
-    run = Running("sum", "int(reject_reason IS NULL)")
+    run = named(run="IF(reject_reason IS NULL, NULL, valid_before)")
     by_reason = {reason: f"count_if(reject_reason = '{reason}')" for reason in REJECT_REASONS}
     runs = (
-        with_running(verdicts, ["kiosk_key"], ["message_id"], {"run": run})
-        .groupBy("kiosk_key", "run")
+        with_running(verdicts, ["kiosk_key"], ["message_id"], earlier)
+        .where("message_id IS DISTINCT FROM previous_id")
+        .groupBy("kiosk_key", *run)
         .agg(*named(messages="count(*)", rejected="count(reject_reason)", **by_reason))
     )
-    ranked = ", ".join(f"struct(-sum({reason}) AS rank, '{reason}' AS name)" for reason in by_reason)
+    ranked = ", ".join(struct(rank=f"-sum({reason})", name=f"'{reason}'") for reason in by_reason)
     measures = named(
         messages="sum(messages)",
         rejected="sum(rejected)",
@@ -109,12 +113,12 @@ def debounce_presses(
     pause: timedelta = timedelta(seconds=3),
 ) -> DataFrame:
     """Thin out button mashing: keep a press only after a pause since the kiosk's last kept one."""
-    button = "struct(site, val, request_type)"
+    button = ("site", "val", "request_type")
     instants = checkpointed(
         valid_events(spark, source, rules)
         .where("kiosk_key IS NOT NULL")
         .groupBy(*named(key="kiosk_key", at="unix_micros(time_at)"))
-        .agg(*named(buttons=f"collect_set({button})"))
+        .agg(*named(buttons=f"collect_set(struct({', '.join(button)}))"))
         .selectExpr(
             "key",
             "at",
@@ -124,7 +128,7 @@ def debounce_presses(
         )
     )
     kept_at = f"timestamp_micros(IF(at >= ready, at, ready - {utc.micros(pause)}))"
-    kept = {name: f"max({name}) FILTER (WHERE at >= ready)" for name in ("site", "val", "request_type")}
+    kept = {name: f"max({name}) FILTER (WHERE at >= ready)" for name in button}
     return (
         with_ready_time(instants)
         .groupBy(*named(kiosk_key="key", time_at=kept_at))

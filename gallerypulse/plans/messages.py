@@ -52,7 +52,8 @@ def check_message_fields(
     fields = decoding.with_fields(read_messages(spark, source))
     checked = decoding.with_fenced_columns(fields, is_object="object_error IS NULL", **errors)
     error_count = " + ".join(f"int({name} IS NOT NULL)" for name in errors)
-    return checked.where("is_object").selectExpr("message_id", *errors, f"{error_count} AS n_errors")
+    objects = checked.where("is_object")
+    return objects.selectExpr("message_id", *errors, f"{error_count} AS n_errors")
 
 
 def valid_events(spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES) -> DataFrame:
@@ -70,7 +71,8 @@ def validation_loss(spark: SparkSession, source: Source, rules: Rules = EXTRACT_
         rejected="count(reject_reason)",
         nothing_valid=f"{accepted} = 0",
     )
-    return judged_messages(spark, source, rules).groupBy(*named(batch_id=FEED_BATCH_ID)).agg(*counts)
+    judged = judged_messages(spark, source, rules)
+    return judged.groupBy(*named(batch_id=FEED_BATCH_ID)).agg(*counts)
 
 
 def quarantine_table(spark: SparkSession, work_dir: str) -> DatedTable:
@@ -147,26 +149,28 @@ def sample_rejects(
 def payload_field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Watch for format drift: which top-level keys arrive, with which JSON kinds, and since when.
 
-    Messages are counted per kiosk and shape first, so only the few shapes are taken apart.
+    Messages are counted per kiosk and outline first, so only the few outlines are taken apart.
     """
-    shape = f"transform(members, m -> struct(m.name, {strict_json.token_kind('m.token')} AS kind))"
-    last_of_each_name = """filter(shape, (member, place) ->
-        NOT array_contains(slice(shape.name, place + 2, size(shape)), member.name))"""
-    per_shape = named(n="count(*)", first_seen="min(received_at)", last_seen="max(received_at)")
+    last_of_each_name = """filter(members, (member, place) ->
+        NOT array_contains(slice(members.name, place + 2, size(members)), member.name))"""
+    per_outline = named(n="count(*)", first_seen="min(received_at)", last_seen="max(received_at)")
     per_field = named(
         messages="sum(n)",
         kiosks="count(DISTINCT kiosk_key)",
         first_seen="min(first_seen)",
         last_seen="max(last_seen)",
     )
-    return (
-        decoding.with_members(read_messages(spark, source))
-        .where("members IS NOT NULL")
-        .selectExpr("message_id", "kiosk_key", "received_at", f"{shape} AS shape")
+    outline = f"{decoding.outline('payload')} AS outline"
+    outlines = (
+        read_messages(spark, source)
+        .selectExpr("message_id", "kiosk_key", "received_at", outline)
         .distinct()
-        .groupBy("kiosk_key", "shape")
-        .agg(*per_shape)
-        .selectExpr("* EXCEPT (shape)", f"inline({last_of_each_name}) AS (field_name, field_kind)")
-        .groupBy("field_name", "field_kind")
+        .groupBy("kiosk_key", "outline")
+        .agg(*per_outline)
+    )
+    return (
+        decoding.with_fenced_columns(outlines, members=strict_json.members("outline"))
+        .selectExpr("*", f"inline({last_of_each_name})")
+        .groupBy(*named(field_name="name", field_kind=strict_json.token_kind("token")))
         .agg(*per_field)
     )

@@ -21,7 +21,9 @@ def transformed_archive(spark: SparkSession, source: Source) -> Transformed:
     return transform.transform(tables.read(BUTTON_PRESSES), Lookups.of(tables))
 
 
-def parse_event_time(spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES) -> DataFrame:
+def parse_event_time(
+    spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES
+) -> DataFrame:
     """Read each press's ISO 8601 time, and test it against the clock and the opening hours."""
     timed = with_press_time(open_tables(spark, source).read(BUTTON_PRESSES))
     tests = named(
@@ -39,7 +41,9 @@ def route_presses(spark: SparkSession, source: Source) -> DataFrame:
     return routed.drop("exhibition_id")
 
 
-def transform_presses(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+def transform_presses(
+    spark: SparkSession, source: Source, work_dir: str | None = None
+) -> DataFrame:
     """Turn each batch into its distinct rating and request rows.
 
     Each batch's lost rows and their severity go to the table `transform_losses` in `work_dir`.
@@ -58,7 +62,8 @@ def stage_row_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def duplicates_removed(spark: SparkSession, source: Source) -> DataFrame:
     """Count the repeated ratings and requests that the transform removes within each batch."""
-    presses = transform.matched_presses(transformed_archive(spark, source).tally, "batch_id", "copies")
+    tally = transformed_archive(spark, source).tally
+    presses = transform.matched_presses(tally, "batch_id", "copies")
     counts = named(rows_matched="sum(copies)", rows_kept="count(*)", duplicates="sum(copies - 1)")
     return presses.groupBy("batch_id", "fact").agg(*counts)
 

@@ -31,10 +31,9 @@ def exhibition_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up each exhibition's ratings and calls for help. The median comes from the counts."""
     tables = open_tables(spark, source)
     same_fact = "PARTITION BY exhibition_id, fact"
-    histogram = _button_counts(tables).selectExpr(
-        "*",
-        f"2 * sum(n) OVER ({same_fact} ORDER BY kind_value) >= sum(n) OVER ({same_fact}) AS upper_half",
-    )
+    so_far = f"sum(n) OVER ({same_fact} ORDER BY kind_value)"
+    upper_half = f"2 * {so_far} >= sum(n) OVER ({same_fact}) AS upper_half"
+    histogram = _button_counts(tables).selectExpr("*", upper_half)
     low = total("n", f"{_IS_RATING} AND kind_value <= {HIGHEST_LOW_SCORE}")
     measures = named(
         ratings=_RATINGS,

@@ -48,9 +48,12 @@ def approx_distinct_presses(
 
 def distinct_totals(weekly_sketches: DataFrame) -> DataFrame:
     """Estimates per site and week, per site and overall, from the summaries of any runs."""
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in ("presses", "kiosks")}
-    levels = weekly_sketches.rollup("site", "week_start")
-    return levels.agg(*named(messages="sum(messages)", **estimates))
+    measures = named(
+        messages="sum(messages)",
+        presses="hll_sketch_estimate(hll_union_agg(presses))",
+        kiosks="hll_sketch_estimate(hll_union_agg(kiosks))",
+    )
+    return weekly_sketches.rollup("site", "week_start").agg(*measures)
 
 
 def approx_delay_quantiles(
@@ -73,10 +76,13 @@ def approx_delay_quantiles(
     )
 
 
-def approx_frequent_payloads(spark: SparkSession, source: Source, share: float = 0.0015) -> DataFrame:
+def approx_frequent_payloads(
+    spark: SparkSession, source: Source, share: float = 0.0015
+) -> DataFrame:
     """Find the payloads that make up at least about `share` of the feed, with bounded memory."""
     payload = "concat(sha2(payload, 256), ' ', octet_length(payload))"
-    per_lane = named(n="count(*)", counts=f"approx_top_k_accumulate({payload}, {_TRACKED_PAYLOADS})")
+    counts = f"approx_top_k_accumulate({payload}, {_TRACKED_PAYLOADS})"
+    per_lane = named(n="count(*)", counts=counts)
     merged = named(total_rows="sum(n)", counts=f"approx_top_k_combine(counts, {_TRACKED_PAYLOADS})")
     most = min(_TRACKED_PAYLOADS, math.ceil(2 / share))
     return (
@@ -111,4 +117,5 @@ def approx_already_stored(
     key = RATING.natural_key
     built = BloomFilter.build(tables.read(RATING.stored).where("time_at IS NOT NULL"), key)
     saved = BloomFilter.from_blocks(publish(built.blocks, f"{work_dir}/stored_ratings_filter"), key)
-    return saved.screen(tables.read(RATING.staging).select(*key).dropna().distinct(), "maybe_stored")
+    staged = tables.read(RATING.staging).select(*key).dropna().distinct()
+    return saved.screen(staged, "maybe_stored")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import named, total
+from gallerypulse.functions.expressions import named, struct, total
 from gallerypulse.operators import lookups
 from gallerypulse.operators.frames import ddl_of, literal_rows, no_rows, union_all
 from gallerypulse.operators.intake import review_entries, with_dimension_keys
@@ -80,7 +80,8 @@ def register_exhibitions(
     keyed = with_dimension_keys(tables.read(EXHIBITION_INTAKE), floors, departments)
     reviewed = checkpointed(review_entries(keyed, warehouse.read(EXHIBITIONS), rules))
     warehouse.table(EXHIBITIONS).append(_accepted(reviewed))
-    written = [f"IF(status = 'inserted', {key}, NULL) AS {key}" for key in ("floor_id", "department_id")]
+    keys = ("floor_id", "department_id")
+    written = [f"IF(status = 'inserted', {key}, NULL) AS {key}" for key in keys]
     return reviewed.selectExpr("entry_no", "exhibition_id", "status", *written)
 
 
@@ -121,8 +122,8 @@ def _cell(field: Field) -> str:
     """A value as a number or as text, so that columns of every type fit one aggregation."""
     as_number = {"TIMESTAMP": "unix_micros({})", "DATE": "unix_date({})", "STRING": "NULL"}
     number = as_number.get(field.type, "{}").format(field.name)
-    text = field.name if field.type == "STRING" else "NULL"
-    return f"struct('{field.name}' AS column_name, bigint({number}) AS number, string({text}) AS text)"
+    text = field.name if field.type == "STRING" else "string(NULL)"
+    return struct(column_name=f"'{field.name}'", number=f"bigint({number})", text=text)
 
 
 def table_scan(spark: SparkSession, source: Source) -> DataFrame:
@@ -152,7 +153,9 @@ def table_scan(spark: SparkSession, source: Source) -> DataFrame:
     return pooled.groupBy("table_name", "column_name").agg(*measures)
 
 
-def export_wide_facts(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+def export_wide_facts(
+    spark: SparkSession, source: Source, work_dir: str | None = None
+) -> DataFrame:
     """Write both facts with all their dimensions for dashboards, and read them back.
 
     The export is the table `wide_facts` in `work_dir`, with one folder per day. It replaces the

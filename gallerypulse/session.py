@@ -14,6 +14,9 @@ _DEFAULTS = {
     # Let a small cached micro-batch shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep generated code between micro-batches and between streams, instead of compiling again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each column costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

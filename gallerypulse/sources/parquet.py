@@ -53,6 +53,10 @@ class ParquetTable:
         (folder / _FINISHED).touch()
         return folder
 
+    def compact(self) -> None:
+        """Rewrite the small files of many appends into few large ones."""
+        self.replace(self.read())
+
     def _version(self, number: int) -> Location:
         return self._root / f"v{number:06d}"
 
@@ -135,11 +139,8 @@ class DatedTable(ParquetTable):
         return weekly.hint("rebalance", "epoch_week").drop("epoch_week")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return (
-            rows.selectExpr("*", f"unix_date({self.day}) AS epoch_day", f"{self.week} AS epoch_week")
-            .sortWithinPartitions("epoch_week", "epoch_day")
-            .write.partitionBy("epoch_week")
-        )
+        dated = rows.select("*", *named(epoch_day=f"unix_date({self.day})", epoch_week=self.week))
+        return dated.sortWithinPartitions("epoch_week", "epoch_day").write.partitionBy("epoch_week")
 
 
 class LiveTable:

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable
-from threading import RLock, Timer
+from threading import RLock, Timer, current_thread
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 
 class BatchGate:
-    """Holds a trigger's few rows back until enough are waiting or the oldest has waited long enough.
+    """Holds rows back until enough are waiting or the oldest has waited long enough.
 
     Fewer rows than the batch size are ever held. They are in a table before the stream saves its
     position, so a restart loses none. As with `foreachBatch`, a crash can release rows twice.
@@ -34,6 +35,18 @@ class BatchGate:
         if held.folder():
             self._last_held_trigger = held.read().selectExpr("max(trigger_no)").first()[0]
 
+    def __enter__(self) -> Self:
+        """Rows that an earlier run left behind have waited long enough."""
+        self.flush()
+        return self
+
+    def __exit__(self, failure_type: type | None, *_details) -> None:
+        """A clean stop releases the held rows. After a failure they stay for the next run."""
+        with self._lock:
+            self._cancel_timer()
+            if failure_type is None:
+                self.flush()
+
     def offer(self, arrivals: DataFrame, trigger_no: int) -> None:
         """Take one trigger's rows, and release all that wait if they are now enough."""
         with self._lock:
@@ -54,9 +67,7 @@ class BatchGate:
                 self._let_through(self._held.read(), self._last_held_trigger)
 
     def _let_through(self, waiting: DataFrame, batch_no: int) -> None:
-        if self._timer:
-            self._timer.cancel()
-            self._timer = None
+        self._cancel_timer()
         self._release(waiting.drop("trigger_no"), batch_no)
         if self._last_held_trigger is not None:
             self._hold(None, None)
@@ -73,8 +84,17 @@ class BatchGate:
             self._timer.daemon = True
             self._timer.start()
 
+    def _cancel_timer(self) -> None:
+        if self._timer:
+            self._timer.cancel()
+            self._timer = None
+
     def _on_timeout(self) -> None:
-        try:
-            self.flush()
-        except Exception:
-            logger.exception("could not release the held rows; they go with the next batch")
+        with self._lock:
+            if self._timer is not current_thread():
+                return
+            try:
+                self.flush()
+            except Exception:
+                logger.exception("could not release the held rows; trying again")
+                self._start_timer()

@@ -34,9 +34,11 @@ class Monitor(FeedJob):
         self.table.upsert(batch, batch_no)
 
     def result(self) -> DataFrame:
-        """The table as it is now."""
         return self.table.read()
 
+    def compact(self) -> None:
+        self.table.compact()
+
 
 class QualityCounters(Monitor):
     """How many records per hour of arrival were valid, broker errors, or rejected for what."""
@@ -67,7 +69,7 @@ class KioskStatus(Monitor):
             last_heard_at="max(received_at)",
             press="max(struct(time_at, message_id, site, val))",
         )
-        judged = super().prepare(records.where("kiosk_key IS NOT NULL"))
+        judged = self.judged(records.where("kiosk_key IS NOT NULL"))
         return (
             judged.groupBy("kiosk_key")
             .agg(*latest)
@@ -94,7 +96,7 @@ class SiteCoverage(Monitor):
         self.lookups = lookups.snapshot()
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        routed = route_presses(only_valid(super().prepare(records)), self.lookups)
+        routed = route_presses(only_valid(self.judged(records)), self.lookups)
         counts = named(messages="count(*)", matched=f"count_if({IS_MATCHED})")
         return routed.groupBy("site").agg(*counts)
 
@@ -137,6 +139,8 @@ def stream_quality_counters(
     return QualityCounters.drained(spark, source, rules).result()
 
 
-def stream_kiosk_status(spark: SparkSession, source: str, rules: Rules = EXTRACT_RULES) -> DataFrame:
+def stream_kiosk_status(
+    spark: SparkSession, source: str, rules: Rules = EXTRACT_RULES
+) -> DataFrame:
     """Stream a data folder's feed into one status row per kiosk."""
     return KioskStatus.drained(spark, source, rules).result()

@@ -5,7 +5,9 @@ the executors' state for ever. So the memory is a dated table, of which a batch
 days that it touches.
 """
 
+from abc import abstractmethod
 from collections.abc import Collection, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +17,28 @@ from gallerypulse.operators.validation import EVENT_KEY, only_valid
 from gallerypulse.runtime import cached, scratch_folder
 from gallerypulse.settings import EXTRACT_RULES, Rules
 from gallerypulse.sources.feed import Feed
-from gallerypulse.sources.parquet import DatedTable
+from gallerypulse.sources.parquet import DatedTable, LiveTable
 from gallerypulse.streaming.job import FeedJob
 
+_PRESS_TYPES = {
+    "kiosk_key": "STRING",
+    "time_at": "TIMESTAMP",
+    "site": "BIGINT",
+    "val": "INT",
+    "request_type": "INT",
+}
+
 
 class PressLog:
     """An append-only table with one row per key, dated by `time_at`."""
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str, key: Sequence[str]) -> None:
-        self._table = DatedTable(spark, root, f"{ddl}, batch_no BIGINT", utc.date("time_at"))
+    def __init__(
+        self, spark: SparkSession, root: str, key: Sequence[str], labels: Sequence[str] = ()
+    ) -> None:
+        """`key` names columns of a valid message; `labels` are further text columns."""
+        columns = [f"{name} {_PRESS_TYPES[name]}" for name in key]
+        columns += [*(f"{name} STRING" for name in labels), "batch_no BIGINT"]
+        self._table = DatedTable(spark, root, ", ".join(columns), utc.date("time_at"))
         self._key = key
 
     def add(self, presses: DataFrame, batch_no: int) -> Footprint:
@@ -45,25 +60,53 @@ class PressLog:
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_no")
 
+    def compact(self) -> None:
+        self._table.compact()
+
 
 class PressArchive(FeedJob):
     """Stores each valid press once. Readers with positions of their own can share the archive."""
 
     def __init__(self, feed: Feed, work_dir: str, rules: Rules, archive: str | None = None) -> None:
         super().__init__(feed, work_dir, rules)
-        columns = "time_at TIMESTAMP, site BIGINT, val INT, request_type INT"
-        self.log = PressLog(self.spark, archive or f"{work_dir}/presses", columns, EVENT_KEY)
+        self.log = PressLog(self.spark, archive or f"{work_dir}/presses", EVENT_KEY)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return only_valid(super().prepare(records)).selectExpr(*EVENT_KEY)
+        return only_valid(self.judged(records)).selectExpr(*EVENT_KEY)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.log.add(batch, batch_no)
 
     def result(self) -> DataFrame:
-        """The archive as it is now."""
         return self.log.read()
 
+    def compact(self) -> None:
+        self.log.compact()
+
+
+class PressSummary(FeedJob):
+    """Keeps a live `table` in which each distinct press counts once."""
+
+    press_columns: ClassVar[Sequence[str]]
+    table: LiveTable
+
+    def __init__(self, feed: Feed, work_dir: str, rules: Rules) -> None:
+        super().__init__(feed, work_dir, rules)
+        self.seen = PressLog(self.spark, f"{work_dir}/seen", self.press_columns)
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        extent = self.seen.add(batch, batch_no)
+        if extent.rows:
+            self.update(self.seen.first_seen_in(batch_no, extent.days), extent, batch_no)
+
+    @abstractmethod
+    def update(self, new_presses: DataFrame, extent: Footprint, batch_no: int) -> None:
+        """Change the table for the presses that no earlier batch has held."""
+
+    def compact(self) -> None:
+        self.seen.compact()
+        self.table.compact()
+
 
 def stream_dedup(spark: SparkSession, source: str, rules: Rules = EXTRACT_RULES) -> DataFrame:
     """Archive a data folder's presses, then replay the whole feed into the same archive."""

@@ -5,28 +5,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import named, total
+from gallerypulse.functions.expressions import total
+from gallerypulse.operators.novelty import Footprint
 from gallerypulse.operators.spans import cell_spans, with_session_start
 from gallerypulse.operators.validation import EVENT_KEY, only_valid
 from gallerypulse.settings import EXTRACT_RULES, HIGHEST_LOW_SCORE, REQUEST_VAL, Rules
 from gallerypulse.sources.feed import Feed
 from gallerypulse.sources.parquet import LiveTable
-from gallerypulse.streaming.job import FeedJob
-from gallerypulse.streaming.press_log import PressLog
+from gallerypulse.streaming.press_log import PressSummary
 
 _IS_RATING = f"val > {REQUEST_VAL}"
 
 
-class HourlyRatings(FeedJob):
+class HourlyRatings(PressSummary):
     """Each site's ratings per hour. A batch adds its new ratings to the hours that they fall in."""
 
-    _PRESS = ("time_at", "site", "val")
+    press_columns = ("time_at", "site", "val")
 
     def __init__(self, feed: Feed, work_dir: str, rules: Rules) -> None:
         super().__init__(feed, work_dir, rules)
-        press = "time_at TIMESTAMP, site BIGINT, val INT"
-        self.seen = PressLog(self.spark, f"{work_dir}/seen", press, self._PRESS)
-        self.hours = LiveTable(
+        self.table = LiveTable(
             self.spark,
             f"{work_dir}/hourly_ratings",
             "site BIGINT, hour_start TIMESTAMP, ratings BIGINT, points BIGINT, low_ratings BIGINT",
@@ -35,36 +33,32 @@ class HourlyRatings(FeedJob):
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return super().prepare(records).where(_IS_RATING).selectExpr(*self._PRESS)
+        return self.judged(records).where(_IS_RATING).selectExpr(*self.press_columns)
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        days = self.seen.add(batch, batch_no).days
-        if not days:
-            return
-        gains = self.seen.first_seen_in(batch_no, days).selectExpr(
+    def update(self, new_presses: DataFrame, extent: Footprint, batch_no: int) -> None:
+        gains = new_presses.selectExpr(
             "site",
             f"{utc.cell_start('time_at', utc.HOUR)} AS hour_start",
             "1 AS ratings",
             "val AS points",
             f"int(val <= {HIGHEST_LOW_SCORE}) AS low_ratings",
         )
-        self.hours.increment(gains, batch_no, days)
+        self.table.increment(gains, batch_no, extent.days)
 
     def result(self) -> DataFrame:
-        """The summary as it is now."""
-        return self.hours.read().selectExpr(
+        return self.table.read().selectExpr(
             "site", "hour_start", "ratings", "points / ratings AS mean_score", "low_ratings"
         )
 
 
-class KioskVisits(FeedJob):
+class KioskVisits(PressSummary):
     """Each kiosk's presses grouped into visits, which a late press can extend or join.
 
     A visit is filed under every day that it touches, so a batch finds the visits next to its
     presses by reading only their days. A visit that another has absorbed has no `ended_at`.
     """
 
-    _PRESS = ("kiosk_key", *EVENT_KEY)
+    press_columns = ("kiosk_key", *EVENT_KEY)
     _COUNTS = ("ratings", "requests", "points")
 
     def __init__(
@@ -72,9 +66,7 @@ class KioskVisits(FeedJob):
     ) -> None:
         super().__init__(feed, work_dir, rules)
         self.gap = gap
-        press = "kiosk_key STRING, time_at TIMESTAMP, site BIGINT, val INT, request_type INT"
-        self.seen = PressLog(self.spark, f"{work_dir}/seen", press, self._PRESS)
-        self.visits = LiveTable(
+        self.table = LiveTable(
             self.spark,
             f"{work_dir}/visits",
             """kiosk_key STRING, started_at TIMESTAMP, ended_at TIMESTAMP,
@@ -84,16 +76,12 @@ class KioskVisits(FeedJob):
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        judged = super().prepare(records.where("kiosk_key IS NOT NULL"))
-        return only_valid(judged).selectExpr(*self._PRESS)
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        extent = self.seen.add(batch, batch_no)
-        if not extent.days:
-            return
-        presses = self.seen.first_seen_in(batch_no, extent.days)
+        judged = self.judged(records.where("kiosk_key IS NOT NULL"))
+        return only_valid(judged).selectExpr(*self.press_columns)
+
+    def update(self, new_presses: DataFrame, extent: Footprint, batch_no: int) -> None:
         new_spans = cell_spans(
-            presses,
+            new_presses,
             ["kiosk_key"],
             self.gap,
             ratings=f"count_if({_IS_RATING})",
@@ -102,13 +90,13 @@ class KioskVisits(FeedJob):
             is_new="true",
         )
         nearby = (
-            self.visits.read_before(batch_no, extent.days_within(self.gap))
-            .join(presses.select("kiosk_key").distinct(), "kiosk_key", "left_semi")
+            self.table.read_before(batch_no, extent.days_within(self.gap))
+            .join(new_presses.select("kiosk_key").distinct(), "kiosk_key", "left_semi")
             .where("ended_at IS NOT NULL")
             .selectExpr("* EXCEPT (filed_under)", "false AS is_new")
             .distinct()
         )
-        self.visits.upsert(self._changes(new_spans.unionByName(nearby)), batch_no)
+        self.table.upsert(self._changes(new_spans.unionByName(nearby)), batch_no)
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         """The visits that gain a new span, and the earlier visits that these absorb."""
@@ -132,12 +120,10 @@ class KioskVisits(FeedJob):
         )
 
     def result(self) -> DataFrame:
-        """The visits as they are now."""
-        return (
-            self.visits.read()
-            .where(f"ended_at IS NOT NULL AND filed_under = {utc.date('started_at')}")
-            .selectExpr("* EXCEPT (points, filed_under)", "try_divide(points, ratings) AS mean_score")
-        )
+        is_first_filing = f"filed_under = {utc.date('started_at')}"
+        visits = self.table.read().where(f"ended_at IS NOT NULL AND {is_first_filing}")
+        mean_score = "try_divide(points, ratings) AS mean_score"
+        return visits.selectExpr("* EXCEPT (points, filed_under)", mean_score)
 
 
 def stream_hourly_ratings(

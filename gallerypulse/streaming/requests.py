@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import named
 from gallerypulse.operators import lookups
+from gallerypulse.operators.frames import join_on_key
+from gallerypulse.operators.novelty import Footprint
 from gallerypulse.operators.ordering import Running, aggregate_below
 from gallerypulse.operators.validation import possible_requests
 from gallerypulse.runtime import cached
@@ -17,7 +19,7 @@ from gallerypulse.sources.feed import Feed
 from gallerypulse.sources.parquet import LiveTable
 from gallerypulse.sources.tables import DataFolder, Tables
 from gallerypulse.streaming.job import FeedJob
-from gallerypulse.streaming.press_log import PressLog
+from gallerypulse.streaming.press_log import PressLog, PressSummary
 
 _IS_EMERGENCY = f"request_type = {EMERGENCY}"
 
@@ -25,42 +27,38 @@ _IS_EMERGENCY = f"request_type = {EMERGENCY}"
 class EmergencyAlerts(FeedJob):
     """One alert per emergency press, appended in the batch in which it first arrives."""
 
+    _ALERT = ("site", "time_at")
+    _PLACE = ("exhibition_name", "floor_name", "department_name")
+
     def __init__(self, feed: Feed, work_dir: str, rules: Rules, dimensions: Tables) -> None:
         super().__init__(feed, work_dir, rules)
-        places = lookups.places(dimensions).withColumnRenamed("exhibition_id", "site")
-        self.places = lookups.snapshot(places.drop("public_id"))
-        columns = """site BIGINT, time_at TIMESTAMP,
-            exhibition_name STRING, floor_name STRING, department_name STRING"""
-        self.alerts = PressLog(self.spark, f"{work_dir}/alerts", columns, ["site", "time_at"])
+        places = lookups.places(dimensions).selectExpr("exhibition_id AS site", *self._PLACE)
+        self.places = lookups.snapshot(places)
+        self.alerts = PressLog(self.spark, f"{work_dir}/alerts", self._ALERT, self._PLACE)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        emergencies = super().prepare(possible_requests(records)).where(_IS_EMERGENCY)
-        return emergencies.selectExpr("site", "time_at").join(self.places, "site", "left")
+        emergencies = self.judged(possible_requests(records)).where(_IS_EMERGENCY)
+        return emergencies.selectExpr(*self._ALERT).join(self.places, "site", "left")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.alerts.add(batch, batch_no)
 
     def result(self) -> DataFrame:
-        """The alerts raised so far."""
         return self.alerts.read()
 
+    def compact(self) -> None:
+        self.alerts.compact()
 
-class _RequestJob(FeedJob):
-    """A job on the distinct requests of the feed."""
-
-    _PRESS = ("time_at", "site", "request_type")
 
-    def __init__(self, feed: Feed, work_dir: str, rules: Rules) -> None:
-        super().__init__(feed, work_dir, rules)
-        press = "time_at TIMESTAMP, site BIGINT, request_type INT"
-        self.seen = PressLog(self.spark, f"{work_dir}/seen", press, self._PRESS)
+class _RequestSummary(PressSummary):
+    press_columns = ("time_at", "site", "request_type")
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        judged = super().prepare(possible_requests(records))
-        return judged.where(f"val = {REQUEST_VAL}").selectExpr(*self._PRESS)
+        requests = self.judged(possible_requests(records)).where(f"val = {REQUEST_VAL}")
+        return requests.selectExpr(*self.press_columns)
 
 
-class RequestSurges(_RequestJob):
+class RequestSurges(_RequestSummary):
     """Floors with many requests in a sliding window.
 
     Counts are kept per site and window, so that they can be added to and still tell how many
@@ -80,7 +78,7 @@ class RequestSurges(_RequestJob):
         self.window, self.slide = window, slide
         floors = dimensions.read(EXHIBITIONS).selectExpr("exhibition_id AS site", "floor_id")
         self.floors = lookups.snapshot(floors)
-        self.counts = LiveTable(
+        self.table = LiveTable(
             self.spark,
             f"{work_dir}/window_counts",
             """floor_id BIGINT, site BIGINT, window_start TIMESTAMP,
@@ -89,14 +87,10 @@ class RequestSurges(_RequestJob):
             day=utc.date("window_start"),
         )
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        extent = self.seen.add(batch, batch_no)
-        if not extent.days:
-            return
+    def update(self, new_presses: DataFrame, extent: Footprint, batch_no: int) -> None:
         spans = (f"{utc.micros(span)} microseconds" for span in (self.window, self.slide))
         gains = (
-            self.seen.first_seen_in(batch_no, extent.days)
-            .join(self.floors, "site")
+            new_presses.join(self.floors, "site")
             .withColumn("window", F.window("time_at", *spans))
             .selectExpr(
                 "floor_id",
@@ -106,17 +100,17 @@ class RequestSurges(_RequestJob):
                 f"int({_IS_EMERGENCY}) AS emergencies",
             )
         )
-        self.counts.increment(gains, batch_no, extent.days_within(self.window))
+        self.table.increment(gains, batch_no, extent.days_within(self.window))
 
     def result(self, fewest_requests: int = 3) -> DataFrame:
         """The floors and windows that have at least that many requests so far."""
         window_end = named(window_end=utc.shifted("window_start", self.window))
         counts = named(requests="sum(requests)", emergencies="sum(emergencies)", sites="count(*)")
-        floors = self.counts.read().groupBy("floor_id", "window_start", *window_end).agg(*counts)
+        floors = self.table.read().groupBy("floor_id", "window_start", *window_end).agg(*counts)
         return floors.where(f"requests >= {fewest_requests}")
 
 
-class Escalations(_RequestJob):
+class Escalations(_RequestSummary):
     """Calls for assistance that an emergency follows at the same site, whichever arrives first.
 
     Time is cut into cells as wide as `reach`. A batch recounts the calls in the cells that its new
@@ -128,68 +122,65 @@ class Escalations(_RequestJob):
     ) -> None:
         super().__init__(feed, work_dir, rules)
         self.reach = reach
-        self.escalations = LiveTable(
+        self.table = LiveTable(
             self.spark,
             f"{work_dir}/escalations",
-            "site BIGINT, assistance_at TIMESTAMP, first_emergency_at TIMESTAMP, emergencies BIGINT",
+            """site BIGINT, assistance_at TIMESTAMP,
+               first_emergency_at TIMESTAMP, emergencies BIGINT""",
             key=["site", "assistance_at"],
         )
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        extent = self.seen.add(batch, batch_no)
-        if not extent.days:
-            return
+    def update(self, new_presses: DataFrame, extent: Footprint, batch_no: int) -> None:
         cell = f"{utc.cell('time_at', self.reach)} AS cell"
         affected = f"explode(sequence(cell - int({_IS_EMERGENCY}), cell + 1)) AS near"
         cells = (
-            self.seen.first_seen_in(batch_no, extent.days)
-            .selectExpr("*", cell)
+            new_presses.selectExpr("*", cell)
             .selectExpr("site", "cell", affected)
             .groupBy("site", "near")
             .agg(*named(is_affected="max(near <= cell)"))
             .withColumnRenamed("near", "cell")
         )
         history = self.seen.read_days(extent.days_within(2 * self.reach)).selectExpr("*", cell)
-        with cached(history.join(cells, ["site", "cell"])) as requests:
+        with cached(join_on_key(history, cells, ["site", "cell"], "inner")) as requests:
             calls = requests.where(f"is_affected AND request_type = {ASSISTANCE}")
-            self.escalations.upsert(self._match(calls, requests.where(_IS_EMERGENCY)), batch_no)
+            self.table.upsert(self._match(calls, requests.where(_IS_EMERGENCY)), batch_no)
 
     def _match(self, calls: DataFrame, emergencies: DataFrame) -> DataFrame:
         """Positions run backwards in time, so what lies below a probe is what comes after it."""
-        probes = calls.selectExpr("*", f"explode(array(0L, {utc.micros(self.reach)}L)) AS row_id")
+        position = "-unix_micros(time_at)"
+        probes = calls.selectExpr("*", f"explode(array(0L, {utc.micros(self.reach)}L)) AS shift")
         probes = probes.selectExpr(
-            "site", "time_at AS assistance_at", "row_id", "-unix_micros(time_at) - row_id AS position"
-        )
-        events = emergencies.selectExpr(
-            "site", "time_at AS emergency_at", "0L AS row_id", "-unix_micros(time_at) AS position"
+            "site", "time_at AS assistance_at", "shift", f"{position} - shift AS position"
         )
+        events = emergencies.selectExpr("site", "time_at", f"{position} AS position")
         later = {
-            "later": Running("sum", "int(emergency_at IS NOT NULL)"),
-            "earliest": Running("min", "emergency_at"),
+            "later": Running("sum", "int(time_at IS NOT NULL)"),
+            "earliest": Running("min", "time_at"),
         }
         measures = named(
-            first_emergency_at="min(earliest)", emergencies="sum(IF(row_id = 0, later, -later))"
+            first_emergency_at="min(earliest)", emergencies="sum(IF(shift = 0, later, -later))"
         )
         matched = aggregate_below(probes, events, ["site"], later).groupBy("site", "assistance_at")
         return matched.agg(*measures).where("emergencies > 0")
 
     def result(self) -> DataFrame:
-        """The escalations as they are now."""
-        return self.escalations.read()
+        return self.table.read()
 
 
 def stream_emergency_alerts(
     spark: SparkSession, source: str, rules: Rules = EXTRACT_RULES
 ) -> DataFrame:
     """Stream a data folder's feed into one alert per emergency, saying where staff must go."""
-    return EmergencyAlerts.drained(spark, source, rules, dimensions=DataFolder(spark, source)).result()
+    dimensions = DataFolder(spark, source)
+    return EmergencyAlerts.drained(spark, source, rules, dimensions=dimensions).result()
 
 
 def stream_request_surges(
     spark: SparkSession, source: str, rules: Rules = EXTRACT_RULES
 ) -> DataFrame:
     """Stream a data folder's feed into the floors with three or more requests in 15 minutes."""
-    return RequestSurges.drained(spark, source, rules, dimensions=DataFolder(spark, source)).result()
+    dimensions = DataFolder(spark, source)
+    return RequestSurges.drained(spark, source, rules, dimensions=dimensions).result()
 
 
 def stream_escalations(spark: SparkSession, source: str, rules: Rules = EXTRACT_RULES) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The validation rules in ordinary Python, one message at a time, to compare Spark's with."""
+"""JSON and times read by Python's own libraries, to compare the Spark expressions with."""
 
 import json
 import re
@@ -6,7 +6,8 @@ from datetime import UTC, date, datetime, time, timedelta
 
 _DAY = re.compile(r"\d{4}(?:-\d\d-\d\d|\d{4}|-W\d\d(?:-\d)?|W\d\d\d?)", re.ASCII)
 _CLOCK = r"\d\d(?::\d\d){0,2}|\d{4}|\d{6}"
-_TIME = re.compile(rf"\D((?:\d\d:\d\d:\d\d|\d{{6}})[.,]\d+|{_CLOCK})(?:Z|([+-])({_CLOCK}))?", re.ASCII)
+_WITH_FRACTION = r"(?:\d\d:\d\d:\d\d|\d{6})[.,]\d+"
+_TIME = re.compile(rf"\D({_WITH_FRACTION}|{_CLOCK})(?:Z|([+-])({_CLOCK}))?", re.ASCII)
 _KINDS = {
     type(None): "null",
     bool: "boolean",
@@ -19,7 +20,7 @@ _KINDS = {
 
 
 def read_time(text: str) -> tuple[int, str] | None:
-    """The epoch microseconds and written time of day; tries every place where the date could end."""
+    """The epoch microseconds and written time of day; tries each place where a date can end."""
     for end in range(7, 11):
         rest = _TIME.fullmatch(text[end:] or "T00")
         if not (rest and _DAY.fullmatch(text[:end])):

@@ -185,7 +185,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             rng.choice(["Owls"] * 6 + ["", "  ", "\t", "🦉" * 50, "x" * 51, "x" * 49 + "   "]),
             rng.choice(["Cellar", "7", "Belvédère"] * 3 + ["07", "cellar", "Cellar ", " " * 12]),
             rng.choice(["Maps", "Sound", "maps", "", "d" * 31]),
-            rng.choice([date(1, 1, 1), date(2020, 1, 1), date(2025, 5, 4)] * 3 + [date(2025, 5, 5)]),
+            rng.choice([date.min, date(2020, 1, 1), date(2025, 5, 4)] * 3 + [date(2025, 5, 5)]),
             rng.choice(["about owls"] * 8 + [" ", "\xa0"]),
             rng.choice([f"P{rng.randrange(150)}"] * 6 + ["X1", "7", "P" + " " * 9, "P" + " " * 12]),
         )

@@ -21,6 +21,12 @@ def test_batching_below_one_is_refused(option, value):
         build_parser().parse_args([*STREAM, option, value])
 
 
+def test_stream_refuses_a_warehouse_that_was_not_set_up(spark, tmp_path):
+    folders = [f"--{name}={tmp_path}" for name in ("feed-folder", "warehouse", "work-dir")]
+    with pytest.raises(LookupError, match="has no table"):
+        main(["stream", *folders], spark)
+
+
 def test_setup_stream_report_and_reset(spark, tmp_path):
     def command(*words):
         main([*map(str, words), "--warehouse", str(tmp_path / "warehouse")], spark)
@@ -33,7 +39,7 @@ def test_setup_stream_report_and_reset(spark, tmp_path):
     deliver(tmp_path / "feed", messages(payload(), payload(val=-1, type=1), b"junk"))
     command("setup", "--work-dir", tmp_path)
     command("stream", *feed, tmp_path / "load")
-    command("compact")
+    command("stream", *feed, tmp_path / "load", "--compact")
     assert stored_presses("loaded") == 2
 
     command("watch", "alerts", *feed, tmp_path / "watch")

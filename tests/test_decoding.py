@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from gallerypulse.functions import strict_json
-from gallerypulse.operators.decoding import FIELDS, with_fields, with_members
+from gallerypulse.operators.decoding import FIELDS, outline, with_fields
 from gallerypulse.plans.messages import decode_messages
 from gallerypulse.plans.presses import parse_event_time
 from tests.brute_force import kinds_of, read_object, read_time
@@ -37,14 +37,17 @@ DOCUMENTS = [
 def mutated(rng: random.Random, text: str, fragments: list[str]) -> str:
     for _ in range(rng.choice([1, 1, 1, 2, 3])):
         start = rng.randrange(len(text) + 1)
-        text = text[:start] + rng.choice(["", *fragments]) + text[start + rng.choice([0, 0, 1, 2]) :]
+        end = start + rng.choice([0, 0, 1, 2])
+        text = text[:start] + rng.choice(["", *fragments]) + text[end:]
     return text
 
 
 def assert_decodes_like_python(spark, folder, payloads):
     rows = decode_messages(spark, data_folder(folder, kiosk_messages=messages(*payloads))).collect()
     kinds = f"transform(members, m -> array(m.name, {strict_json.token_kind('m.token')}))"
-    all_members = with_members(frame(spark, "payload BINARY", zip(payloads))).selectExpr(kinds).collect()
+    outlines = frame(spark, "payload BINARY", zip(payloads)).selectExpr(outline("payload"))
+    found = outlines.toDF("text").selectExpr(f"{strict_json.members('text')} AS members")
+    all_members = found.selectExpr(kinds).collect()
     for content, row, (members,) in zip(payloads, sorted(rows), all_members, strict=True):
         document = read_object(content)
         if isinstance(document, str):
@@ -107,11 +110,16 @@ def test_shortcut_for_the_usual_layout_gives_the_same_fields(spark):
 def test_generated_documents(spark, tmp_path):
     keys = st.sampled_from(FIELDS) | st.text(max_size=3)
     scalars = st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=5)
-    values = st.recursive(scalars, lambda inner: st.lists(inner) | st.dictionaries(keys, inner), max_leaves=5)
+    values = st.recursive(
+        scalars, lambda inner: st.lists(inner) | st.dictionaries(keys, inner), max_leaves=5
+    )
+    documents = st.dictionaries(keys, values, max_size=5) | values
     payloads = []
 
-    @settings(max_examples=400, database=None, phases=[Phase.generate], suppress_health_check=HealthCheck)
-    @given(st.dictionaries(keys, values, max_size=5) | values, st.booleans(), st.sampled_from([None, 1]))
+    @settings(
+        max_examples=400, database=None, phases=[Phase.generate], suppress_health_check=HealthCheck
+    )
+    @given(documents, st.booleans(), st.sampled_from([None, 1]))
     def gather(document, escaped, indent):
         payloads.append(json.dumps(document, ensure_ascii=escaped, indent=indent).encode())
 

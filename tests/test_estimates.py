@@ -72,7 +72,8 @@ def test_screening_never_calls_a_stored_rating_new(spark, folder, tmp_path):
     exact = run_sql(
         folder,
         """SELECT time_at, exhibition_id, rating_id, count(exhibition_rating_id) > 0
-           FROM rating_staging LEFT JOIN exhibition_ratings USING (time_at, exhibition_id, rating_id)
+           FROM rating_staging
+           LEFT JOIN exhibition_ratings USING (time_at, exhibition_id, rating_id)
            WHERE time_at IS NOT NULL AND exhibition_id + rating_id IS NOT NULL GROUP BY ALL""",
     )
     screened = sorted_rows(sketches.approx_already_stored(spark, folder, str(tmp_path)))

@@ -39,7 +39,7 @@ def test_adjusted_scores_solve_the_ridge_problem(spark, awkward):
     scores = ratings.pop("score")
     design = pd.get_dummies(ratings, columns=list(ratings), dtype=float)
     matrix = design.T @ design + 10 * np.eye(design.shape[1])
-    effects = pd.Series(np.linalg.solve(matrix, design.T @ (scores - scores.mean())), design.columns)
+    effects = dict(zip(design, np.linalg.solve(matrix, design.T @ (scores - scores.mean()))))
     expected = [
         (exhibition, len(own), own.mean(), scores.mean() + effects[f"exhibition_id_{exhibition}"])
         for exhibition, own in scores.groupby(ratings.exhibition_id)
@@ -51,7 +51,8 @@ def test_adjusted_scores_solve_the_ridge_problem(spark, awkward):
 @pytest.mark.parametrize(("size", "ratio"), [("sf0.01", 0.95), ("sf0.1", 0.6)])
 def test_forecast_beats_the_flat_baseline_on_held_out_weeks(spark, samples, size, ratio):
     hours = forecast_hourly_ratings(spark, str(samples / size)).toArrow().to_pandas()
-    error, baseline_error = (((hours[name] - hours.actual) ** 2).sum() for name in ("predicted", "baseline"))
+    error = ((hours.predicted - hours.actual) ** 2).sum()
+    baseline_error = ((hours.baseline - hours.actual) ** 2).sum()
     assert error < ratio * baseline_error
     assert np.isfinite(hours.predicted).all() and hours.predicted.min() >= 0
 
@@ -61,7 +62,8 @@ def test_forecast_reports_actual_and_baseline_for_every_hour(spark, awkward):
         awkward,
         f"""SELECT exhibition_id, hour_start,
                    count(*) FILTER (date_trunc('hour', time_at) = hour_start),
-                   count(*) FILTER (time_at < {HOLDOUT} AND time_at >= {HOLDOUT} - INTERVAL 28 DAY) / 672
+                   count(*) FILTER (time_at < {HOLDOUT}
+                                    AND time_at >= {HOLDOUT} - INTERVAL 28 DAY) / 672
             FROM (SELECT exhibition_id, {HOLDOUT} + to_hours(unnest(range(336))) AS hour_start
                   FROM exhibitions)
             LEFT JOIN exhibition_ratings USING (exhibition_id) GROUP BY ALL""",
@@ -71,10 +73,13 @@ def test_forecast_reports_actual_and_baseline_for_every_hour(spark, awkward):
 
 def test_low_rating_model_beats_the_overall_share_on_held_out_weeks(spark, samples):
     folder = str(samples / "sf0.01")
-    sql = f"SELECT avg((score <= 1)::INT) FILTER (time_at < {HOLDOUT}), count_if(time_at >= {HOLDOUT})"
+    sql = f"""SELECT avg((score <= 1)::INT) FILTER (time_at < {HOLDOUT}),
+                     count_if(time_at >= {HOLDOUT})"""
     share, later = run_sql(folder, sql + " FROM {{scored_ratings}}").to_pylist()[0].values()
     rows = predict_low_rating(spark, folder).toArrow().to_pandas()
-    loss, plain_loss = (-np.log(np.where(rows.is_low, p, 1 - p)).mean() for p in (rows.p_low, share))
+    loss, plain_loss = (
+        -np.log(np.where(rows.is_low, p, 1 - p)).mean() for p in (rows.p_low, share)
+    )
     assert len(rows) == later
     assert loss < 0.9 * plain_loss
 

@@ -25,7 +25,8 @@ from tests.support import assert_same_rows, final_plan
 
 
 def test_slices_are_even_and_ordered_when_one_key_and_value_hold_most_rows(spark):
-    rows = spark.range(20_000).selectExpr("IF(id < 15000, 0, id) AS key", "id DIV 12000 AS at", "id")
+    columns = ("IF(id < 15000, 0, id) AS key", "id DIV 12000 AS at", "id")
+    rows = spark.range(20_000).selectExpr(*columns)
     slices = [row.slice for row in sorted(with_slices(rows, rows.columns, 20, 20_000).collect())]
     assert slices == sorted(slices)
     assert max(Counter(slices).values()) < 2_500
@@ -42,7 +43,8 @@ def test_running_aggregates_equal_plain_windows(cramped):
         "highest": Running("max", "value * id"),
         "size": Running("sum", "1", whole_key=True),
     }
-    before = "OVER (PARTITION BY key ORDER BY at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before = """OVER (PARTITION BY key ORDER BY at, id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     expected = rows.selectExpr(
         "*",
         f"coalesce(sum(value) {before}, 0)",
@@ -67,6 +69,7 @@ def test_probes_see_only_strictly_lower_events(cramped):
         frame(cramped, "key INT, position INT, row_id INT, value INT", events),
         ["key"],
         {"total": Running("sum", "value")},
+        tie_breakers=["row_id"],
     ).collect()
     assert len(found) == len(probes)
     for key, position, _, total in found:
@@ -76,7 +79,8 @@ def test_probes_see_only_strictly_lower_events(cramped):
 @pytest.mark.parametrize("pause", [3, 100])
 def test_debouncing_equals_one_sequential_pass(spark, pause):
     rng = random.Random(0)
-    times = {"steady": range(0, 600, 2), "dense": sorted(rng.sample(range(-300, 300), 400)), "": [5]}
+    dense = sorted(rng.sample(range(-300, 300), 400))
+    times = {"steady": range(0, 600, 2), "dense": dense, "": [5]}
     expected = []
     for key, instants in times.items():
         ready = instants[0]
@@ -106,8 +110,9 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_both_ridge_solvers_find_the_least_squares_effects(request, session):
     rng = random.Random(0)
-    cells = [(a, b, rng.randrange(1, 999), rng.randrange(-99, 99)) for a in range(3) for b in range(a + 1)]
-    design = np.array([[a == n for n in range(3)] + [b == n for n in range(3)] for a, b, *_ in cells])
+    levels = [(a, b) for a in range(3) for b in range(a + 1)]
+    cells = [(a, b, rng.randrange(1, 999), rng.randrange(-99, 99)) for a, b in levels]
+    design = np.array([[level == n for level in pair for n in range(3)] for pair in levels])
     counts, sums = np.array(cells)[:, 2:].T
     expected = np.linalg.solve(design.T * counts @ design + 10 * np.eye(6), design.T @ sums)
     rows = frame(request.getfixturevalue(session), "a INT, b INT, n INT, target INT", cells)

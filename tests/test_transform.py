@@ -47,7 +47,9 @@ def test_empty_input_keeps_the_output_columns(spark, empty):
 
 def test_severity_thresholds_are_strict_and_recorded(spark, tmp_path):
     grades = {0: "INFO", 1: "WARNING", 2: "WARNING", 3: "ERROR", 5: "ERROR", 6: "CRITICAL"}
-    rows = [(lost, f"{TIME}.{n}", 4 if n < lost else 1, 3, None) for lost in grades for n in range(10)]
+    rows = [
+        (lost, f"{TIME}.{n}", 4 if n < lost else 1, 3, None) for lost in grades for n in range(10)
+    ]
     transform_presses(spark, data_folder(tmp_path / "in", button_presses=rows), str(tmp_path))
     recorded = pq.read_table(tmp_path / "transform_losses" / "v000001").to_pylist()
     assert {row["rows_lost"]: row["severity"] for row in recorded} == grades

@@ -57,13 +57,15 @@ CASES = {
 
 def reasons(spark, folder, payloads, **settings) -> list[str | None]:
     source = data_folder(folder, kiosk_messages=messages(*payloads))
-    return [row.reject_reason for row in sorted(validate_messages(spark, source, **settings).collect())]
+    rows = sorted(validate_messages(spark, source, **settings).collect())
+    return [row.reject_reason for row in rows]
 
 
 @pytest.fixture(scope="module")
 def verdicts(spark, tmp_path_factory):
     payloads = [content for cases in CASES.values() for content in cases]
-    return dict(zip(payloads, reasons(spark, tmp_path_factory.mktemp("cases"), payloads), strict=True))
+    found = reasons(spark, tmp_path_factory.mktemp("cases"), payloads)
+    return dict(zip(payloads, found, strict=True))
 
 
 @pytest.mark.parametrize(

@@ -49,7 +49,8 @@ def test_reading_days_opens_only_their_weeks(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), "time_at TIMESTAMP", utc.date("time_at"))
     table.append(spark.range(-30, 30).selectExpr("timestamp_seconds(id * 86400) AS time_at"))
     chosen = table.read_days({-4, -3, 20})
-    assert sorted(chosen.selectExpr("unix_seconds(time_at) / 86400").collect()) == [(-4,), (-3,), (20,)]
+    days = chosen.selectExpr("unix_seconds(time_at) / 86400")
+    assert sorted(days.collect()) == [(-4,), (-3,), (20,)]
     assert len({Path(file).parent for file in chosen.inputFiles()}) == 3
     assert table.read_days({500}).collect() == []
     assert table.read_days(range(-2_000, 2_000)).count() == 60
@@ -83,7 +84,8 @@ def test_ids_stay_unique_across_writers_and_compaction(spark, tmp_path):
 
 
 def test_batch_etl_records_its_run_and_adds_nothing_the_second_time(spark, tmp_path, caplog):
-    feed = messages(payload(), payload(), payload(site=4), payload(val=-1, type=1), b"x", b"[]", b"y")
+    valid = (payload(), payload(), payload(site=4), payload(val=-1, type=1))
+    feed = messages(*valid, b"x", b"[]", b"y")
     stored = [(7, NOON, 1, 21)]
     source = data_folder(tmp_path / "in", kiosk_messages=feed, exhibition_requests=stored)
     with caplog.at_level(logging.INFO, "gallerypulse"):
@@ -111,7 +113,8 @@ def test_one_bad_request_refuses_the_ratings_of_its_batch(spark, tmp_path):
         request_staging=[(2, NOW + DAY, 1, 21), (3, NOON, 1, 21), (4, NOON, 1, 11)],
     )
     runs = [load_both_facts(spark, source, work_dir=str(tmp_path)).collect() for _ in range(2)]
-    assert [[(row.kind_id, row.is_new) for row in run] for run in runs] == [[(11, True)], [(11, False)]]
+    stored = [[(row.kind_id, row.is_new) for row in run] for run in runs]
+    assert stored == [[(11, True)], [(11, False)]]
     assert {row["batch_id"]: row["fault"] for row in report(tmp_path / "refused_batches")} == {
         2: "time_at is in the future",
         3: "time_at is missing",
