@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gallerypulse.functions.expressions import named
 from gallerypulse.operators.frames import join_on_key
-from gallerypulse.runtime import checkpointed
+from gallerypulse.runtime import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That lowest node itself gets no row, and neither does a node without edges.
     """
     downwards = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = checkpointed(downwards.distinct())
+    links = written(downwards.distinct())
     while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = written(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "component")
 
 

@@ -8,15 +8,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gallerypulse.functions import utc
+from gallerypulse.functions.expressions import named
 from gallerypulse.operators.frames import join_on_key
 from gallerypulse.settings import BROADCAST_KEYS
 
+_MOST_RANGES = 50
+
 
 @dataclass(frozen=True)
 class Footprint:
-    """A batch's number of rows on each of its days, which are counted from the epoch."""
+    """Where a batch lies in time. Days and microseconds are counted from the epoch."""
 
     rows_by_day: Mapping[int, int]
+    first_and_last_of_days: Sequence[tuple[int, int]]
 
     @property
     def rows(self) -> int:
@@ -31,10 +36,25 @@ class Footprint:
         steps = math.ceil(reach / timedelta(days=1))
         return frozenset(day + step for day in self.days for step in range(-steps, steps + 1))
 
+    def covers(self) -> str:
+        """An SQL condition that every `time_at` of the batch meets.
+
+        It lets a reader skip the parts of a day, usually nearly all, that the batch is not in.
+        """
+        if len(self.first_and_last_of_days) > _MOST_RANGES:
+            return "true"
+        return " OR ".join(
+            f"time_at >= timestamp_micros({first}) AND time_at <= timestamp_micros({last})"
+            for first, last in self.first_and_last_of_days
+        )
+
 
-def footprint(rows: DataFrame, day: str) -> Footprint:
+def footprint(presses: DataFrame) -> Footprint:
     """Measure a batch. The result is bounded by the calendar, however many rows there are."""
-    return Footprint(dict(rows.groupBy(F.expr(f"unix_date({day})")).count().collect()))
+    ends = named(first="unix_micros(min(time_at))", last="unix_micros(max(time_at))")
+    by_day = presses.groupBy(*named(day=utc.cell("time_at", utc.DAY)))
+    days = by_day.agg(*named(n="count(*)"), *ends).collect()
+    return Footprint({row.day: row.n for row in days}, [(row.first, row.last) for row in days])
 
 
 def absent_from(

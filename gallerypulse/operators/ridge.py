@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from gallerypulse.functions.expressions import named, total
 from gallerypulse.operators.frames import literal_rows
-from gallerypulse.runtime import checkpointed
+from gallerypulse.runtime import checkpointed, written
 from gallerypulse.settings import DIRECT_SOLVE_UNKNOWNS
 
 _UNKNOWN = ["factor", "level"]
@@ -74,7 +74,7 @@ def _conjugate_gradients(equations: DataFrame) -> DataFrame:
         directions = state.select(*_UNKNOWN, "direction").toDF(*_OTHER_UNKNOWN, "direction")
         products = equations.join(directions, _OTHER_UNKNOWN).groupBy(*_UNKNOWN)
         images = products.agg(*named(image="sum(entry * direction)"))
-        state = checkpointed(state.join(images, _UNKNOWN))
+        state = written(state.join(images, _UNKNOWN))
         error, curvature = state.selectExpr(
             total("residual * residual / diagonal"), total("direction * image")
         ).first()

@@ -78,7 +78,7 @@ def validation_loss(spark: SparkSession, source: Source, rules: Rules = EXTRACT_
 def quarantine_table(spark: SparkSession, work_dir: str) -> DatedTable:
     """The rejected messages as they arrived, with their `reject_reason`."""
     ddl = f"{KIOSK_MESSAGES.ddl}, reject_reason STRING"
-    return DatedTable(spark, f"{work_dir}/quarantine", ddl, utc.date("received_at"))
+    return DatedTable(spark, f"{work_dir}/quarantine", ddl, "received_at")
 
 
 def quarantine_rejects(
@@ -97,8 +97,8 @@ def quarantine_rejects(
         payload_bytes=total("octet_length(payload)"),
         first_message_id="min(message_id)",
     )
-    by_day = quarantine.read().groupBy(*named(received_date=quarantine.day), "reject_reason")
-    return by_day.agg(*counts)
+    received_date = named(received_date=utc.date("received_at"))
+    return quarantine.read().groupBy(*received_date, "reject_reason").agg(*counts)
 
 
 def reprocess_rejects(

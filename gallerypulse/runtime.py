@@ -47,6 +47,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Cut lineage through a Parquet table in the shared folder. Use this inside loops.
+
+    A checkpoint inherits its plan's size estimate, which joins multiply. After a dozen iterations
+    that number has millions of digits and planning stalls. A table has its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions inside the block. Lost blocks are computed again."""

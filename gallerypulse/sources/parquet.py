@@ -11,7 +11,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import floor_div, named
+from gallerypulse.functions.expressions import named
 from gallerypulse.operators.frames import ddl_of, no_rows
 from gallerypulse.sources.files import Location
 
@@ -100,17 +100,19 @@ def epoch_week(day: int) -> int:
 
 
 class DatedTable(ParquetTable):
-    """A table of which single days can be read: one folder per week, rows sorted by day.
+    """A table of which single days can be read: one folder per week, rows sorted by time.
 
     Late presses spread each micro-batch over weeks of history. Folders per day would turn it
     into dozens of tiny files, while Parquet's statistics skip unwanted days almost as well.
     """
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str, day: str) -> None:
-        """`day` is the SQL expression that gives a row's date."""
+    def __init__(self, spark: SparkSession, root: str, ddl: str, dated_by: str) -> None:
+        """`dated_by` is the timestamp column that gives a row its UTC day."""
         super().__init__(spark, root, ddl)
-        self.day = day
-        self.week = floor_div(f"unix_date({day}) + {utc.EPOCH_DAYS_AFTER_MONDAY}", 7)
+        self._dated_by = dated_by
+        self._day = f"int({utc.cell(dated_by, utc.DAY)})"
+        from_monday = utc.shifted(dated_by, utc.EPOCH_DAYS_AFTER_MONDAY * utc.DAY)
+        self.week = utc.cell(from_monday, utc.WEEK)
 
     def read_days(self, days: Collection[int]) -> DataFrame:
         """At least the rows of these days, counted from the epoch. Other weeks aren't listed."""
@@ -139,8 +141,9 @@ class DatedTable(ParquetTable):
         return weekly.hint("rebalance", "epoch_week").drop("epoch_week")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = rows.select("*", *named(epoch_day=f"unix_date({self.day})", epoch_week=self.week))
-        return dated.sortWithinPartitions("epoch_week", "epoch_day").write.partitionBy("epoch_week")
+        dated = rows.select("*", *named(epoch_day=self._day, epoch_week=self.week))
+        in_order = dated.sortWithinPartitions("epoch_week", self._dated_by)
+        return in_order.write.partitionBy("epoch_week")
 
 
 class LiveTable:
@@ -151,11 +154,11 @@ class LiveTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, ddl: str, key: Sequence[str], day: str | None = None
+        self, spark: SparkSession, root: str, ddl: str, key: Sequence[str], dated_by: str = ""
     ) -> None:
-        """With `day`, an SQL expression on the key, single days can be read."""
-        ddl = f"{ddl}, batch_no BIGINT"
-        self._rows = DatedTable(spark, root, ddl, day) if day else ParquetTable(spark, root, ddl)
+        """With `dated_by`, a timestamp column of the key, single days can be read."""
+        layout = (spark, root, f"{ddl}, batch_no BIGINT")
+        self._rows = DatedTable(*layout, dated_by) if dated_by else ParquetTable(*layout)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:

@@ -11,7 +11,6 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gallerypulse.functions import utc
 from gallerypulse.operators.novelty import Footprint, absent_from, footprint
 from gallerypulse.operators.validation import EVENT_KEY, only_valid
 from gallerypulse.runtime import cached, scratch_folder
@@ -38,15 +37,16 @@ class PressLog:
         """`key` names columns of a valid message; `labels` are further text columns."""
         columns = [f"{name} {_PRESS_TYPES[name]}" for name in key]
         columns += [*(f"{name} STRING" for name in labels), "batch_no BIGINT"]
-        self._table = DatedTable(spark, root, ", ".join(columns), utc.date("time_at"))
+        self._table = DatedTable(spark, root, ", ".join(columns), "time_at")
         self._key = key
 
     def add(self, presses: DataFrame, batch_no: int) -> Footprint:
         """Append the presses that the log lacks, and return the footprint of the whole batch."""
         with cached(presses.distinct()) as batch:
-            extent = footprint(batch, self._table.day)
+            extent = footprint(batch)
             if extent.rows:
-                fresh = absent_from(batch, self.read_days(extent.days), self._key, extent.rows)
+                history = self.read_days(extent.days).where(extent.covers())
+                fresh = absent_from(batch, history, self._key, extent.rows)
                 self._table.append(fresh.selectExpr("*", f"{batch_no}L AS batch_no"))
         return extent
 

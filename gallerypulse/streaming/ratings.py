@@ -29,7 +29,7 @@ class HourlyRatings(PressSummary):
             f"{work_dir}/hourly_ratings",
             "site BIGINT, hour_start TIMESTAMP, ratings BIGINT, points BIGINT, low_ratings BIGINT",
             key=["site", "hour_start"],
-            day=utc.date("hour_start"),
+            dated_by="hour_start",
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -70,9 +70,9 @@ class KioskVisits(PressSummary):
             self.spark,
             f"{work_dir}/visits",
             """kiosk_key STRING, started_at TIMESTAMP, ended_at TIMESTAMP,
-               ratings BIGINT, requests BIGINT, points BIGINT, filed_under DATE""",
+               ratings BIGINT, requests BIGINT, points BIGINT, filed_under TIMESTAMP""",
             key=["kiosk_key", "started_at", "filed_under"],
-            day="filed_under",
+            dated_by="filed_under",
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -110,17 +110,21 @@ class KioskVisits(PressSummary):
             f"max(is_new) {visit} AS has_changed",
             *(f"sum({name}) {visit} AS {name}" for name in self._COUNTS),
         )
-        days = f"sequence(unix_date({utc.date('started_at')}), unix_date({utc.date('reaches')}))"
-        return merged.where("has_changed AND (leads OR NOT is_new)").selectExpr(
-            "kiosk_key",
-            "started_at",
-            "IF(leads, reaches, NULL) AS ended_at",
-            *self._COUNTS,
-            f"explode(transform({days}, day -> date_from_unix_date(day))) AS filed_under",
+        days = f"sequence({utc.cell('started_at', utc.DAY)}, {utc.cell('reaches', utc.DAY)})"
+        return (
+            merged.where("has_changed AND (leads OR NOT is_new)")
+            .selectExpr("*", f"explode({days}) AS day")
+            .selectExpr(
+                "kiosk_key",
+                "started_at",
+                "IF(leads, reaches, NULL) AS ended_at",
+                *self._COUNTS,
+                f"timestamp_micros(day * {utc.micros(utc.DAY)}) AS filed_under",
+            )
         )
 
     def result(self) -> DataFrame:
-        is_first_filing = f"filed_under = {utc.date('started_at')}"
+        is_first_filing = f"filed_under = {utc.cell_start('started_at', utc.DAY)}"
         visits = self.table.read().where(f"ended_at IS NOT NULL AND {is_first_filing}")
         mean_score = "try_divide(points, ratings) AS mean_score"
         return visits.selectExpr("* EXCEPT (points, filed_under)", mean_score)

@@ -84,7 +84,7 @@ class RequestSurges(_RequestSummary):
             """floor_id BIGINT, site BIGINT, window_start TIMESTAMP,
                requests BIGINT, emergencies BIGINT""",
             key=["floor_id", "site", "window_start"],
-            day=utc.date("window_start"),
+            dated_by="window_start",
         )
 
     def update(self, new_presses: DataFrame, extent: Footprint, batch_no: int) -> None:

@@ -30,7 +30,8 @@ def test_empty_tables_give_no_rows(spark, empty, model):
     assert model(spark, empty).collect() == []
 
 
-def test_adjusted_scores_solve_the_ridge_problem(spark, awkward):
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_adjusted_scores_solve_the_ridge_problem(request, session, awkward):
     ratings = run_sql(
         awkward,
         """SELECT exhibition_id, hour(time_at) AS hour, event_date::VARCHAR AS day, score
@@ -44,7 +45,7 @@ def test_adjusted_scores_solve_the_ridge_problem(spark, awkward):
         (exhibition, len(own), own.mean(), scores.mean() + effects[f"exhibition_id_{exhibition}"])
         for exhibition, own in scores.groupby(ratings.exhibition_id)
     ]
-    found = sorted(adjusted_exhibition_scores(spark, awkward).collect())
+    found = sorted(adjusted_exhibition_scores(request.getfixturevalue(session), awkward).collect())
     np.testing.assert_allclose(found, expected, rtol=1e-10)
 
 

@@ -94,7 +94,12 @@ def test_debouncing_equals_one_sequential_pass(spark, pause):
     assert sorted(map(tuple, kept.collect())) == sorted(expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
+def test_a_very_long_chain_is_one_component(spark):
+    components = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert components.groupBy("component").count().collect() == [(0, 20_000)]
+
+
+def test_components_of_a_shuffled_chain_a_hub_and_random_edges(spark):
     rng = random.Random(0)
     chain = rng.sample(range(200), 200)
     edges = [*itertools.pairwise(chain), *((n, 300) for n in range(250, 350)), (900, 900)]

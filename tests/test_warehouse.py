@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from gallerypulse.functions import utc
 from gallerypulse.plans.ingest import batch_etl, batch_log
 from gallerypulse.plans.loads import backfill_presses, load_both_facts
 from gallerypulse.plans.upkeep import export_wide_facts, register_exhibitions, setup_warehouse
@@ -46,7 +45,7 @@ def test_append_ignores_the_output_of_a_killed_write(spark, tmp_path):
 
 
 def test_reading_days_opens_only_their_weeks(spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path), "time_at TIMESTAMP", utc.date("time_at"))
+    table = DatedTable(spark, str(tmp_path), "time_at TIMESTAMP", "time_at")
     table.append(spark.range(-30, 30).selectExpr("timestamp_seconds(id * 86400) AS time_at"))
     chosen = table.read_days({-4, -3, 20})
     days = chosen.selectExpr("unix_seconds(time_at) / 86400")
@@ -57,14 +56,14 @@ def test_reading_days_opens_only_their_weeks(spark, tmp_path):
 
 
 def test_live_table_counts_a_repeated_batch_once_even_after_compaction(spark, tmp_path):
-    ddl = "day DATE, n BIGINT"
-    table = LiveTable(spark, str(tmp_path), ddl, ["day"], day="day")
-    gain = frame(spark, ddl, [(date(1970, 1, 2), 5)])
+    ddl = "hour TIMESTAMP, n BIGINT"
+    table = LiveTable(spark, str(tmp_path), ddl, ["hour"], dated_by="hour")
+    gain = frame(spark, ddl, [(NOON.replace(1970, 1, 2), 5)])
     for batch_no in (0, 1, 1, 2):
         table.increment(gain, batch_no, {1})
     table.compact()
     table.increment(gain, 2, {1})
-    assert table.read().collect() == [(date(1970, 1, 2), 15)]
+    assert table.read().select("n").collect() == [(15,)]
 
 
 def test_table_names_are_never_paths_or_query_text(spark, empty):
