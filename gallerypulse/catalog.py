@@ -55,12 +55,14 @@ _JOBS = (
     integrity.violations_unique,
     integrity.violations_foreign_key,
     integrity.violations_future,
+    integrity.stored_constraint_report,
     audit.message_lineage,
     audit.feed_batch_ledger,
     audit.reconcile_feed_with_store,
     audit.resent_presses,
     kiosks.kiosk_reject_profile,
     kiosks.kiosk_delivery_delay,
+    kiosks.kiosk_clock_faults,
     kiosks.kiosk_silences,
     kiosks.debounce_presses,
     reports.exhibition_scorecard,

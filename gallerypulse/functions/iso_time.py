@@ -8,7 +8,7 @@ dates and the compact form. So a pattern takes the text apart into a *reading*:
 from datetime import time
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import let
+from gallerypulse.functions.expressions import let, struct
 from gallerypulse.functions.patterns import capture
 
 _YEAR = r"(?!0000)\d\d\d\d"
@@ -29,7 +29,7 @@ _OFFSET = (
 )
 _CLOCK_DIGITS = "{hour}{minute}{second}{fraction}"
 
-# The spelling that nearly all kiosks use, to embed in a larger pattern, and what `reading` needs.
+# The spelling that nearly all kiosks use, and the parts to capture from it for `reading`.
 USUAL_SPELLING = (
     rf"(?<date>{_YEAR}-\d\d-\d\d)T{_HOUR}:{_MINUTE}:{_SECOND}"
     rf"(?:(?<offsetHour>[+-]\d\d):{_OFFSET_MINUTE}|Z?)"
@@ -37,32 +37,28 @@ USUAL_SPELLING = (
 USUAL_PARTS = ("{date}", _CLOCK_DIGITS, "{offsetHour}{offsetMinute}")
 
 
-def reading(date_text: str, clock_digits: str, offset_digits: str) -> dict[str, str]:
+def reading(date_text: str, clock_digits: str, offset_digits: str) -> str:
     """A reading from captured parts. Digits that were left out count as zeros."""
-    return {
-        "day": f"try_cast({date_text} AS DATE)",
-        "clock": f"bigint(rpad({clock_digits}, 12, '0'))",
-        "utc_offset": f"int(rpad({offset_digits}, 7, '0'))",
-    }
+    return struct(
+        day=f"try_cast({date_text} AS DATE)",
+        clock=f"bigint(rpad({clock_digits}, 12, '0'))",
+        utc_offset=f"int(rpad({offset_digits}, 7, '0'))",
+    )
 
 
-def parts(text: str) -> str:
-    """Any ISO 8601 spelling taken apart, for `reading_of_parts`."""
+def reading_of_any_spelling(text: str) -> str:
+    """The text's reading. Its day is null if the text is not ISO 8601."""
     templates = [
         "{year}-{month}-{day}",
         "{week}{weekday}",
         _CLOCK_DIGITS,
         "{offsetHour}{offsetMinute}{offsetSecond}",
     ]
-    return capture(text, rf"{_DATE}(?:\D{_TIME}(?:{_OFFSET})?)?", templates)
-
-
-def reading_of_parts(found: str) -> dict[str, str]:
-    """The reading of `parts`. Its day is null if the text was not ISO 8601."""
+    parts = capture(text, rf"{_DATE}(?:\D{_TIME}(?:{_OFFSET})?)?", templates)
     date_text = f"""CASE
-        WHEN {found}[1] != '' THEN {_week_date(f"left({found}[0], 4)", f"{found}[1]")}
-        WHEN {found}[0] != '--' THEN {found}[0] END"""
-    return reading(date_text, f"{found}[2]", f"{found}[3]")
+        WHEN parts[1] != '' THEN {_week_date("left(parts[0], 4)", "parts[1]")}
+        WHEN parts[0] != '--' THEN parts[0] END"""
+    return let("parts", parts, reading(date_text, "parts[2]", "parts[3]"))
 
 
 def _week_date(year: str, week_and_day: str) -> str:

@@ -20,7 +20,6 @@ _BLOCK_BITS = 64 * len(_WORDS)
 
 # About 0.4% of absent keys are reported as possibly present.
 BITS_PER_KEY = 12
-BLOCKS_DDL = ", ".join(f"{name} BIGINT" for name in ("block_count", "block", *_WORDS))
 
 
 def _block(key: Sequence[str], block_count: int) -> str:

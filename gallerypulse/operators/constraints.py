@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import first_that_applies, named, struct
+from gallerypulse.functions.expressions import first_that_applies, named, struct, total
 from gallerypulse.operators.frames import union_all
 from gallerypulse.schema import Field, Table
 from gallerypulse.settings import Rules
@@ -160,6 +160,23 @@ def row_faults(fields: Iterable[Field], rules: Rules) -> dict[str, str]:
     return faults
 
 
+def fault_counts(rows: DataFrame, table: Table, rules: Rules) -> DataFrame:
+    """`n_rows` for each `fault` that a stored table could have on its own, even if it is 0.
+
+    All rows that share a primary or unique key count as faulty.
+    """
+    counts = ", ".join(
+        struct(fault=f"'{fault}'", n_rows=f"count_if({test})")
+        for fault, test in row_faults(table.fields, rules).items()
+    )
+    found = [rows.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")]
+    for key in ((table.id_column,), *table.unique):
+        holders = rows.dropna(subset=list(key)).groupBy(*key).agg(*named(n="count(*)"))
+        repeats = named(fault=f"'{', '.join(key)} repeats'", n_rows=total("n", where="n > 1"))
+        found.append(holders.agg(*repeats))
+    return union_all(found).selectExpr(f"'{table.name}' AS table_name", "*")
+
+
 def staged_with_fault(tables: Tables, staging: Table, rules: Rules) -> DataFrame:
     """A staging table with `fault`: why a row cannot be stored, or null if it can.
 

@@ -42,7 +42,7 @@ def _usual_fields(parts: str) -> str:
         val_kind="'integer'",
         type_kind=f"IF({kind} = '', 'absent', 'integer')",
         at_text=at,
-        reading=struct(**iso_time.reading(*time)),
+        reading=iso_time.reading(*time),
         site_digits=site,
         val_number=f"int({val})",
         type_number=f"IF({kind} = '', NULL, double(int({kind})))",
@@ -66,7 +66,7 @@ def _any_fields(payload: str) -> str:
         object_error=first_that_applies(object_faults),
         **kinds,
         at_text=at_text,
-        reading=let("parts", iso_time.parts(at_text), struct(**iso_time.reading_of_parts("parts"))),
+        reading=iso_time.reading_of_any_spelling(at_text),
         site_digits=f"""CASE
             WHEN {consists_of(site_text, "0123456789")} THEN {site_text}
             WHEN {strict_json.is_integer(site)} THEN {site} END""",
@@ -115,9 +115,11 @@ def outline(payload: str) -> str:
 
 def with_press_time(rows: DataFrame) -> DataFrame:
     """Add the `reading` of the ISO 8601 text in `at_text`, and `time_at`, null if unreadable."""
-    reading = struct(**iso_time.reading_of_parts("parts"))
+    usual = capture("at_text", iso_time.USUAL_SPELLING, iso_time.USUAL_PARTS)
+    quick = iso_time.reading("usual[0]", "usual[1]", "usual[2]")
+    general = iso_time.reading_of_any_spelling("at_text")
     return (
-        rows.selectExpr("*", f"{iso_time.parts('at_text')} AS parts")
-        .selectExpr("* EXCEPT (parts)", f"{reading} AS reading")
+        rows.selectExpr("*", f"{usual} AS usual")
+        .selectExpr("* EXCEPT (usual)", f"IF(usual[0] != '', {quick}, {general}) AS reading")
         .selectExpr("*", _time_at("reading"))
     )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gallerypulse.functions.expressions import named
 from gallerypulse.operators import constraints
-from gallerypulse.operators.frames import union_all
+from gallerypulse.operators.frames import literal_rows, union_all
 from gallerypulse.schema import (
     EXHIBITION_INTAKE,
     EXHIBITIONS,
@@ -11,6 +12,7 @@ from gallerypulse.schema import (
     PRESS_KEY,
     RATING,
     REQUEST,
+    STORED_TABLES,
 )
 from gallerypulse.settings import EXTRACT_RULES, Rules
 from gallerypulse.sources.tables import Source, open_tables
@@ -71,3 +73,28 @@ def violations_future(
         constraints.future_values(tables.read(table), table, rules) for table in _WAITING_TABLES
     )
     return found.drop("column_name")
+
+
+def stored_constraint_report(
+    spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES
+) -> DataFrame:
+    """Audit the seven stored tables: one row per declared constraint, with the rows that break it.
+
+    Parquet enforces nothing, so this is how to trust tables that were copied in or edited.
+    """
+    tables = open_tables(spark, source)
+    references = [
+        {"table_name": table.name, "column_name": field.name, "n_rows": 0}
+        for table in STORED_TABLES
+        for field in table.fields
+        if field.parent
+    ]
+    unknown = (
+        constraints.orphans(tables, (EXHIBITIONS, *FACT_TABLES))
+        .drop("missing_id")
+        .union(literal_rows(spark, references, "table_name STRING, column_name STRING, n_rows INT"))
+        .groupBy("table_name", *named(fault="concat(column_name, ' is unknown')"))
+        .agg(*named(n_rows="sum(n_rows)"))
+    )
+    own = (constraints.fault_counts(tables.read(table), table, rules) for table in STORED_TABLES)
+    return union_all([*own, unknown])

@@ -1,14 +1,14 @@
-"""How the kiosks behave: their rejects, delays, silences and button mashing."""
+"""How the kiosks behave: their rejects, delays, clocks, silences and button mashing."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import named, struct
+from gallerypulse.functions.expressions import first_that_applies, named, struct
 from gallerypulse.operators.debounce import with_ready_time
 from gallerypulse.operators.ordering import Running, with_running
-from gallerypulse.operators.spans import cell_spans
+from gallerypulse.operators.spans import cell_spans, merge_spans
 from gallerypulse.operators.validation import REJECT_REASONS, without_broker_errors
 from gallerypulse.plans.messages import judged_messages, valid_events
 from gallerypulse.runtime import checkpointed
@@ -88,6 +88,29 @@ def kiosk_delivery_delay(
     return ranked.groupBy("kiosk_key").agg(*measures)
 
 
+def kiosk_clock_faults(
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = EXTRACT_RULES,
+    reset_beyond: timedelta = timedelta(days=365),
+    gap: timedelta = timedelta(days=3),
+) -> DataFrame:
+    """Find the spells in which a kiosk's clock ran ahead or was reset, and by how much.
+
+    Such presses are valid, so they are stored under a wrong time. A spell ends after `gap` without
+    one. The fastest delivery shows the clock's error best; adding `correction_us` undoes it.
+    """
+    faults = {
+        "ahead": f"{DELAY_US} < -{utc.micros(rules.clock_tolerance)}",
+        "reset": f"{DELAY_US} > {utc.micros(reset_beyond)}",
+    }
+    columns = named(fault=first_that_applies(faults), delay_us=DELAY_US, time_at="received_at")
+    mistimed = valid_events(spark, source, rules).select("message_id", "kiosk_key", *columns)
+    key = ["kiosk_key", "fault"]
+    cells = cell_spans(mistimed.dropna().distinct(), key, gap, n="count(*)", least="min(delay_us)")
+    return merge_spans(cells, key, gap, messages="sum(n)", correction_us="min(least)")
+
+
 def kiosk_silences(
     spark: SparkSession,
     source: Source,
