@@ -28,24 +28,18 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
 _PLAIN_SCALAR = f"{_PLAIN_STRING}|{_UNQUOTED}"
 _PLAIN_MEMBER = f"{_PLAIN_STRING}{_COLON}(?:{_PLAIN_SCALAR})"
 
+_ANY_DEPTH = 2**31 - 1
+
 
 def utf8_text(payload: str) -> str:
     """The bytes as text, or null if they are not well-formed UTF-8."""
     return f"try_validate_utf8(CAST({payload} AS STRING))"
 
 
-def is_absent(token: str) -> str:
-    return f"({token} = '')"
-
-
 def is_string(token: str) -> str:
     return f"""startswith({token}, '"')"""
 
 
-def is_boolean(token: str) -> str:
-    return f"({token} IN ('true', 'false'))"
-
-
 def is_integer(token: str) -> str:
     """True for a number of any size that is written without fraction or exponent."""
     return consists_of(token, "-0123456789")
@@ -58,12 +52,12 @@ def is_finite_number(token: str) -> str:
 def token_kind(token: str) -> str:
     """The name of a token's JSON kind."""
     kinds = {
-        "absent": is_absent(token),
+        "absent": f"{token} = ''",
         "string": is_string(token),
         "integer": is_integer(token),
         "array": f"startswith({token}, '[')",
         "object": f"startswith({token}, '{{')",
-        "boolean": is_boolean(token),
+        "boolean": f"{token} IN ('true', 'false')",
         "null": f"{token} = 'null'",
     }
     return first_that_applies(kinds, otherwise="float")
@@ -87,15 +81,17 @@ def _is_document(text: str) -> str:
     replaced by `""`. That structure is parsed as a member's value and as an array's content;
     only a single value is sound in both places. The last member shows that all of it was read.
     """
-    scalar = pattern_literal(f"{_STRING}|{_UNQUOTED}(?!{_SPACE}:)")
+    only_tokens = matches(text, f"(?:{_STRING}|{_PUNCTUATION}|{_UNQUOTED}(?!{_SPACE}:))++")
+    scalar = pattern_literal(f"{_STRING}|{_UNQUOTED}")
     skeleton = f"""regexp_replace({text}, {scalar}, '""')"""
     trial = f"""replace('{{"a": ?, "b": [?], "read": true}}', '?', {skeleton})"""
-    parsed = f"from_json({trial}, 'read BOOLEAN', map('maxNestingDepth', '{2**31 - 1}'))"
-    return f"({matches(text, f'(?:{_STRING}|{_PUNCTUATION}|{_UNQUOTED})++')} AND {parsed}.read)"
+    parsed = f"from_json({trial}, 'read BOOLEAN', map('maxNestingDepth', '{_ANY_DEPTH}'))"
+    return f"({only_tokens} AND {parsed}.read)"
 
 
 def _is_object(document: str) -> str:
-    return f"({document} RLIKE {pattern_literal(rf'\A{_SPACE}[{{]')})"
+    opening_brace = pattern_literal(rf"\A{_SPACE}\{{")
+    return f"({document} RLIKE {opening_brace})"
 
 
 def _top_level(document: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import named, total
-from gallerypulse.operators.ordering import with_serial_numbers
+from gallerypulse.operators.numbering import with_serial_numbers
 from gallerypulse.operators.validation import EVENT_KEY
 from gallerypulse.plans.kiosks import DELAY_US
 from gallerypulse.plans.messages import judged_messages

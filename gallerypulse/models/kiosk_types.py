@@ -35,7 +35,7 @@ def cluster_kiosk_usage(spark: SparkSession, source: Source, clusters: int = 3)
             "transform(counts, n -> n / messages) AS profile",
         )
     )
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    clusters = min(clusters, profiles.select("profile").distinct().count())
     if clusters < 2:
         return profiles.selectExpr("* EXCEPT (profile)", "0 AS cluster_id", "0D AS distance")
 

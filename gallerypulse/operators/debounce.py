@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gallerypulse.functions.expressions import named
-from gallerypulse.operators.ordering import slice_count, with_slices
+from gallerypulse.operators.slicing import Slicing
 from gallerypulse.runtime import checkpointed
 from gallerypulse.settings import SLICE_ROWS
 
@@ -33,13 +33,13 @@ def with_ready_time(events: DataFrame, slice_rows: int | None = None) -> DataFra
     within a key, and `busy_until` never falls as `at` rises. The events are read several times.
     """
     slice_rows = slice_rows or SLICE_ROWS.of(events.sparkSession)
-    row_count = events.count()
-    slices = slice_count(events.sparkSession, row_count, slice_rows)
-    sliced = with_slices(events, ["key", "at"], slices, row_count)
+    slicing = Slicing.of(events, ["key"], ["at"], slice_rows)
+    sliced = slicing.assign(events)
     entry = f"{_ALWAYS}L"
-    if slices > 1:
+    if slicing.cuts:
+        steps = checkpointed(_steps(slicing.assign(events.where(slicing.is_cut_key))))
         # Doubling the slices at each level ends the recursion even if steps are not fewer.
-        steps = with_ready_time(checkpointed(_steps(sliced)), 2 * slice_rows)
+        steps = with_ready_time(steps, 2 * slice_rows)
         entries = steps.groupBy("key", *named(slice="summed_slice")).agg(*named(entry="min(ready)"))
         sliced = sliced.join(F.broadcast(entries), ["key", "slice"], "left")
         entry = f"coalesce(entry, {entry})"

@@ -58,15 +58,15 @@ def footprint(presses: DataFrame) -> Footprint:
 
 
 def absent_from(
-    rows: DataFrame, history: DataFrame, key: Sequence[str], row_count: int | None = None
+    rows: DataFrame, history: DataFrame, key: Sequence[str], row_count: int
 ) -> DataFrame:
     """The rows whose key the history lacks; nulls in the key equal each other.
 
     An anti-join cannot broadcast its left side, so it would shuffle the history. If the rows are
-    known to be few, their keys are broadcast to filter the history where it is read instead.
+    few, their keys are broadcast to filter the history where it is read instead.
     """
     known = history.selectExpr(*key)
-    if row_count is None or row_count > BROADCAST_KEYS.of(rows.sparkSession):
+    if row_count > BROADCAST_KEYS.of(rows.sparkSession):
         return join_on_key(rows, known.distinct(), key, "left_anti")
     matches = join_on_key(known, F.broadcast(rows.selectExpr(*key)), key, "left_semi").distinct()
     return join_on_key(rows, F.broadcast(matches), key, "left_anti")

@@ -1,4 +1,4 @@
-"""Give rows consecutive ids in parallel, where their order does not matter."""
+"""Give rows consecutive ids in parallel: count each shard, then number it in its own range."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gallerypulse.operators.frames import ddl_of, literal_rows
+from gallerypulse.operators.slicing import Slicing
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Cached rows that whole-number columns divide into a bounded number of shards."""
+    """Rows that whole-number columns divide into a bounded number of shards."""
 
     rows: DataFrame
     columns: Sequence[str]
@@ -40,8 +41,16 @@ class Shards:
             [dict(zip(self.columns, shard), start=at) for shard, at in zip(self.sizes, starts)],
             f"{ddl_of(self.rows.select(*self.columns))}, start BIGINT",
         )
-        in_shard = f"PARTITION BY {', '.join(self.columns)} ORDER BY {', '.join(unique_key)}"
+        in_shard = f"PARTITION BY start ORDER BY {', '.join(unique_key)}"
         return self.rows.join(F.broadcast(ranges), list(self.columns)).selectExpr(
             f"start + row_number() OVER ({in_shard}) - 1 AS {name}",
             f"* EXCEPT (start, {', '.join(self.columns)})",
         )
+
+
+def with_serial_numbers(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 1
+) -> DataFrame:
+    """Number all rows without gaps, from `first`, along columns that are unique together."""
+    shards = Shards.measure(Slicing.of(rows, [], order).assign(rows), ["slice"])
+    return shards.numbered(order, name, first).selectExpr(*rows.columns, name)

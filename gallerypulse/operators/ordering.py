@@ -5,61 +5,16 @@ are cut into slices of about equal size along (key, order), wherever that falls.
 inside each slice, and what earlier slices contribute is carried over from their totals.
 """
 
-import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from gallerypulse.functions.expressions import named, struct
+from gallerypulse.functions.expressions import named
 from gallerypulse.operators.frames import join_on_key
-from gallerypulse.settings import SLICE_ROWS
-
-MAX_SLICES = 32_768
-_SAMPLES_PER_SLICE = 16
-_AS_NUMBER = {"timestamp": "unix_micros({})", "date": "unix_date({})"}
-
-
-def slice_count(spark: SparkSession, row_count: int, slice_rows: int) -> int:
-    """One slice if the rows fit it; otherwise enough small ones to even out over all cores."""
-    if row_count <= slice_rows:
-        return 1
-    for_balance = min(4 * spark.sparkContext.defaultParallelism, 4 * row_count // slice_rows)
-    return min(MAX_SLICES, row_count, max(math.ceil(row_count / slice_rows), for_balance))
-
-
-def with_slices(rows: DataFrame, order: Sequence[str], slices: int, row_count: int) -> DataFrame:
-    """Add `slice`, which never falls along `order` and divides the rows about evenly.
-
-    A sample only chooses where to cut, so it affects balance and not results. The cuts become
-    constants of the plan: a task that runs again assigns the same slices.
-    """
-    if slices == 1:
-        return rows.selectExpr("*", "0 AS slice")
-    types = dict(rows.dtypes)
-    exact_in_json = {name: _AS_NUMBER.get(types[name], "{}").format(name) for name in order}
-    sliced = rows.selectExpr("*", "0 AS slice", f"{struct(**exact_in_json)} AS sort_key")
-    cuts = _cuts(sliced.select("sort_key"), slices, row_count)
-    cut_list = ArrayType(sliced.schema["sort_key"].dataType)
-
-    # A binary search, with one projection per level so that Spark compiles it.
-    for level in reversed(range(len(cuts).bit_length())):
-        pivots = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), cut_list)
-        is_above = F.get(pivots, "slice") <= F.col("sort_key")
-        sliced = sliced.withColumn("slice", F.expr("2 * slice") + F.when(is_above, 1).otherwise(0))
-    return sliced.drop("sort_key")
-
-
-def _cuts(sort_keys: DataFrame, slices: int, row_count: int) -> list[dict]:
-    """About one sort key per slice, evenly spaced in a sample of bounded size."""
-    stride = min(_SAMPLES_PER_SLICE, row_count // slices)
-    sample = sort_keys.sample(slices * stride / row_count, seed=0)
-    cuts = f"filter(sort_array(collect_list(sort_key)), (cut, i) -> (i + 1) % {stride} = 0)"
-    return json.loads(sample.selectExpr(f"to_json({cuts})").first()[0])
+from gallerypulse.operators.slicing import Slicing
 
 
 @dataclass(frozen=True)
@@ -72,7 +27,7 @@ class Running:
 
     def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
         """This aggregate of `value` as a window expression."""
-        window = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        window = f"PARTITION BY {', '.join(partition)}"
         if not self.whole_key:
             window += f" ORDER BY {', '.join(order)}"
             window += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -88,53 +43,33 @@ class Running:
 
 
 def with_running(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    aggregates: dict[str, Running],
-    row_count: int | None = None,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregates: dict[str, Running]
 ) -> DataFrame:
     """Add one column per aggregate. A sum over no rows is 0; a minimum or maximum is null.
 
     The rows are shuffled once but read several times, so they should come from a plain scan,
-    a cache or a checkpoint. A known `row_count` saves one of those reads.
+    a cache or a checkpoint.
     """
-    row_count = rows.count() if row_count is None else row_count
-    slices = slice_count(rows.sparkSession, row_count, SLICE_ROWS.of(rows.sparkSession))
-    sliced = with_slices(rows, [*key, *order], slices, row_count)
+    slicing = Slicing.of(rows, key, order)
     piece = [*key, "slice"]
-    local = sliced.select(
-        "*", *named(**{name: run.over(run.value, piece, order) for name, run in aggregates.items()})
-    )
-    carried = {name: "NULL" for name in aggregates}
-    if slices > 1:
+    in_piece = {name: run.over(run.value, piece, order) for name, run in aggregates.items()}
+    local = slicing.assign(rows).select("*", *named(**in_piece))
+    carried = dict.fromkeys(aggregates, "NULL")
+    if slicing.cuts:
         carried = {name: f"carried_{name}" for name in aggregates}
-        local = join_on_key(local, F.broadcast(_carries(sliced, key, aggregates)), piece, "left")
+        carries = _carries(slicing.assign(rows.where(slicing.is_cut_key)), key, aggregates)
+        local = join_on_key(local, F.broadcast(carries), piece, "left")
     final = [f"{run.combined(name, carried[name])} AS {name}" for name, run in aggregates.items()]
     return local.selectExpr(*rows.columns, *final)
 
 
-def _carries(sliced: DataFrame, key: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
+def _carries(cut: DataFrame, key: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
     """What each piece of a cut key gets from its other pieces: at most two rows per cut."""
-    totals = named(**{name: f"{run.function}({run.value})" for name, run in aggregates.items()})
+    totals = {name: f"{run.function}({run.value})" for name, run in aggregates.items()}
     carried = {
         f"carried_{name}": run.over(name, key, ["slice"]) for name, run in aggregates.items()
     }
-    pieces = Running("sum", "1", whole_key=True).over("1", key, [])
-    return (
-        sliced.groupBy(*key, "slice")
-        .agg(*totals)
-        .select(*key, "slice", *named(pieces=pieces, **carried))
-        .where("pieces > 1")
-    )
-
-
-def with_serial_numbers(
-    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, row_count: int | None = None
-) -> DataFrame:
-    """Number all rows without gaps, from `first`, in the given order."""
-    counted = with_running(rows, [], order, {name: Running("sum", "1")}, row_count)
-    return counted.withColumn(name, F.expr(f"{name} + {first}"))
+    return cut.groupBy(*key, "slice").agg(*named(**totals)).select(*key, "slice", *named(**carried))
 
 
 def aggregate_below(

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import first_that_applies, named, total
 from gallerypulse.operators import transform
-from gallerypulse.operators.frames import join_on_key
 from gallerypulse.operators.lookups import Lookups
+from gallerypulse.operators.slicing import salted_join
 from gallerypulse.operators.transform import IS_MATCHED
 from gallerypulse.operators.validation import EVENT_KEY, only_valid, validate
 from gallerypulse.plans.messages import FEED_BATCH_ID, judged_messages
@@ -53,7 +53,7 @@ def message_lineage(spark: SparkSession, source: Source, rules: Rules = EXTRACT_
     carriers = messages.where("outcome IS NULL").selectExpr("message_id", *PRESS_KEY)
     presses = _against_store(carriers, tables, "message_id").where("first_origin IS NOT NULL")
     repeats = {"already_stored": "stored_id IS NOT NULL", "duplicate": "first_origin < message_id"}
-    followed = join_on_key(carriers, presses, PRESS_KEY, "inner").selectExpr(
+    followed = salted_join(carriers, presses, PRESS_KEY, "inner").selectExpr(
         "message_id",
         f"{first_that_applies(repeats, otherwise='inserted')} AS outcome",
         "stored_id",

@@ -10,6 +10,7 @@ from gallerypulse.operators import lookups
 from gallerypulse.operators.components import connected_components
 from gallerypulse.operators.frames import join_on_key
 from gallerypulse.operators.ordering import Running, aggregate_below, with_running
+from gallerypulse.operators.slicing import salted_join
 from gallerypulse.operators.spans import cell_spans, merge_spans, with_session_start
 from gallerypulse.runtime import checkpointed
 from gallerypulse.schema import EXHIBITIONS, REQUEST
@@ -162,7 +163,7 @@ def linked_emergencies(
     of_cell = labelled.selectExpr(*place, f"{utc.cell('started_at', gap)} AS cell", "incident_id")
     described = join_on_key(of_cell, incidents, ["incident_id"], "inner")
     located = emergencies.selectExpr("*", f"{utc.cell('time_at', gap)} AS cell")
-    joined = join_on_key(located, described, [*place, "cell"], "inner")
+    joined = salted_join(located, described, [*place, "cell"], "inner")
     return joined.selectExpr("exhibition_request_id", *incidents.columns)
 
 

@@ -6,13 +6,14 @@ from gallerypulse.functions import iso_time
 from gallerypulse.functions.expressions import named
 from gallerypulse.operators import transform, validation
 from gallerypulse.operators.decoding import with_press_time
+from gallerypulse.operators.frames import union_all
 from gallerypulse.operators.lookups import Lookups
 from gallerypulse.operators.transform import Transformed
 from gallerypulse.runtime import checkpointed, scratch_folder
-from gallerypulse.schema import BUTTON_PRESSES
+from gallerypulse.schema import BUTTON_PRESSES, FACTS, PRESS_KEY
 from gallerypulse.settings import EXTRACT_RULES, Rules
 from gallerypulse.sources.parquet import publish
-from gallerypulse.sources.tables import Source, open_tables
+from gallerypulse.sources.tables import Source, as_presses, open_tables
 
 
 def transformed_archive(spark: SparkSession, source: Source) -> Transformed:
@@ -51,7 +52,8 @@ def transform_presses(
     work_dir = work_dir or scratch_folder(spark, "transform")
     transformed = Transformed(checkpointed(transformed_archive(spark, source).tally))
     publish(transformed.losses(), f"{work_dir}/transform_losses")
-    return transformed.presses()
+    outputs = (as_presses(transformed.fact_rows(fact), fact, "batch_id") for fact in FACTS)
+    return union_all(outputs).selectExpr("batch_id", *PRESS_KEY)
 
 
 def stage_row_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from gallerypulse.functions.expressions import named, struct, total
 from gallerypulse.operators import lookups
 from gallerypulse.operators.frames import ddl_of, literal_rows, no_rows, union_all
 from gallerypulse.operators.intake import review_entries, with_dimension_keys
-from gallerypulse.operators.ordering import with_serial_numbers
+from gallerypulse.operators.numbering import with_serial_numbers
 from gallerypulse.plans.loads import load_sound_batches
 from gallerypulse.runtime import checkpointed, map_concurrently, scratch_folder
 from gallerypulse.schema import (

@@ -31,9 +31,8 @@ class Location:
         """The existing paths that this pattern matches."""
         return [found.getPath().toString() for found in self._files.globStatus(self._path) or []]
 
-    def exists(self) -> bool:
-        """Whether anything matches."""
-        return bool(self._files.globStatus(self._path))
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -50,7 +49,7 @@ class Location:
 
     def read_number(self) -> int | None:
         """What `write_number` wrote; None if it never ran or was cut short."""
-        if not self.exists() or self._files.getFileStatus(self._path).getLen() != _LONG_BYTES:
+        if not self.is_file() or self._files.getFileStatus(self._path).getLen() != _LONG_BYTES:
             return None
         stream = self._files.open(self._path)
         try:

@@ -121,12 +121,12 @@ class DatedTable(ParquetTable):
             return no_rows(self.spark, self.ddl)
         if len(days) > _MOST_LISTED_DAYS:
             return self._scan(folder)
-        weeks = sorted(set(map(epoch_week, days)))
-        wanted = folder / f"epoch_week={{{','.join(map(str, weeks))}}}"
-        if not wanted.exists():
+        weeks = ",".join({str(epoch_week(day)) for day in days})
+        paths = (folder / f"epoch_week={{{weeks}}}").matches()
+        if not paths:
             return no_rows(self.spark, self.ddl)
         reader = self._reader().option("basePath", folder.path)
-        rows = reader.parquet(wanted.path).where(f"epoch_day IN ({','.join(map(str, days))})")
+        rows = reader.parquet(*paths).where(f"epoch_day IN ({', '.join(map(str, days))})")
         return rows.drop("epoch_day", "epoch_week")
 
     def _reader(self) -> DataFrameReader:

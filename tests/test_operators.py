@@ -12,14 +12,10 @@ from gallerypulse.operators.components import connected_components
 from gallerypulse.operators.debounce import with_ready_time
 from gallerypulse.operators.frames import join_on_key
 from gallerypulse.operators.novelty import absent_from
-from gallerypulse.operators.ordering import (
-    Running,
-    aggregate_below,
-    with_running,
-    with_serial_numbers,
-    with_slices,
-)
+from gallerypulse.operators.numbering import with_serial_numbers
+from gallerypulse.operators.ordering import Running, aggregate_below, with_running
 from gallerypulse.operators.ridge import fit_effects
+from gallerypulse.operators.slicing import Slicing, salted_join
 from tests.builders import frame
 from tests.support import assert_same_rows, final_plan
 
@@ -27,7 +23,8 @@ from tests.support import assert_same_rows, final_plan
 def test_slices_are_even_and_ordered_when_one_key_and_value_hold_most_rows(spark):
     columns = ("IF(id < 15000, 0, id) AS key", "id DIV 12000 AS at", "id")
     rows = spark.range(20_000).selectExpr(*columns)
-    slices = [row.slice for row in sorted(with_slices(rows, rows.columns, 20, 20_000).collect())]
+    slicing = Slicing.of(rows, ["key"], ["at", "id"], slice_rows=1_000)
+    slices = [row.slice for row in sorted(slicing.assign(rows).collect())]
     assert slices == sorted(slices)
     assert max(Counter(slices).values()) < 2_500
 
@@ -135,11 +132,21 @@ def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
     assert strangers < 200
 
 
-@pytest.mark.parametrize("row_count", [4, None])
-def test_absent_rows_keep_their_repeats_and_nulls_match(spark, row_count):
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_absent_rows_keep_their_repeats_and_nulls_match(request, session):
+    spark = request.getfixturevalue(session)
     rows = frame(spark, "a INT, b INT", [(1, None), (2, 2), (2, 2), (3, 3)])
     history = frame(spark, "a INT, b INT", [(1, None), (3, 3), (3, 3), (2, None)])
-    assert absent_from(rows, history, ["a", "b"], row_count).collect() == [(2, 2), (2, 2)]
+    assert absent_from(rows, history, ["a", "b"], row_count=4).collect() == [(2, 2), (2, 2)]
+
+
+def test_salting_spreads_exact_copies_over_tasks_and_keeps_them_all(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(0, 600_000, 1, 8).selectExpr("IF(id % 100 = 0, id, NULL) AS key")
+    joined = salted_join(rows, rows.distinct(), ["key"], "inner")
+    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in tasks) == 600_000
+    assert max(size for _, size in tasks) < 300_000
 
 
 def test_hot_key_is_split_when_joined_with_its_own_aggregate(spark, configure):
