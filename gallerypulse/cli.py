@@ -47,7 +47,7 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> FactStore:
     if not options.jdbc_url:
         raise SystemExit("this needs --warehouse or --jdbc-url")
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    return Database(spark, options.jdbc_url, login)
+    return Database(spark, options.jdbc_url, login, renamed=dict(options.table_name))
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
@@ -141,6 +141,14 @@ def _moment(text: str) -> datetime:
 
 def _add_store_options(command: argparse.ArgumentParser, required: bool = True) -> Callable:
     """Returns a function that adds a further alternative."""
+    command.add_argument(
+        "--table-name",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "NAME"),
+        help="the database's own name for one of the seven tables",
+    )
     add = command.add_mutually_exclusive_group(required=required).add_argument
     add("--warehouse", help="folder of the Parquet warehouse")
     add("--jdbc-url", help=f"database; logs in with {' and '.join(_LOGIN_VARIABLES.values())}")
@@ -160,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--now", type=_moment, help="judge times by this moment, not the clock")
-    common.add_argument("--highest-site", type=int, default=Rules.highest_site)
+    common.add_argument("--highest-site", type=int, default=Rules.highest_site, metavar="N")
     levels = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
     common.add_argument("--log-level", default="INFO", choices=levels)
     common.add_argument("--log-file", help="append the log here instead of standard error")
@@ -183,8 +191,11 @@ def build_parser() -> argparse.ArgumentParser:
     command = add_command(stream)
     _add_feed_options(command)
     _add_store_options(command)
-    command.add_argument("--batch-size", type=_at_least_one, default=Batching.size)
-    command.add_argument("--max-wait", type=_at_least_one, default=Batching.max_wait_seconds)
+    for option, default, meaning in (
+        ("--batch-size", Batching.size, "waiting messages that release a batch"),
+        ("--max-wait", Batching.max_wait_seconds, "seconds after which a smaller one is released"),
+    ):
+        command.add_argument(option, type=_at_least_one, default=default, help=meaning)
 
     command = add_command(watch)
     command.add_argument("table", choices=LIVE_TABLES)

@@ -5,5 +5,6 @@ WITH fresh AS (
     GROUP BY ALL
 )
 SELECT *, (SELECT coalesce(max(exhibition_rating_id), 0) FROM exhibition_ratings)
-          + row_number() OVER (ORDER BY batch_id, time_at, exhibition_id, rating_id) AS exhibition_rating_id
+          + row_number() OVER (ORDER BY batch_id, time_at, exhibition_id, rating_id)
+              AS exhibition_rating_id
 FROM fresh

@@ -6,10 +6,12 @@ WITH traced AS (
                      AND s.exhibition_id = m.exhibition_id AND s.kind_id = m.kind_id) AS is_stored
     FROM {{routed_messages}} AS m
 ), flagged AS (
-    SELECT *, is_stored OR batch_id > min(batch_id) OVER (PARTITION BY press) AS is_known FROM traced
+    SELECT *, is_stored OR batch_id > min(batch_id) OVER (PARTITION BY press) AS is_known
+    FROM traced
 )
 SELECT batch_id, count(*) AS messages, count(reject_reason) AS rejected,
-       messages - rejected - count(press) AS unmatched, count(press) - count(DISTINCT press) AS duplicates,
+       messages - rejected - count(press) AS unmatched,
+       count(press) - count(DISTINCT press) AS duplicates,
        count(DISTINCT press) FILTER (is_known) AS already_stored,
        count(DISTINCT press) FILTER (NOT is_known) AS inserted,
        CASE WHEN messages = rejected THEN NULL

@@ -1,4 +1,5 @@
-SELECT ['floor_department', 'floor', 'department', 'total'][grouping(floor_name, department_name) + 1] AS group_level,
+SELECT ['floor_department', 'floor', 'department',
+           'total'][grouping(floor_name, department_name) + 1] AS group_level,
        floor_name, department_name, count(*) FILTER (fact = 'rating') AS ratings,
        avg(kind_value) FILTER (fact = 'rating') AS mean_score,
        count(*) FILTER (fact = 'request' AND kind_value = 0) AS assistance,

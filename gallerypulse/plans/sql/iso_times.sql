@@ -1,4 +1,5 @@
--- The instant and written time of day of each readable `at_text` in the including statement's `timed`.
+-- The instant and written time of day of each readable `at_text` in the including statement's
+-- `timed`.
 WITH parts AS (
     SELECT at_text, unnest(regexp_extract(
         at_text,

@@ -1,7 +1,8 @@
 WITH gaps AS (
     SELECT kiosk_key, received_at AS silent_from,
            lead(received_at) OVER (PARTITION BY kiosk_key ORDER BY received_at) AS silent_to,
-           epoch_us(coalesce(silent_to, TIMESTAMPTZ '2025-05-04 17:00:00+00')) - epoch_us(received_at) AS micros
+           epoch_us(coalesce(silent_to,
+               TIMESTAMPTZ '2025-05-04 17:00:00+00')) - epoch_us(received_at) AS micros
     FROM kiosk_messages
     WHERE broker_error IS NULL AND kiosk_key IS NOT NULL AND received_at IS NOT NULL
 )

@@ -1,6 +1,8 @@
 WITH RECURSIVE emergencies AS (
-    SELECT exhibition_request_id AS id, time_at, epoch_us(time_at) AS micros, floor_id, department_id
-    FROM exhibition_requests JOIN request_kinds USING (request_id) JOIN exhibitions USING (exhibition_id)
+    SELECT exhibition_request_id AS id, time_at, epoch_us(time_at) AS micros, floor_id,
+           department_id
+    FROM exhibition_requests JOIN request_kinds USING (request_id)
+    JOIN exhibitions USING (exhibition_id)
     WHERE time_at IS NOT NULL AND request_value = 1
 ), links AS MATERIALIZED (
     SELECT a.id, b.id AS neighbour

@@ -4,7 +4,8 @@ WITH islands AS (
                                    ORDER BY time_at, exhibition_rating_id) AS island
     FROM {{scored_ratings}}
 )
-SELECT first(exhibition_rating_id ORDER BY time_at, exhibition_rating_id) AS first_rating_id, exhibition_id,
+SELECT first(exhibition_rating_id ORDER BY time_at, exhibition_rating_id) AS first_rating_id,
+       exhibition_id,
        min(time_at) AS started_at, max(time_at) AS ended_at, count(*) AS ratings
 FROM islands
 WHERE score <= 1

@@ -2,7 +2,8 @@
 WITH fields AS (
     SELECT payload,
            max(kind) FILTER (name = 'at') AS at_kind, max(kind) FILTER (name = 'site') AS site_kind,
-           max(kind) FILTER (name = 'val') AS val_kind, max(kind) FILTER (name = 'type') AS type_kind,
+           max(kind) FILTER (name = 'val') AS val_kind,
+           max(kind) FILTER (name = 'type') AS type_kind,
            max(content) FILTER (name = 'at' AND kind = 'string') AS at_text,
            max(content) FILTER (name = 'site') AS site_text,
            max(content) FILTER (name = 'val' AND kind = 'integer') AS val_text,

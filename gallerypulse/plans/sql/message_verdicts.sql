@@ -15,7 +15,8 @@ SELECT timed.*, time_at, wall_time,
        END AS val_error,
        CASE WHEN site_kind IS NULL THEN 'missing_field'
             WHEN site_kind = 'boolean' THEN 'site_bool'
-            WHEN site_kind = 'string' AND NOT regexp_full_match(site_text, '[0-9]+') THEN 'site_not_numeric'
+            WHEN site_kind = 'string' AND NOT regexp_full_match(site_text, '[0-9]+')
+                THEN 'site_not_numeric'
             WHEN site_kind NOT IN ('string', 'integer') THEN 'site_bad_type'
             WHEN site IS NULL OR site NOT BETWEEN 0 AND 5 THEN 'site_out_of_range'
        END AS site_error,

@@ -5,7 +5,8 @@ WITH daily AS (
     SELECT today.exhibition_id, today.event_date, today.requests, coalesce(earlier.requests, 0) AS n
     FROM (SELECT *, unnest(range(1, 29))::INT AS days_back FROM daily) AS today
     LEFT JOIN daily AS earlier
-      ON earlier.exhibition_id = today.exhibition_id AND earlier.event_date = today.event_date - days_back
+      ON earlier.exhibition_id = today.exhibition_id
+          AND earlier.event_date = today.event_date - days_back
 )
 SELECT exhibition_id, event_date, requests, avg(n) AS baseline_mean, stddev_pop(n) AS baseline_sd,
        (requests - avg(n)) / stddev_pop(n) AS z_score

@@ -10,6 +10,7 @@ WITH dimensions AS (
            (SELECT count(*) FROM {{sound_batches}} WHERE fact = name) AS loaded
     FROM (VALUES ('rating'), ('request')) AS names(name)
 )
-SELECT table_name, n AS rows_before, n AS rows_after_reset, n AS rows_after_reload, min_id FROM dimensions
+SELECT table_name, n AS rows_before, n AS rows_after_reset, n AS rows_after_reload, min_id
+FROM dimensions
 UNION ALL
 SELECT table_name, stored, 0, loaded, if(loaded > 0, 1, NULL) FROM facts

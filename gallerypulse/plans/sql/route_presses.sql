@@ -1,7 +1,9 @@
 WITH looked_up AS (
     SELECT *, coalesce(site IN (SELECT exhibition_id FROM exhibitions), false) AS has_exhibition,
-           CASE WHEN val >= 0 THEN (SELECT min(rating_id) FROM rating_kinds WHERE rating_value = val)
-                WHEN val = -1 THEN (SELECT min(request_id) FROM request_kinds WHERE request_value = request_type)
+           CASE WHEN val >= 0 THEN (SELECT min(rating_id) FROM rating_kinds
+               WHERE rating_value = val)
+                WHEN val = -1 THEN (SELECT min(request_id) FROM request_kinds
+                    WHERE request_value = request_type)
            END AS button
     FROM button_presses
 )

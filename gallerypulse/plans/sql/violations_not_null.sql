@@ -8,7 +8,8 @@ WITH flagged AS (
     FROM exhibition_intake
     UNION ALL
     SELECT fact || '_staging', batch_id,
-           unnest([if(exhibition_id IS NULL, 'exhibition_id', NULL), if(kind_id IS NULL, fact || '_id', NULL)])
+           unnest([if(exhibition_id IS NULL, 'exhibition_id', NULL),
+               if(kind_id IS NULL, fact || '_id', NULL)])
     FROM {{staged_presses}}
 )
 SELECT *, count(*) AS n_rows FROM flagged WHERE column_name IS NOT NULL GROUP BY ALL

@@ -2,7 +2,8 @@ WITH entries AS (
     SELECT exhibition_id, public_id, true AS is_stored FROM exhibitions
     UNION ALL SELECT exhibition_id, public_id, false FROM exhibition_intake
 ), keys AS (
-    SELECT 'exhibition_id' AS key_name, exhibition_id, is_stored FROM entries WHERE exhibition_id IS NOT NULL
+    SELECT 'exhibition_id' AS key_name, exhibition_id, is_stored FROM entries
+    WHERE exhibition_id IS NOT NULL
     UNION ALL BY NAME
     SELECT 'public_id' AS key_name, public_id, is_stored FROM entries WHERE public_id IS NOT NULL
     UNION ALL BY NAME
