@@ -22,7 +22,12 @@ from gallerypulse.sources.tables import DataFolder
 from gallerypulse.sources.warehouse import FactStore, Warehouse
 from gallerypulse.streaming.etl import StreamEtl
 from gallerypulse.streaming.job import FeedJob
-from gallerypulse.streaming.monitors import KioskStatus, QualityCounters
+from gallerypulse.streaming.monitors import (
+    KioskStatus,
+    QualityCounters,
+    ReleasedBatches,
+    SiteCoverage,
+)
 from gallerypulse.streaming.press_log import PressArchive
 from gallerypulse.streaming.ratings import HourlyRatings, KioskVisits
 from gallerypulse.streaming.requests import EmergencyAlerts, Escalations, RequestSurges
@@ -31,6 +36,8 @@ LIVE_TABLES: dict[str, type[FeedJob]] = {
     "presses": PressArchive,
     "quality": QualityCounters,
     "status": KioskStatus,
+    "coverage": SiteCoverage,
+    "batches": ReleasedBatches,
     "ratings": HourlyRatings,
     "visits": KioskVisits,
     "alerts": EmergencyAlerts,

@@ -4,7 +4,7 @@ Row logic is written as SQL text because each Column operator is a call into the
 streaming job builds its plans anew for every micro-batch.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def struct(**fields: str) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
+def double_array(values: Iterable[float]) -> str:
+    """The values as an array literal."""
+    return f"array({', '.join(f'{value}D' for value in values)})"
+
+
 def first_that_applies(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The label of the first true condition; a null condition does not apply."""
     branches = " ".join(f"WHEN {test} THEN '{label}'" for label, test in conditions.items())

@@ -37,6 +37,7 @@ def utf8_text(payload: str) -> str:
 
 
 def is_string(token: str) -> str:
+    """True for a token that was written in quotes."""
     return f"""startswith({token}, '"')"""
 
 
@@ -46,6 +47,7 @@ def is_integer(token: str) -> str:
 
 
 def is_finite_number(token: str) -> str:
+    """True for a number that is written in digits, unlike NaN and the infinities."""
     return consists_of(token, "+-.0123456789Ee")
 
 

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import named
+from gallerypulse.functions.expressions import double_array, named
 from gallerypulse.plans.kiosks import heard_messages
 from gallerypulse.runtime import checkpointed
 from gallerypulse.sources.tables import Source
@@ -41,9 +41,7 @@ def cluster_kiosk_usage(spark: SparkSession, source: Source, clusters: int = 3)
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = _fit(points, clusters)
-    centres = ", ".join(
-        f"array({', '.join(f'{share}D' for share in centre)})" for centre in model.clusterCenters()
-    )
+    centres = ", ".join(map(double_array, model.clusterCenters()))
     squares = f"zip_with(profile, array({centres})[cluster_id], (a, b) -> pow(a - b, 2))"
     return model.transform(points).selectExpr(
         "kiosk_key",

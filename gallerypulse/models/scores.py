@@ -20,6 +20,8 @@ _PRIOR_RATINGS = 4
 # The precision of the normal prior on each factor's effects, in log odds.
 _PRIOR_PRECISIONS = {"hour_of_day": 8.0, "weekday": 16.0, "exhibition_id": 0.7}
 _LARGEST_LOG_ODDS = 15
+# Beyond this multiple of the exhibition's median cell, more ratings point to a stuck button.
+_FULLEST_BELIEVABLE_CELL = 10
 
 
 def adjusted_exhibition_scores(
@@ -67,7 +69,8 @@ def predict_low_rating(
     )
     is_training = f"time_at < {utc.instant_literal(train_before)}"
     counts = named(n="count(*)", lows="count_if(is_low)")
-    cells = checkpointed(ratings.where(is_training).groupBy(*_PRIOR_PRECISIONS).agg(*counts))
+    counted = ratings.where(is_training).groupBy(*_PRIOR_PRECISIONS).agg(*counts)
+    cells = checkpointed(_discount_floods(counted))
     n, lows = cells.selectExpr(total("n"), total("lows")).first()
     overall = (lows + 1) / (n + 2)
     fitted = checkpointed(_with_log_odds_effects(cells, overall))
@@ -80,6 +83,13 @@ def predict_low_rating(
     return later.selectExpr("exhibition_rating_id", "is_low", f"{_probability(overall)} AS p_low")
 
 
+def _discount_floods(cells: DataFrame) -> DataFrame:
+    """Give less weight to each rating of a cell that is implausibly full for its exhibition."""
+    ceiling = f"{_FULLEST_BELIEVABLE_CELL} * median(n) OVER (PARTITION BY exhibition_id)"
+    weighted = cells.selectExpr("*", f"least(1, {ceiling} / n) AS weight")
+    return weighted.selectExpr(*_PRIOR_PRECISIONS, "n * weight AS n", "lows * weight AS lows")
+
+
 def _log_odds(share: float) -> str:
     return f"({math.log(share / (1 - share))}D)"
 

@@ -1,15 +1,18 @@
-"""Forecast how many ratings each exhibition gets per hour."""
+"""Forecast how many ratings each exhibition gets per hour.
+
+Hours are numbered from the start of the forecast, so those used for training are negative.
+"""
 
-import statistics
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import datetime
+from itertools import accumulate
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import utc
-from gallerypulse.functions.expressions import named, total
+from gallerypulse.functions.expressions import double_array, named, total
 from gallerypulse.runtime import checkpointed
 from gallerypulse.schema import EXHIBITIONS, RATING
 from gallerypulse.settings import EXTRACT_HOLDOUT_START, VISITOR_ZONE
@@ -17,42 +20,13 @@ from gallerypulse.sources.tables import Source, open_tables
 
 _HOURS_PER_WEEK = 168
 _BASELINE_HOURS = 4 * _HOURS_PER_WEEK
-_TRAINING_WEEKS = 26
+_TRAINING_WEEKS = 52
 # Each week of training counts this much of the week after it.
 _WEEKLY_DECAY = 0.92
 # An exhibition's own hours count as much as those of all exhibitions at this many ratings.
 _PRIOR_RATINGS = 25
-
-
-@dataclass(frozen=True)
-class _SharedPattern:
-    """What all exhibitions have in common. `weight` is the decayed number of training ratings."""
-
-    typical_week: float
-    weight: float
-    weekday_shares: list[float]
-    hour_shares: list[float]
-
-
-def _shared_pattern(training: DataFrame) -> _SharedPattern:
-    """Collects at most one row per hour of the training weeks."""
-    sums = named(n="sum(n)", weight="sum(weight)")
-    weeks, weekdays, hours = Counter(), Counter(), Counter()
-    for row in training.groupBy("weeks_ago", "weekday", "hour_of_day").agg(*sums).collect():
-        weeks[row.weeks_ago] += row.n
-        weekdays[row.weekday] += row.weight
-        hours[row.hour_of_day] += row.weight
-    weight = hours.total() or 1.0
-    return _SharedPattern(
-        typical_week=statistics.median(weeks.values() or [0]),
-        weight=weight,
-        weekday_shares=[weekdays[day] / weight for day in range(7)],
-        hour_shares=[hours[hour] / weight for hour in range(24)],
-    )
-
-
-def _array(values: list[float]) -> str:
-    return f"array({', '.join(f'{value}D' for value in values)})"
+# Beyond this multiple of the exhibition's median hour, more ratings point to a stuck button.
+_BUSIEST_BELIEVABLE_HOUR = 25
 
 
 def forecast_hourly_ratings(
@@ -64,48 +38,80 @@ def forecast_hourly_ratings(
 ) -> DataFrame:
     """Forecast each exhibition's ratings per hour from `train_before` on, from earlier ratings.
 
-    The forecast is a typical week's total (the median, so that holidays do not inflate it) times
-    the exhibition's share, the weekday's share and the exhibition's own share for the local hour.
-    For comparison, `actual` is what happened and `baseline` the mean of the four weeks before.
+    The forecast is a typical week's total times the exhibition's share, the weekday's share and
+    the exhibition's own share for the local hour. For comparison, `actual` is what happened and
+    `baseline` the mean of the four weeks before.
     """
     tables = open_tables(spark, source)
     start = utc.instant_literal(train_before)
     since_start = f"timestamp_micros({utc.micros_between(start, 'time_at')})"
     counts = checkpointed(
         tables.read(RATING.stored)
-        .where(f"time_at >= {utc.shifted(start, -_TRAINING_WEEKS * utc.WEEK)}")
         .groupBy("exhibition_id", *named(hour_no=utc.cell(since_start, utc.HOUR)))
         .agg(*named(n="count(*)"))
     )
     hour_start = f"timestamp_micros(unix_micros({start}) + hour_no * {utc.micros(utc.HOUR)})"
     local = utc.as_local(hour_start, zone)
     clock = named(weekday=f"weekday({utc.date(local)})", hour_of_day=utc.hour_of_day(local))
-    weeks_ago = f"(-hour_no - 1) DIV {_HOURS_PER_WEEK}"
-    age = named(weeks_ago=weeks_ago, weight=f"n * pow({_WEEKLY_DECAY}, {weeks_ago})")
-    training = counts.where("hour_no < 0").select("*", *clock, *age)
-
-    shared = _shared_pattern(training)
-    by_hour = ", ".join(total("weight", f"hour_of_day = {hour}") for hour in range(24))
-    profile = named(
-        recent=total("n", f"hour_no >= -{_BASELINE_HOURS}"),
-        weight="sum(weight)",
-        by_hour=f"array({by_hour})",
-    )
-    prior = f"{_PRIOR_RATINGS} * {_array(shared.hour_shares)}[hour_of_day]"
-    predicted = f"""weight * {shared.typical_week / shared.weight}D
-        * {_array(shared.weekday_shares)}[weekday]
-        * (by_hour[hour_of_day] + {prior}) / (weight + {_PRIOR_RATINGS})"""
+    training = _training_hours(counts).select("*", *clock)
     forecast = named(
         hour_start=hour_start,
         actual="coalesce(n, 0)",
         baseline=f"coalesce(recent, 0) / {_BASELINE_HOURS}",
-        predicted=f"coalesce({predicted}, 0)",
+        predicted=f"coalesce({_fit(training)}, 0)",
     )
     return (
         tables.read(EXHIBITIONS)
         .selectExpr("exhibition_id", f"explode(sequence(0L, {hours - 1}L)) AS hour_no")
         .select("*", *clock)
-        .join(training.groupBy("exhibition_id").agg(*profile), "exhibition_id", "left")
+        .join(_profiles(training), "exhibition_id", "left")
         .join(counts.where("hour_no >= 0"), ["exhibition_id", "hour_no"], "left")
         .select("exhibition_id", *forecast)
     )
+
+
+def _training_hours(counts: DataFrame) -> DataFrame:
+    """Add each hour's `believed` count, and its `weight` after decay."""
+    ceiling = f"{_BUSIEST_BELIEVABLE_HOUR} * median(n) OVER (PARTITION BY exhibition_id)"
+    return (
+        counts.selectExpr("*", f"(-hour_no - 1) DIV {_HOURS_PER_WEEK} AS weeks_ago")
+        .where(f"hour_no < 0 AND weeks_ago < {_TRAINING_WEEKS}")
+        .selectExpr("*", f"least(n, {ceiling}) AS believed")
+        .selectExpr("*", f"believed * pow({_WEEKLY_DECAY}, weeks_ago) AS weight")
+    )
+
+
+def _profiles(training: DataFrame) -> DataFrame:
+    """Each exhibition's `weight`, in all and `by_hour`, and its `recent` number of ratings."""
+    by_hour = ", ".join(total("weight", f"hour_of_day = {hour}") for hour in range(24))
+    measures = named(
+        weight="sum(weight)",
+        by_hour=f"array({by_hour})",
+        recent=total("n", f"hour_no >= -{_BASELINE_HOURS}"),
+    )
+    return training.groupBy("exhibition_id").agg(*measures)
+
+
+def _fit(training: DataFrame) -> str:
+    """Learn what all exhibitions share, and return the forecast for a profile, weekday and hour.
+
+    This collects at most one row per hour of the training weeks.
+    """
+    sums = named(believed="sum(believed)", weight="sum(weight)")
+    weeks, weekdays, hours = Counter(), Counter(), Counter()
+    for row in training.groupBy("weeks_ago", "weekday", "hour_of_day").agg(*sums).collect():
+        weeks[row.weeks_ago] += row.believed
+        weekdays[row.weekday] += row.weight
+        hours[row.hour_of_day] += row.weight
+    overall = hours.total() or 1.0
+    weekday_shares = double_array(weekdays[day] / overall for day in range(7))
+    prior = double_array(_PRIOR_RATINGS * hours[hour] / overall for hour in range(24))
+    return f"""{_typical(weeks.values()) / overall}D * weight * {weekday_shares}[weekday]
+        * (by_hour[hour_of_day] + {prior}[hour_of_day]) / (weight + {_PRIOR_RATINGS})"""
+
+
+def _typical(weekly_totals: Iterable[float]) -> float:
+    """The median rating's week, which neither holidays nor near-empty weeks can move far."""
+    totals = sorted(weekly_totals)
+    reached = zip(totals, accumulate(totals))
+    return next((week for week, so_far in reached if 2 * so_far >= sum(totals)), 0.0)

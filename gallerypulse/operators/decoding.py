@@ -34,18 +34,18 @@ def with_fenced_columns(rows: DataFrame, **expressions: str) -> DataFrame:
 
 
 def _usual_fields(parts: str) -> str:
-    at, quote, site, val, kind, *time = (f"{parts}[{place}]" for place in range(len(_USUAL_PARTS)))
+    at, quote, site, val, type_, *time = (f"{parts}[{place}]" for place in range(len(_USUAL_PARTS)))
     return struct(
         object_error="string(NULL)",
         at_kind="'string'",
         site_kind=f"IF({quote} = '', 'integer', 'string')",
         val_kind="'integer'",
-        type_kind=f"IF({kind} = '', 'absent', 'integer')",
+        type_kind=f"IF({type_} = '', 'absent', 'integer')",
         at_text=at,
         reading=iso_time.reading(*time),
         site_digits=site,
         val_number=f"int({val})",
-        type_number=f"IF({kind} = '', NULL, double(int({kind})))",
+        type_number=f"IF({type_} = '', NULL, double(int({type_})))",
     )
 
 
@@ -60,7 +60,7 @@ def _any_fields(payload: str) -> str:
         f"{field}_kind": f"IF(tokens[0] != '', {strict_json.token_kind(token[field])}, NULL)"
         for field in FIELDS
     }
-    at, site, val, kind = token.values()
+    at, site, val, type_ = token.values()
     at_text, site_text = strict_json.string_content(at), strict_json.string_content(site)
     fields = struct(
         object_error=first_that_applies(object_faults),
@@ -71,7 +71,7 @@ def _any_fields(payload: str) -> str:
             WHEN {consists_of(site_text, "0123456789")} THEN {site_text}
             WHEN {strict_json.is_integer(site)} THEN {site} END""",
         val_number=f"IF({strict_json.is_integer(val)}, try_cast({val} AS INT), NULL)",
-        type_number=f"IF({strict_json.is_finite_number(kind)}, double({kind}), NULL)",
+        type_number=f"IF({strict_json.is_finite_number(type_)}, double({type_}), NULL)",
     )
     return let("tokens", strict_json.tokens(strict_json.utf8_text(payload), FIELDS), fields)
 

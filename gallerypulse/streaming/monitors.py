@@ -1,7 +1,7 @@
 """Live tables on the health of the feed.
 
-These are Spark's own stateful aggregations. Their state has one row per hour, kiosk or site, so
-it needs no watermark, and a row counts however late it comes.
+The running totals are Spark's own stateful aggregations. Their state has one row per hour, kiosk
+or site, so it needs no watermark, and a row counts however late it comes.
 """
 
 from typing import ClassVar
@@ -16,6 +16,7 @@ from gallerypulse.operators.validation import only_valid, validate, without_brok
 from gallerypulse.settings import EXTRACT_RULES, Batching, Rules
 from gallerypulse.sources.feed import Feed
 from gallerypulse.sources.parquet import LiveTable
+from gallerypulse.sources.tables import Tables
 from gallerypulse.streaming.job import FeedJob
 
 
@@ -91,9 +92,9 @@ class SiteCoverage(Monitor):
     columns = "site BIGINT, exhibition_name STRING, messages BIGINT, matched BIGINT"
     key = ("site",)
 
-    def __init__(self, feed: Feed, work_dir: str, rules: Rules, lookups: Lookups) -> None:
+    def __init__(self, feed: Feed, work_dir: str, rules: Rules, dimensions: Tables) -> None:
         super().__init__(feed, work_dir, rules)
-        self.lookups = lookups.snapshot()
+        self.lookups = Lookups.of(dimensions).snapshot()
 
     def prepare(self, records: DataFrame) -> DataFrame:
         routed = route_presses(only_valid(self.judged(records)), self.lookups)

@@ -132,10 +132,12 @@ class Escalations(_RequestSummary):
 
     def update(self, new_presses: DataFrame, extent: Footprint, batch_no: int) -> None:
         cell = f"{utc.cell('time_at', self.reach)} AS cell"
-        affected = f"explode(sequence(cell - int({_IS_EMERGENCY}), cell + 1)) AS near"
+        # A call affects its own cell, and an emergency the one before as well. The cell after is
+        # only read, for the emergencies that follow those calls.
+        near = f"explode(sequence(cell - int({_IS_EMERGENCY}), cell + 1)) AS near"
         cells = (
             new_presses.selectExpr("*", cell)
-            .selectExpr("site", "cell", affected)
+            .selectExpr("site", "cell", near)
             .groupBy("site", "near")
             .agg(*named(is_affected="max(near <= cell)"))
             .withColumnRenamed("near", "cell")

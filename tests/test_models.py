@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from gallerypulse.models.anomalies import kiosk_anomaly_scores
@@ -58,6 +59,21 @@ def test_forecast_beats_the_flat_baseline_on_held_out_weeks(spark, samples, size
     assert np.isfinite(hours.predicted).all() and hours.predicted.min() >= 0
 
 
+def test_a_stuck_button_in_training_does_not_spoil_the_models(spark, samples, tmp_path):
+    tables = {
+        name: list(zip(*pq.read_table(samples / "sf0.01" / f"{name}.parquet").to_pydict().values()))
+        for name in ("exhibitions", "rating_kinds", "exhibition_ratings")
+    }
+    lowest = next(kind for kind, score, _ in tables["rating_kinds"] if score == 0)
+    tables["exhibition_ratings"] += [(-n, NOON, 1, lowest) for n in range(1, 8_000)]
+    source = data_folder(tmp_path, **tables)
+    errors = (f"sum(pow({name} - actual, 2))" for name in ("predicted", "baseline"))
+    error, baseline_error = forecast_hourly_ratings(spark, source).selectExpr(*errors).first()
+    assert error < 0.95 * baseline_error
+    bias = predict_low_rating(spark, source).selectExpr("avg(p_low - int(is_low))").first()[0]
+    assert abs(bias) < 0.04
+
+
 def test_forecast_reports_actual_and_baseline_for_every_hour(spark, awkward):
     expected = run_sql(
         awkward,
