@@ -11,9 +11,9 @@ from gallerypulse.operators.transform import IS_MATCHED
 from gallerypulse.operators.validation import EVENT_KEY, only_valid, validate
 from gallerypulse.plans.messages import FEED_BATCH_ID, judged_messages
 from gallerypulse.runtime import checkpointed
-from gallerypulse.schema import PRESS_KEY
+from gallerypulse.schema import KIOSK_MESSAGES, PRESS_KEY
 from gallerypulse.settings import EXTRACT_RULES, Rules
-from gallerypulse.sources.tables import Source, Tables, open_tables, read_records
+from gallerypulse.sources.tables import Source, Tables, open_tables, read_for_decoding
 
 
 def _against_store(presses: DataFrame, tables: Tables, origin: str) -> DataFrame:
@@ -33,7 +33,7 @@ def _against_store(presses: DataFrame, tables: Tables, origin: str) -> DataFrame
 def message_lineage(spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES) -> DataFrame:
     """Say for each message why it would or would not become a fact row."""
     tables = open_tables(spark, source)
-    judged = validate(read_records(spark, tables), rules)
+    judged = validate(read_for_decoding(spark, tables, KIOSK_MESSAGES), rules)
     routed = transform.route_messages(judged, Lookups.of(tables))
     dead_ends = {
         "broker_error": "broker_error IS NOT NULL",

@@ -13,7 +13,7 @@ from gallerypulse.runtime import checkpointed, scratch_folder
 from gallerypulse.schema import KIOSK_MESSAGES
 from gallerypulse.settings import EXTRACT_RULES, Batching, Rules
 from gallerypulse.sources.parquet import DatedTable
-from gallerypulse.sources.tables import Source, read_records
+from gallerypulse.sources.tables import Source, read_for_decoding
 
 # A stored feed is accounted for in batches of this many consecutive message ids.
 FEED_BATCH_ID = floor_div("message_id", Batching.size)
@@ -21,7 +21,7 @@ FEED_BATCH_ID = floor_div("message_id", Batching.size)
 
 def read_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The feed without the broker's error reports."""
-    return validation.without_broker_errors(read_records(spark, source))
+    return validation.without_broker_errors(read_for_decoding(spark, source, KIOSK_MESSAGES))
 
 
 def judged_messages(spark: SparkSession, source: Source, rules: Rules) -> DataFrame:

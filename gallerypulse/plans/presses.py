@@ -13,20 +13,21 @@ from gallerypulse.runtime import checkpointed, scratch_folder
 from gallerypulse.schema import BUTTON_PRESSES, FACTS, PRESS_KEY
 from gallerypulse.settings import EXTRACT_RULES, Rules
 from gallerypulse.sources.parquet import publish
-from gallerypulse.sources.tables import Source, as_presses, open_tables
+from gallerypulse.sources.tables import Source, as_presses, open_tables, read_for_decoding
 
 
 def transformed_archive(spark: SparkSession, source: Source) -> Transformed:
     """The whole archive, transformed batch by batch."""
     tables = open_tables(spark, source)
-    return transform.transform(tables.read(BUTTON_PRESSES), Lookups.of(tables))
+    presses = read_for_decoding(spark, tables, BUTTON_PRESSES)
+    return transform.transform(presses, Lookups.of(tables))
 
 
 def parse_event_time(
     spark: SparkSession, source: Source, rules: Rules = EXTRACT_RULES
 ) -> DataFrame:
     """Read each press's ISO 8601 time, and test it against the clock and the opening hours."""
-    timed = with_press_time(open_tables(spark, source).read(BUTTON_PRESSES))
+    timed = with_press_time(read_for_decoding(spark, source, BUTTON_PRESSES))
     tests = named(
         wall_time=f"IF(time_at IS NULL, NULL, {iso_time.clock_text('reading.clock')})",
         is_future=validation.is_future(rules),

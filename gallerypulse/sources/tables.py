@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.operators.frames import union_all
-from gallerypulse.schema import FACTS, KIOSK_MESSAGES, Fact, Table, table_named
+from gallerypulse.schema import FACTS, Fact, Table, table_named
 
 
 def as_presses(rows: DataFrame, fact: Fact, *carried: str) -> DataFrame:
@@ -75,12 +75,12 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread_over_cores(records: DataFrame) -> DataFrame:
-    """Deal a small feed out to all cores. Decoding a record costs far more than moving it."""
-    return records.repartition(records.sparkSession.sparkContext.defaultParallelism, "message_id")
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly to all cores, even if many of them are copies of one."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def read_records(spark: SparkSession, source: Source) -> DataFrame:
-    """All records of the raw feed, broker errors included. A large feed is not shuffled."""
-    records = open_tables(spark, source).read(KIOSK_MESSAGES)
-    return spread_over_cores(records) if leaves_cores_idle(records) else records
+def read_for_decoding(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """A table whose rows cost more to decode than to move. Only a small one is shuffled."""
+    rows = open_tables(spark, source).read(table)
+    return spread_over_cores(rows) if leaves_cores_idle(rows) else rows

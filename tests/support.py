@@ -1,4 +1,4 @@
-"""Compare Spark results with plain SQL run by DuckDB."""
+"""Compare results with plain SQL run by DuckDB, and look into Spark's execution."""
 
 import io
 import math
@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.schema import INCOMING_TABLES, STORED_TABLES
 from gallerypulse.statements import expand
@@ -63,6 +63,14 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     assert_same_rows(result, expected)
 
 
+def lose_shuffles_and_caches(spark: SparkSession) -> None:
+    """Discard what would be gone if the only executor had died."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ends up with."""
     result.toArrow()

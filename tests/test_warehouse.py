@@ -15,7 +15,7 @@ from gallerypulse.sources.parquet import DatedTable, LiveTable, ParquetTable
 from gallerypulse.sources.tables import DataFolder
 from gallerypulse.sources.warehouse import Warehouse
 from tests.builders import NOON, NOW, data_folder, frame, messages, payload, presses, write_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, lose_shuffles_and_caches
 
 DAY = timedelta(days=1)
 
@@ -82,6 +82,21 @@ def test_ids_stay_unique_across_writers_and_compaction(spark, tmp_path):
     assert sorted(stored.collect()) == [(1, 11), (2, 12), (3, 13)]
 
 
+def test_ids_do_not_change_when_an_executors_data_is_lost(cramped, tmp_path, monkeypatch):
+    rows = presses(cramped, *(("rating", NOON + n * DAY / 50, 1, 11) for n in range(500)))
+    calm, troubled = (Warehouse(cramped, str(tmp_path / name)) for name in ("calm", "troubled"))
+    calm.load(rows)
+    append = DatedTable.append
+
+    def append_after_loss(table, numbered, **options):
+        lose_shuffles_and_caches(cramped)
+        append(table, numbered, **options)
+
+    monkeypatch.setattr(DatedTable, "append", append_after_loss)
+    troubled.load(rows)
+    assert_same_rows(troubled.stored_presses(), calm.stored_presses())
+
+
 def test_batch_etl_records_its_run_and_adds_nothing_the_second_time(spark, tmp_path, caplog):
     valid = (payload(), payload(), payload(site=4), payload(val=-1, type=1))
     feed = messages(*valid, b"x", b"[]", b"y")
