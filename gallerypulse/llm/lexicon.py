@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gallerypulse.functions.expressions import named, total
-from gallerypulse.llm.training import FOLDS
 from gallerypulse.llm.words import Words, chunk_ranges
 
 # Common insults and profanity in English, German, French and Spanish.
@@ -25,6 +24,7 @@ INSULTS = """
 # Signs that stand in for letters in disguised words.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
+FOLDS = 5
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = " *"
 

@@ -1,14 +1,19 @@
 """Score text quality by compression.
 
-One zstandard dictionary is built from good texts and one from bad ones. A text's margin is how
-much smaller the good dictionary makes it than the bad one, per byte. A logistic curve, fitted on
-texts that neither dictionary has seen, turns the margin into a probability.
+A zstandard dictionary is built from good texts, and another from bad ones. A text's margin is how
+much smaller the good dictionary makes it than the bad one, per byte. A dictionary only helps near
+the start of its input, so the whole text is compressed in short passages.
+
+Each half of the labelled texts gives such a pair of dictionaries, and the score averages their
+margins. A logistic curve, fitted on each half's margins under the other half's pair, turns that
+into a probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +24,26 @@ from pyspark.sql import functions as F
 from gallerypulse.llm.documents import text_or_empty
 from gallerypulse.llm.training import MAX_EXAMPLES, labelled_sample
 from gallerypulse.llm.words import measure_texts, utf8_of
+from gallerypulse.operators.frames import union_all
 
 _LEVEL = 3
-_PASSAGE_CHARS = 2_048
-_CALIBRATION_FOLDS = 2
+_PASSAGE_LENGTH = 512
 # Added to each length, since a byte more or less says little about a very short text.
 _DAMPING_BYTES = 64
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """Two dictionaries, and the curve from a margin to the log odds of good quality."""
+class Dictionaries(NamedTuple):
+    """What zstandard has learnt from good texts, and what from bad ones."""
 
     good: bytes
     bad: bytes
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The pairs of dictionaries, and the curve from their margin to the log odds of good quality."""
+
+    pairs: Sequence[Dictionaries]
     slope: float
     intercept: float
 
@@ -42,36 +53,40 @@ class QualityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = MAX_EXAMPLES,
-        max_passages: int = 3_000,
-        dictionary_bytes: int = 65_536,
+        max_passages: int = 8_000,
+        dictionary_bytes: int = 16_384,
     ) -> QualityModel:
         """Learn from at most `max_examples` of `labels` (`doc_id`, `label`), where 1 is good.
 
         Each dictionary is built from at most `max_passages` passages, from anywhere in its texts.
         If a class has no text, all documents get the same score; with no labels at all it is 0.5.
         """
-        sample = labelled_sample(docs, labels, max_examples)
-        calibrating = F.col("fold") < _CALIBRATION_FOLDS
-        good, bad = (
-            _dictionary(sample.where(~calibrating & of_class), max_passages, dictionary_bytes)
-            for of_class in (F.col("label") == 1, F.col("label") == 0)
+
+        def dictionaries(half: DataFrame) -> Dictionaries:
+            classes = (half.where(F.col("label") == label) for label in (1, 0))
+            good, bad = (_dictionary(texts, max_passages, dictionary_bytes) for texts in classes)
+            return Dictionaries(good, bad) if good and bad else Dictionaries(b"", b"")
+
+        sample = labelled_sample(docs, labels, max_examples, folds=2)
+        halves = [sample.where(F.col("fold") == fold) for fold in range(2)]
+        pairs = [dictionaries(half) for half in halves]
+        unseen = union_all(
+            half.select(_margin([other]).alias("margin"), "label")
+            for half, other in zip(halves, reversed(pairs))
         )
-        if not (good and bad):
-            good, bad, calibrating = b"", b"", F.lit(True)
-        unseen = sample.where(calibrating).select(_margin(good, bad).alias("margin"), "label")
         points = unseen.toArrow().sort_by([("margin", "ascending"), ("label", "ascending")])
-        return cls(good, bad, *_fit_curve(points["margin"].to_numpy(), points["label"].to_numpy()))
+        return cls(pairs, *_fit_curve(points["margin"].to_numpy(), points["label"].to_numpy()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability of good quality. An empty or null text has margin 0."""
-        log_odds = _margin(self.good, self.bad) * self.slope + self.intercept
+        log_odds = _margin(self.pairs) * self.slope + self.intercept
         return docs.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def _dictionary(texts: DataFrame, max_passages: int, size: int) -> bytes:
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_LENGTH}}}"), 0)
     passages = texts.select(F.explode(cut).alias("passage"))
-    chosen = passages.orderBy(F.xxhash64("passage")).limit(max_passages)
+    chosen = passages.withColumn("order", F.xxhash64("passage")).orderBy("order").limit(max_passages)
     samples = [row.passage.encode() for row in chosen.collect()]
     if sum(map(len, samples)) <= size:
         # There is nothing to choose from, and zstandard takes plain text as a dictionary too.
@@ -82,23 +97,30 @@ def _dictionary(texts: DataFrame, max_passages: int, size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
-def _margin(good: bytes, bad: bytes) -> Column:
+def _margin(pairs: Sequence[Dictionaries]) -> Column:
     def margins(chunks: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        as_good, as_bad = (
-            zstandard.ZstdCompressor(
-                _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
-            ).compress
-            for content in (good, bad)
-        )
-        for texts in chunks:
-            yield pa.array(
-                (len(as_bad(text)) - len(as_good(text))) / (len(text) + _DAMPING_BYTES)
-                for text in utf8_of(texts)
+        compressors = [(_compressor(good), _compressor(bad)) for good, bad in pairs]
+
+        def margin(text: bytes) -> float:
+            passages = (text[at : at + _PASSAGE_LENGTH] for at in range(0, len(text), _PASSAGE_LENGTH))
+            saved = sum(
+                len(as_bad.compress(passage)) - len(as_good.compress(passage))
+                for passage in passages
+                for as_good, as_bad in compressors
             )
+            return saved / len(pairs) / (len(text) + _DAMPING_BYTES)
+
+        for texts in chunks:
+            yield pa.array(map(margin, utf8_of(texts)), pa.float64())
 
     return measure_texts(text_or_empty(), margins, "double")
 
 
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    content = zstandard.ZstdCompressionDict(dictionary)
+    return zstandard.ZstdCompressor(_LEVEL, content, write_dict_id=False)
+
+
 def _fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Platt scaling, whose soft targets keep separable data finite."""
     good, bad = labels.sum(), len(labels) - labels.sum()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gallerypulse.llm.documents import unused_name
-from gallerypulse.llm.lexicon import Lexicon, learn_lexicons
+from gallerypulse.llm.lexicon import FOLDS, Lexicon, learn_lexicons
 from gallerypulse.llm.toxicity_features import FEATURES, toxicity_features
 from gallerypulse.llm.training import MAX_EXAMPLES, labelled_sample
 from gallerypulse.operators.frames import union_all
@@ -53,7 +53,7 @@ class ToxicityModel:
         trees and calibration both use all texts. With one class only, every score is that label;
         with no labels it is 0.
         """
-        sample = labelled_sample(docs, labels, max_examples)
+        sample = labelled_sample(docs, labels, max_examples, FOLDS)
         calibrating = F.col("fold") == _CALIBRATION_FOLD
         sizes = sample.groupBy("label").agg(F.count("*"), F.count_if(calibrating)).collect()
         if len(sizes) < 2:

@@ -7,10 +7,9 @@ from gallerypulse.llm.documents import readable_text
 from gallerypulse.runtime import written
 
 MAX_EXAMPLES = 20_000
-FOLDS = 5
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, folds: int) -> DataFrame:
     """The distinct texts of at most `max_examples` labelled ids: `text`, `label` and `fold`.
 
     `labels` has `doc_id` and `label`. A label other than 0 or 1 is ignored, and of conflicting
@@ -26,4 +25,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     )
     texts = docs.select("doc_id", readable_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
-    return written(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")))
+    return written(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int")))
