@@ -85,9 +85,10 @@ def repeat_spectrum(
     blocks = _Blocks.of(docs, block_bytes)
     survivors, length, tallies = blocks.everything(), first_length, []
     while not tallies or not survivors.answers.isEmpty():
-        extended = blocks.extend(survivors, length, decides=True)
-        survivors = _Survivors(extended.level, written(extended.answers))
-        tallies.append(blocks.meet(survivors, _tally, "length LONG, windows LONG"))
+        decided = blocks.extend(survivors, length, decides=True)
+        tallies.append(blocks.meet(decided, _tally, "length LONG, windows LONG"))
+        screened = blocks.extend(survivors, length)
+        survivors = _Survivors(screened.level, written(screened.answers))
         length *= 2
     totals = union_all(tallies).groupBy("length").agg(F.sum("windows").alias("windows"))
     return totals.where("windows > 0")
