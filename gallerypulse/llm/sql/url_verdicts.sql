@@ -11,7 +11,7 @@ WITH parts AS (
   SELECT page_id, host, path, site || prefix AS rule, verdict,
          list_filter(
            ['cheap-pills', 'free-bets', 'adserver', 'viagra', 'casino', 'poker', 'adult', 'spam', 'porn', 'xxx', 'ads'],
-           word -> regexp_matches(host, '(^|\.)' || word || '([^a-z0-9]|$)')
+           lambda word: regexp_matches(host, '(^|\.)' || word || '([^a-z0-9]|$)')
          )[1] AS longest_word
   FROM parts LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
   QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(site || prefix) DESC) = 1
