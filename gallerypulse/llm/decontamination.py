@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gallerypulse.functions.expressions import named
 from gallerypulse.llm.documents import identity, join_by_identity, readable_text
 from gallerypulse.llm.tiling import greedy_tiles, karp_rabin
-from gallerypulse.llm.words import Words, chunk_ranges, covered_by, measure_texts
+from gallerypulse.llm.words import Words, chunks_of, covered_by, measure_texts
 from gallerypulse.operators.frames import join_on_key
 from gallerypulse.runtime import written
 
@@ -156,7 +156,7 @@ def _excerpts(
     seed_filter: _SeedFilter, min_match: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each document with admitted seeds: those, the tokens they cover, and where these stand."""
-    for chunk in (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"])):
+    for chunk in chunks_of(batches):
         words = _tokens(chunk["text"])
         tokens, starts = words.hashes(), words.window_starts(min_match)
         seeds = karp_rabin(tokens, min_match)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gallerypulse.functions.expressions import named, total
-from gallerypulse.llm.words import Words, chunk_ranges
+from gallerypulse.llm.words import Words, as_list, chunks_of
 
 # Common insults and profanity in English, German, French and Spanish.
 INSULTS = """
@@ -81,11 +81,11 @@ def learn_lexicons(sample: DataFrame, toxic_share: float, max_terms: int) -> lis
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each fold and label a term occurs, chunk by chunk."""
-    for chunk in (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"])):
+    for chunk in chunks_of(batches):
         words = Words.of(chunk["text"])
         terms_of = [
             (word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(word)))
-            for word in plain_spellings(words.vocabulary)[0].to_pylist()
+            for word in as_list(plain_spellings(words.vocabulary)[0])
         ]
         counters: dict[tuple[int, int], Counter] = {}
         kinds = zip(chunk["fold"].to_pylist(), chunk["label"].to_pylist())

@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from gallerypulse.llm.documents import readable_text, with_fields
-from gallerypulse.llm.words import Words, measure_texts
+from gallerypulse.llm.words import Words, as_list, measure_texts
 
 WORD_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
@@ -63,7 +63,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel, trie_nodes: int = 1_000_0
         trie = ScoredTrie(scores, trie_nodes)
         for texts in chunks:
             words = Words.of(texts)
-            tokens = np.fromiter(map(trie.count, words.vocabulary.to_pylist()), np.int64)
+            tokens = np.fromiter(map(trie.count, as_list(words.vocabulary)), np.int64)
             columns = [words.counts, words.sums(tokens[words.codes])]
             yield pa.StructArray.from_arrays(columns, ["n_words", "n_tokens"])
 

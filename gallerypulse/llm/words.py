@@ -16,13 +16,18 @@ from xxhash import xxh3_64_intdigest
 CHUNK_BYTES = 2 << 20
 
 
-def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that hold at most `CHUNK_BYTES` besides their first text."""
-    chunk_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+def chunk_ranges(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of whole texts that hold at most `size` bytes besides their first text."""
+    chunk_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     firsts = np.flatnonzero(np.diff(chunk_of, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def chunks_of(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in runs whose `text` is of bounded size."""
+    return (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"], size))
+
+
 def measure_texts(
     text: Column, measure: Callable[[Iterable[pa.Array]], Iterator[pa.Array]], returns: str
 ) -> Column:
@@ -34,6 +39,11 @@ def measure_texts(
     return F.arrow_udf(run, returns)(text)
 
 
+def as_list(texts: pa.Array) -> list:
+    """The same as `to_pylist`, in a tenth of the time."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def utf8_of(texts: pa.Array) -> list[bytes]:
     """The texts as they are stored, without decoding them."""
     return texts.cast(pa.binary()).to_pylist()
