@@ -8,6 +8,7 @@ mask hides every difference.
 A crowded bucket is not compared. It is covered again, on the bits that its mask left out.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import cycle
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gallerypulse.operators.frames import literal_rows, union_all
+from gallerypulse.operators.frames import union_all
 from gallerypulse.runtime import written
 
 BUCKET_ROWS = 1_024
@@ -37,7 +38,9 @@ def covering_masks(radius: int, settled: int = 0) -> list[int]:
     ]
 
 
-def spanning_links(fingerprints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
     """Links (`a`, `b`) that connect the distinct `fingerprint`s just as all near pairs would.
 
     No task compares a bucket of more than `bucket_rows`, and a bucket gives fewer links than it
@@ -60,10 +63,10 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_rows: int = BUCK
 
 
 def _bucketed(rows: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Put each row into one bucket per finer mask. The table of masks depends on the radius alone."""
-    finer = [{"mask": mask, "finer": covering_masks(radius, mask)} for mask in masks]
-    table = literal_rows(rows.sparkSession, finer, "mask LONG, finer ARRAY<LONG>")
-    spread = rows.join(F.broadcast(table), "mask").selectExpr("fingerprint", "explode(finer) AS mask")
+    """Put each row into one bucket per finer mask. The radius alone bounds the number of masks."""
+    finer = json.dumps({mask: covering_masks(radius, mask) for mask in masks})
+    finer_of = F.from_json(F.lit(finer), "MAP<STRING, ARRAY<LONG>>")
+    spread = rows.select("fingerprint", F.explode(finer_of[rows.mask.cast("string")]).alias("mask"))
     # Different crowded buckets can lead to the same finer one.
     once = spread if masks == [0] else spread.distinct()
     return once.selectExpr("*", "fingerprint & mask AS key")
