@@ -43,7 +43,8 @@ def reduce_by_dominance(
         for length in stock.lengths[::-1]:
             while stock.counts[length] and (chosen := _dominating_set(stock, length, capacity)):
                 contents = Counter(chosen)
-                fixed.append(Bins(capacity - sum(chosen), tuple(contents.items()), stock.take(contents)))
+                count = stock.take(contents)
+                fixed.append(Bins(capacity - sum(chosen), tuple(contents.items()), count))
     return fixed, dict(+stock.counts)
 
 
@@ -57,7 +58,8 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Bin
             # A bin that takes one item is still the fullest, so it takes all that fit.
             copies = min(bins.room // length, waiting)
             used = min(bins.count, waiting // copies)
-            insort(by_room, Bins(bins.room - copies * length, (*bins.contents, (length, copies)), used))
+            contents = (*bins.contents, (length, copies))
+            insort(by_room, Bins(bins.room - copies * length, contents, used))
             if bins.contents and used < bins.count:
                 insort(by_room, bins._replace(count=bins.count - used))
             waiting -= used * copies

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def on_all_cores(docs: DataFrame) -> DataFrame:
-    """Documents cost more to process than to move, so a table too small for the cores is dealt out."""
+    """Deal out a table too small to occupy the cores. Texts cost more to process than to move."""
     return spread_over_cores(docs) if leaves_cores_idle(docs) else docs
 
 

@@ -145,7 +145,8 @@ def _seed_filter(items: DataFrame) -> _SeedFilter:
     seeds = items.selectExpr("explode(seeds) AS seed")
     size = min(_MAX_FILTER_WORDS, 1 + _FILTER_WORDS_PER_SEED * seeds.count())
     bits = " | ".join(f"shiftleft(1L, int((seed >>> {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    filled = seeds.groupBy(*named(place=f"(seed >>> 16) % {size}")).agg(*named(word=f"bit_or({bits})"))
+    by_place = seeds.groupBy(*named(place=f"(seed >>> 16) % {size}"))
+    filled = by_place.agg(*named(word=f"bit_or({bits})"))
     places, values = (column.to_numpy() for column in filled.toArrow().columns)
     words = np.zeros(size, np.int64)
     words[places] = values
@@ -155,7 +156,7 @@ def _seed_filter(items: DataFrame) -> _SeedFilter:
 def _excerpts(
     seed_filter: _SeedFilter, min_match: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each document with admitted seeds: those, the tokens they cover, and where these stand."""
+    """For each document with admitted seeds: those, the tokens they cover, and their positions."""
     for chunk in chunks_of(batches):
         words = _tokens(chunk["text"])
         tokens, starts = words.hashes(), words.window_starts(min_match)
@@ -164,7 +165,8 @@ def _excerpts(
         covered = covered_by(starts, min_match, len(tokens))
         # A gap token after each stretch keeps a match from running on into the next one.
         kept, tokens = covered | np.roll(covered, 1), np.where(covered, tokens, _GAP)
-        numbers, firsts = np.unique(words.bounds.searchsorted(starts, "right") - 1, return_index=True)
+        owners = words.bounds.searchsorted(starts, "right") - 1
+        numbers, firsts = np.unique(owners, return_index=True)
         columns = {"excerpt": [], "positions": [], "seeds": []}
         for number, own_starts in zip(numbers, np.split(starts, firsts[1:])):
             own = slice(words.bounds[number], words.bounds[number + 1])
@@ -175,7 +177,9 @@ def _excerpts(
         yield pa.record_batch({"identity": chunk["identity"].take(numbers), **arrays})
 
 
-def _candidates(excerpts: DataFrame, items: DataFrame, threshold: float, min_match: int) -> DataFrame:
+def _candidates(
+    excerpts: DataFrame, items: DataFrame, threshold: float, min_match: int
+) -> DataFrame:
     """The pairs of `identity` and `item` that share a telling seed.
 
     An item's most common seeds are left out of the join for as long as together they cover less
@@ -192,7 +196,9 @@ def _candidates(excerpts: DataFrame, items: DataFrame, threshold: float, min_mat
         return []
 
     in_docs = excerpts.selectExpr("identity", "explode(seeds) AS seed")
-    in_items = items.selectExpr("item", "size(tokens) AS n_tokens", "posexplode(seeds) AS (start, seed)")
+    in_items = items.selectExpr(
+        "item", "size(tokens) AS n_tokens", "posexplode(seeds) AS (start, seed)"
+    )
     ranked = (
         join_on_key(in_items, in_docs.groupBy("seed").count(), ["seed"], "inner")
         .groupBy("item", "n_tokens")

@@ -43,7 +43,13 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
     docs = read_table(spark, folder, "documents")
     measured = docs.withColumns({"size": stored_size(), "text_crc32": F.crc32(text_or_empty())})
     return shard_documents(measured, shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -56,7 +62,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's words, and its tokens in the best unigram segmentation."""
-    model = UnigramModel.from_sentencepiece(tokenizer_file(corpus.COUNTING_VOCABULARY, tokenizer_dir))
+    vocabulary = tokenizer_file(corpus.COUNTING_VOCABULARY, tokenizer_dir)
+    model = UnigramModel.from_sentencepiece(vocabulary)
     docs = on_all_cores(read_table(spark, folder, "documents"))
     return count_tokens(docs, model).select("doc_id", "n_words", "n_tokens")
 

@@ -22,7 +22,7 @@ INSULTS = """
 """.split()
 
 # Signs that stand in for letters in disguised words.
-DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+DISGUISES = dict(zip("013457@$!", "oieastasi", strict=True))
 
 FOLDS = 5
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -36,7 +36,7 @@ Lexicon = dict[str, float]
 
 
 def plain_spellings(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Each word in lower case without punctuation around it or disguise, and if it had a disguise."""
+    """Each word in lower case, without outer punctuation or disguise; and whether it had one."""
     bare = pc.utf8_trim(pc.utf8_lower(vocabulary), _AROUND_WORDS)
     signs = "".join(DISGUISES)
     disguised = pc.match_substring_regex(bare, rf"[{signs}*]\pL|\pL[{signs}]|(\pL[._-]){{3}}")
@@ -73,7 +73,8 @@ def learn_lexicons(sample: DataFrame, toxic_share: float, max_terms: int) -> lis
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
     )
     lexicons = [{} for _ in range(FOLDS + 1)]
-    strongest = terms.orderBy(F.desc("evidence"), "term", "left_out").limit(max_terms * len(lexicons))
+    most = max_terms * len(lexicons)
+    strongest = terms.orderBy(F.desc("evidence"), "term", "left_out").limit(most)
     for term, left_out, strength in strongest.collect():
         lexicons[left_out][term] = strength
     return lexicons

@@ -72,7 +72,8 @@ def _numbered(stored: DataFrame, histogram: dict[int, int]) -> DataFrame:
         .selectExpr("*", "sum(count) OVER (PARTITION BY length ORDER BY group) - count AS first")
     )
     place = F.row_number().over(Window.partitionBy("length", "group").orderBy("order"))
-    return grouped.join(starts, ["length", "group"]).withColumn("number", F.col("first") + place - 1)
+    number = F.col("first") + place - 1
+    return grouped.join(starts, ["length", "group"]).withColumn("number", number)
 
 
 def _seat(plan: list[Bins]) -> Column:

@@ -41,7 +41,7 @@ class Dictionaries(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The pairs of dictionaries, and the curve from their margin to the log odds of good quality."""
+    """Pairs of dictionaries, and the curve from their margin to the log odds of good quality."""
 
     pairs: Sequence[Dictionaries]
     slope: float
@@ -86,7 +86,8 @@ class QualityModel:
 def _dictionary(texts: DataFrame, max_passages: int, size: int) -> bytes:
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_LENGTH}}}"), 0)
     passages = texts.select(F.explode(cut).alias("passage"))
-    chosen = passages.withColumn("order", F.xxhash64("passage")).orderBy("order").limit(max_passages)
+    shuffled = passages.withColumn("order", F.xxhash64("passage")).orderBy("order")
+    chosen = shuffled.limit(max_passages)
     samples = [row.passage.encode() for row in chosen.collect()]
     if sum(map(len, samples)) <= size:
         # There is nothing to choose from, and zstandard takes plain text as a dictionary too.
@@ -102,7 +103,8 @@ def _margin(pairs: Sequence[Dictionaries]) -> Column:
         compressors = [(_compressor(good), _compressor(bad)) for good, bad in pairs]
 
         def margin(text: bytes) -> float:
-            passages = (text[at : at + _PASSAGE_LENGTH] for at in range(0, len(text), _PASSAGE_LENGTH))
+            starts = range(0, len(text), _PASSAGE_LENGTH)
+            passages = (text[start : start + _PASSAGE_LENGTH] for start in starts)
             saved = sum(
                 len(as_bad.compress(passage)) - len(as_good.compress(passage))
                 for passage in passages

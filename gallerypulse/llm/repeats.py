@@ -38,7 +38,7 @@ _WORD = re.compile(rb"\S+")
 # `asked` is a bit for each word of the block. It travels with the block's first question.
 _QUESTIONS = "block LONG, bucket LONG, windows BINARY, asked BINARY"
 _ANSWERS = "block LONG, bucket LONG, verdicts BINARY, size LONG, asked BINARY"
-_CUTS = "text STRING, n_words LONG, n_removed LONG, removed ARRAY<STRUCT<start: LONG, length: LONG>>"
+_CUTS = "text STRING, n_words LONG, n_removed LONG, removed ARRAY<STRUCT<start LONG, length LONG>>"
 
 # A chance match before the last level only keeps a candidate, so a short key is enough there.
 _SCREENED = np.dtype([("key", "<u4")])
@@ -122,7 +122,8 @@ class _Blocks:
     def of(cls, docs: DataFrame, block_bytes: int) -> _Blocks:
         # Rows count for something too, lest very many tiny ones share a block.
         size = docs.agg(F.sum(F.octet_length(text_or_empty()) + 64)).first()[0] or 0
-        count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil(size / block_bytes), cores)
         rows = docs.select(
             F.pmod(F.xxhash64(identity()), F.lit(count)).alias("block"),
             F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("place"),
@@ -149,7 +150,9 @@ class _Blocks:
         """Run a step on each block together with the answers that it got."""
         level = survivors.level
         together = self.rows.groupBy("block").cogroup(survivors.answers.groupBy("block"))
-        return together.applyInArrow(lambda rows, answers: step(_Block(rows, level, answers)), returns)
+        return together.applyInArrow(
+            lambda rows, answers: step(_Block(rows, level, answers)), returns
+        )
 
 
 class _Block:
@@ -274,7 +277,7 @@ def _cut(block: _Block) -> pa.Table:
 
 
 def _without(text: bytes, edges: list[int]) -> bytes:
-    """Cut from word `edges[0]` up to word `edges[1]`, from `edges[2]` up to `edges[3]`, and so on."""
+    """Cut from word `edges[0]` up to word `edges[1]`, from `edges[2]` to `edges[3]`, and so on."""
     begins = [word.start() for word in _WORD.finditer(text)] + [len(text)]
     kept = [0, *(begins[edge] for edge in edges), len(text)]
     return b"".join(text[start:stop] for start, stop in zip(kept[::2], kept[1::2]))

@@ -72,7 +72,8 @@ def shard_documents(
     return (
         docs.withColumn(key, _sort_key())
         .withColumn(place, range_of(key))
-        .withColumns({"shard": F.col(place).shard, "slot": F.col(place).first_slot + before_in_range})
+        .withColumn("shard", F.col(place).shard)
+        .withColumn("slot", F.col(place).first_slot + before_in_range)
         .drop(key, place)
     )
 
@@ -94,7 +95,8 @@ def find_splitters(
     while True:
         histogram = _Histogram.count(weights, probes)
         cells = histogram.bytes_below.searchsorted(targets, "right") - 1
-        short, over = targets - histogram.bytes_below[cells], histogram.bytes_below[cells + 1] - targets
+        short = targets - histogram.bytes_below[cells]
+        over = histogram.bytes_below[cells + 1] - targets
         divisible = histogram.lowest[cells] < histogram.highest[cells]
         unmet = cells[divisible & (np.minimum(short, over) > slack)]
         if not len(unmet):

@@ -36,7 +36,7 @@ def simhash(shingle_words: int = SHINGLE_WORDS) -> Column:
 
     def fingerprints(chunks: Iterable[pa.Array]) -> Iterator[pa.Array]:
         for texts in chunks:
-            yield pa.array([_fingerprint(text, shingle_words) for text in utf8_of(texts)], pa.int64())
+            yield pa.array(_fingerprint(text, shingle_words) for text in utf8_of(texts))
 
     return measure_texts(text_or_empty(), fingerprints, "long")
 

@@ -30,7 +30,7 @@ _TRAINING_PARTITIONS = 2
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the trees and their calibration; or only `toxic_share`, if nothing could be learnt."""
+    """A lexicon, trees and their calibration; or just `toxic_share`, if nothing could be learnt."""
 
     toxic_share: float
     lexicon: Lexicon | None = None
@@ -74,13 +74,14 @@ class ToxicityModel:
         return cls(toxic_share, lexicon, trees, isotonic.fit(unseen))
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability that a text is toxic. A null or blank text has no hits and no words."""
+        """Add the probability that a text is toxic. A null or blank text has no words."""
         if self.trees is None:
             return docs.withColumn(name, F.lit(self.toxic_share))
         packed = docs.select(F.struct("*").alias("doc"), _feature_vector(self.lexicon))
         judged = self.trees.transform(packed).select("doc", "probability")
         chance = unused_name(docs, f"{name}_chance")
-        scored = self.calibration.transform(judged).select("doc.*", F.col("prediction").alias(chance))
+        calibrated = self.calibration.transform(judged)
+        scored = calibrated.select("doc.*", F.col("prediction").alias(chance))
         return scored.withColumn(name, F.col(chance)).drop(chance)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -101,4 +102,5 @@ def _out_of_fold_features(sample: DataFrame, lexicons: list[Lexicon]) -> DataFra
         )
         for fold, lexicon in enumerate(lexicons)
     )
-    return checkpointed(measured.repartition(_TRAINING_PARTITIONS, "order").sortWithinPartitions("order"))
+    dealt = measured.repartition(_TRAINING_PARTITIONS, "order")
+    return checkpointed(dealt.sortWithinPartitions("order"))

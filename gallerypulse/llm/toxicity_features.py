@@ -36,7 +36,7 @@ SECOND_PERSON = """
 
 
 def toxicity_features(lexicon: Lexicon) -> Column:
-    """The `FEATURES` of `text` as an array. Densities and rates are per word; a blank text has zeros.
+    """The `FEATURES` of `text` as an array. Densities and rates are per word, and 0 without words.
 
     A hit is a built-in insult, or a word or stem of the lexicon. Proximity is one over the least
     distance in words between a hit and a second-person pronoun.
@@ -55,7 +55,8 @@ def _measure(words: Words, lexicon: Lexicon) -> dict[str, np.ndarray]:
     plain, disguised = plain_spellings(words.vocabulary)
     stems = {term.removesuffix(STEM_MARK): lexicon[term] for term in lexicon if STEM_MARK in term}
     of_word = _look_up(plain, lexicon)
-    of_stem = np.max([_look_up(pc.utf8_slice_codeunits(plain, 0, n), stems) for n in STEM_LENGTHS], 0)
+    beginnings = (pc.utf8_slice_codeunits(plain, 0, length) for length in STEM_LENGTHS)
+    of_stem = np.max([_look_up(beginning, stems) for beginning in beginnings], axis=0)
     evidence = np.maximum(of_word, of_stem)
     is_insult = np.asarray(pc.is_in(plain, pa.array(INSULTS)))
     is_pronoun = np.asarray(pc.is_in(plain, pa.array(SECOND_PERSON)))

@@ -25,4 +25,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, folds
     )
     texts = docs.select("doc_id", readable_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
-    return written(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int")))
+    fold = F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int")
+    return written(distinct.withColumn("fold", fold))

@@ -55,7 +55,7 @@ class Rule(NamedTuple):
 
 
 def site_rule(verdict: str, host: str, path: str = "/") -> Rule:
-    """A rule for the paths that start so, on a host and all its subdomains. It outranks patterns."""
+    """A rule for the paths that start so, on a host and its subdomains. It outranks patterns."""
     if not path.startswith("/") or set(host + path) & set("*^|?#"):
         raise ValueError(f"not a plain host and path: {host!r}, {path!r}")
     site = host.translate(str.maketrans(ascii_uppercase, ascii_lowercase)) + path
@@ -88,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     address, winner = unused_name(pages, "address"), unused_name(pages, "winner")
     # Null-safe, so that both sides are shuffled afresh and a hot URL can be split.
-    judged = pages.join(winners.toDF(address, winner), _address().eqNullSafe(F.col(address)), "left")
+    same_address = _address().eqNullSafe(F.col(address))
+    judged = pages.join(winners.toDF(address, winner), same_address, "left")
     added = F.struct(
         _host().alias("host"),
         _part(r"://[^/?#]*([^?#]*)").alias("path"),
@@ -102,7 +103,7 @@ def _index(rules: DataFrame, held: DataFrame) -> DataFrame:
     """Each rule's rarest `token`, its regular `expression`, and its `standing` among the rules."""
     usable = rules.where((F.col("pattern") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     options = usable.select(
-        F.struct("priority", F.length("pattern").alias("length"), "verdict", "name").alias("standing"),
+        F.expr("struct(priority, length(pattern) AS length, verdict, name) AS standing"),
         _expression(F.col("pattern")).alias("expression"),
         F.explode_outer(_literal_tokens(F.col("pattern"))).alias("token"),
     )

@@ -23,7 +23,9 @@ def chunk_ranges(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
-def chunks_of(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks_of(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows in runs whose `text` is of bounded size."""
     return (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"], size))
 
@@ -76,7 +78,8 @@ class Words:
         codes, bounds = encoded.indices.to_numpy(), parts.offsets.to_numpy()
         # A blank text splits into one empty part.
         blanks = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
-        return cls(encoded.dictionary, np.delete(codes, blanks), bounds - blanks.searchsorted(bounds))
+        bounds = bounds - blanks.searchsorted(bounds)
+        return cls(encoded.dictionary, np.delete(codes, blanks), bounds)
 
     @property
     def counts(self) -> np.ndarray:

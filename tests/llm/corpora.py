@@ -26,11 +26,12 @@ def prose(seed: int, words: int, vocabulary: int = 5_000) -> str:
     chance = random.Random(seed)
     syllables = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiou"]
     numbers = (chance.randrange(vocabulary) for _ in range(words))
-    return " ".join(syllables[n % 60] + syllables[n // 60 % 60] + "n" * (n // 3_600) for n in numbers)
+    spelt = (syllables[n % 60] + syllables[n // 60 % 60] + "n" * (n // 3_600) for n in numbers)
+    return " ".join(spelt)
 
 
 def odd_documents() -> list[Doc]:
-    """Null, blank and very long texts, odd spacing, copies, and repeated, missing and extreme ids."""
+    """Null, blank and very long texts, odd spacing, copies; repeated, missing and extreme ids."""
     passage = prose(1, 70)
     return [
         (1, None),
@@ -38,7 +39,7 @@ def odd_documents() -> list[Doc]:
         (3, " \t\r\n\x0b\x0c "),
         (4, "one"),
         (5, "Two WORDS"),
-        (6, "ÄÖÜ ß İ ΣΑΣ 漢字 🙂 é ́no break wide\x1fsep\x00nul \x85 it's"),
+        (6, "ÄÖÜ ß İ ΣΑΣ 漢字 🙂 é ́no break wide\x1fsep\x00nul \x85 \a it's"),
         (7, passage),
         (7, passage),
         (7, prose(2, 30)),

@@ -32,7 +32,8 @@ def toxicity(spark):
 
 @pytest.fixture(scope="module")
 def quality(spark):
-    texts = [prose(n, 80) if n % 2 else prose(n, 80).upper().replace(" ", "!! ") for n in range(200)]
+    texts = [prose(n, 80) for n in range(200)]
+    texts[::2] = [text.upper().replace(" ", "!! ") for text in texts[::2]]
     labels = labels_of(spark, [(n, n % 2) for n in range(200)])
     return QualityModel.fit(with_clashing_columns(frame(spark, list(enumerate(texts)))), labels)
 
@@ -42,7 +43,8 @@ def quality(spark):
 )
 def test_held_out_accuracy_and_calibration(spark, samples, job, column):
     folder = str(samples / "sf0.1")
-    judged = job(spark, folder).where("held_out").join(corpus.read_table(spark, folder, "labels"), "doc_id")
+    labels = corpus.read_table(spark, folder, "labels")
+    judged = job(spark, folder).where("held_out").join(labels, "doc_id")
     label, predicted, score = np.array(judged.select(column, "predicted", "score").collect()).T
     assert np.mean(predicted == label) >= 0.96
     assert min(np.mean(predicted[label == each] == each) for each in (0, 1)) >= 0.85
@@ -56,9 +58,11 @@ def test_held_out_labels_are_never_offered(spark, samples):
 
 
 def test_the_sample_is_bounded_and_settles_odd_labels(spark):
-    docs = frame(spark, [(1, "same"), (2, "same"), (3, None), (4, "four"), (5, "five"), (None, "x")])
-    labels = labels_of(spark, [(1, 0), (2, 1), (3, 0), (3, 0), (4, None), (5, 7), (None, 1), (9, 1)])
-    assert rows_of(labelled_sample(docs, labels, 10, 2), "text", "label") == Counter([("same", 1), ("", 0)])
+    docs = frame(spark, [(1, "same"), (2, "same"), (3, None), (4, "a"), (5, "b"), (None, "c")])
+    given = [(1, 0), (2, 1), (3, 0), (3, 0), (4, None), (5, 7), (None, 1), (9, 1)]
+    labels = labels_of(spark, given)
+    sample = labelled_sample(docs, labels, 10, 2)
+    assert rows_of(sample, "text", "label") == Counter([("same", 1), ("", 0)])
     assert labelled_sample(docs, labels, 1, 2).count() <= 1
 
 
@@ -66,7 +70,8 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
 def test_every_odd_row_gets_a_score(spark, request, name):
     model = request.getfixturevalue(name)
     scored = model.score(with_clashing_columns(frame(spark, odd_documents())))
-    assert rows_of(scored.where("score BETWEEN 0 AND 1"), "doc_id", "text") == Counter(odd_documents())
+    in_range = scored.where("score BETWEEN 0 AND 1")
+    assert rows_of(in_range, "doc_id", "text") == Counter(odd_documents())
     corpora.assert_keeps_columns(scored, "score")
     assert model.score(frame(spark, [])).select("score").collect() == []
     # Deliberately corrupted text.
@@ -100,7 +105,8 @@ def test_a_learnt_insult_is_caught_disguised_and_at_the_very_end(spark, toxicity
 
 def test_features_by_hand(spark):
     # Made-up abuse.
-    docs = frame(spark, [(1, "YOU are a st00pid 1d10t, zorblaxes!!! fine blorp"), (2, "idiot"), (3, "")])
+    texts = ["YOU are a st00pid 1d10t, zorblaxes!!! fine blorp", "idiot", ""]
+    docs = frame(spark, list(enumerate(texts)))
     lexicon = {"zorbl *": 9.0, "blorp": 12.0}
     rude, lone, blank = (row[0] for row in docs.select(toxicity_features(lexicon)).collect())
     assert rude == [3, 3 / 8, 1 / 8, 1 / 8, 1 / 8, 12, 1 / 4, 1 / 8, 1 / 8, 1 / 8, 2 / 8, 8]

@@ -65,7 +65,8 @@ def test_reordered_and_reformatted_items_are_caught_and_fragments_are_not(spark)
         (5, f"{sentences[0]} {filler} {sentences[0]} {sentences[0]} {sentences[3]}"),
         (6, filler),
     ]
-    flags = flag_contaminated(frame(spark, docs), benchmark_of(spark, [(8, item), (7, item), (7, item)]))
+    items = benchmark_of(spark, [(8, item), (7, item), (7, item)])
+    flags = flag_contaminated(frame(spark, docs), items)
     assert rows_of(flags, "doc_id", "contaminated", "n_items", "item_id", "coverage") == Counter(
         [(n, True, 2, 7, 0.6 if n == 4 else 1.0) for n in range(1, 5)]
         + [(n, False, 0, None, None) for n in (5, 6)]

@@ -16,7 +16,8 @@ from tests.support import final_plan
 
 def plain_hex(text: str | None) -> str:
     lanes = [0] * hashing.LANES
-    for paragraph in filter(None, (line.strip(b" \t\r") for line in (text or "").encode().split(b"\n"))):
+    lines = (text or "").encode().split(b"\n")
+    for paragraph in filter(None, (line.strip(b" \t\r") for line in lines)):
         digest = b"".join(hashlib.sha512(salt + paragraph).digest() for salt in (b"0", b"1"))
         lanes[:32] = map(sum, zip(lanes, struct.unpack(">32I", digest)))
         tally = xxh64_intdigest(paragraph, 42)

@@ -25,7 +25,8 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
     def search(rest: tuple[int, ...], rooms: tuple[int, ...]) -> int:
         if not rest:
             return len(rooms)
-        choices = [(*rooms[:n], room - rest[0], *rooms[n + 1 :]) for n, room in enumerate((*rooms, capacity))]
+        places = enumerate((*rooms, capacity))
+        choices = [(*rooms[:n], room - rest[0], *rooms[n + 1 :]) for n, room in places]
         return min(search(rest[1:], tuple(sorted(each))) for each in choices if min(each) >= 0)
 
     return search(tuple(sorted(lengths, reverse=True)), ())
@@ -106,7 +107,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, name):
     rows, sequences = packed.collect(), dict(assemble_sequences(packed).drop("parts").collect())
     assert assert_gapless(rows, 300) == len(sequences)
     unpacked = Counter(
-        (*row[:4], bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])) for row in rows
+        (*row[:4], bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]))
+        for row in rows
     )
     assert unpacked == plain_pieces(odd_documents(), name, 300)
     corpora.assert_keeps_columns(packed, "length")
@@ -116,12 +118,14 @@ def test_sample_documents_fill_nearly_the_fewest_sequences(spark, samples):
     docs = pq.read_table(samples / "sf0.01/documents.parquet").to_pydict()
     expected = plain_pieces(zip(docs["doc_id"], docs["text"]), corpus.PACKING_TOKENIZER, 2_048)
     rows = jobs.packed_pieces(spark, str(samples / "sf0.01")).collect()
-    assert Counter(row[:5] for row in rows) == Counter((*each[:4], zlib.crc32(each[4])) for each in expected)
+    digests = Counter((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
+    assert Counter(row[:5] for row in rows) == digests
     assert assert_gapless(rows, 2_048) < sum(row.length for row in rows) / 2_048 + 2
 
 
 def test_seats_do_not_depend_on_the_partitioning(spark, configure):
-    pieces = spark.range(900).selectExpr("id AS doc_id", "0 AS piece", "IF(id % 3 = 0, 7, 1 + id % 16) AS length")
+    lengths = "IF(id % 3 = 0, 7, 1 + id % 16) AS length"
+    pieces = spark.range(900).selectExpr("id AS doc_id", "0 AS piece", lengths)
     before = sorted(pack_pieces(pieces, 16).collect())
     configure({"spark.sql.shuffle.partitions": 3})
     assert sorted(pack_pieces(pieces.repartition(5), 16).collect()) == before

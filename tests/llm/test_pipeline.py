@@ -65,5 +65,6 @@ def test_each_stage_takes_effect_among_odd_rows_and_columns(spark, folder):
 
 def test_an_empty_corpus(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        no_rows = spark.read.parquet(f"{folder}/{name}.parquet").limit(0)
+        no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).select("sequence_id").collect() == []

@@ -24,7 +24,10 @@ def repeated_starts(docs, window: int) -> list[list[int]]:
     first = {}
     for place, own in zip(places, windows):
         first.update({each: min(place, first.get(each, place)) for each in own})
-    return [[at for at, each in enumerate(own) if first[each] < place] for place, own in zip(places, windows)]
+    return [
+        [at for at, each in enumerate(own) if first[each] < place]
+        for place, own in zip(places, windows)
+    ]
 
 
 def assert_cut_rightly(result, docs, window: int) -> None:

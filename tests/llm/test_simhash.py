@@ -34,21 +34,24 @@ def classes_of(nodes, pairs) -> dict[int, frozenset]:
 
 def near_classes(fingerprints, radius: int = 3) -> dict[int, frozenset]:
     pairs = combinations(set(fingerprints), 2)
-    return classes_of(fingerprints, (p for p in pairs if ((p[0] ^ p[1]) % 2**64).bit_count() <= radius))
+    near = (pair for pair in pairs if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= radius)
+    return classes_of(fingerprints, near)
 
 
 def expected_rows(docs) -> Counter:
     signed = [(doc_id, plain_fingerprint(text)) for doc_id, text in docs]
     classes = near_classes([bits for _, bits in signed])
+    with_id = [row for row in signed if row[0] is not None]
     return Counter(
-        (doc_id, bits, min((n for n, its in signed if its in classes[bits] and n is not None), default=None))
+        (doc_id, bits, min((n for n, its in with_id if its in classes[bits]), default=None))
         for doc_id, bits in signed
     )
 
 
 def edited_copies() -> list[tuple[int, str]]:
     words = prose(1, 400).split()
-    return [(1_000 - n, " ".join(words[: 5 * n] + ["x"] * (n % 4) + words[5 * n + 1 :])) for n in range(60)]
+    edits = (words[: 5 * n] + ["x"] * (n % 4) + words[5 * n + 1 :] for n in range(60))
+    return [(1_000 - n, " ".join(edited)) for n, edited in enumerate(edits)]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
@@ -80,9 +83,10 @@ def test_odd_rows_and_edited_copies(spark):
 
 def test_exactly_one_row_of_each_class_stays(spark):
     one, other, third = (prose(n, 50) for n in range(3))
-    docs = [(5, one), (5, one), (6, one.upper()), (None, one), (5, other), (None, third), (2, ""), (1, None)]
+    staying = [(5, one), (5, other), (None, third), (1, None)]
+    docs = [(5, one), (6, one.upper()), (None, one), (2, ""), *staying]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, docs)))
-    assert rows_of(kept, "doc_id", "text") == Counter([(5, one), (5, other), (None, third), (1, None)])
+    assert rows_of(kept, "doc_id", "text") == Counter(staying)
     corpora.assert_keeps_columns(kept)
 
 

@@ -39,13 +39,16 @@ def best_counts(word: str, scores: dict[str, float]) -> set[int]:
         pieces = [word[start:stop] for start, stop in pairwise([0, *cuts, len(word)])]
         unknown = {piece: min(scores.values()) - 10 for piece in pieces if len(piece) == 1}
         score = sum((unknown | scores).get(piece, -math.inf) for piece in pieces)
-        outcomes.append((score, sum(1 if each in scores else len(each.encode()) for each in pieces)))
+        tokens = sum(1 if piece in scores else len(piece.encode()) for piece in pieces)
+        outcomes.append((score, tokens))
     return {count for score, count in outcomes if score == max(outcomes)[0]}
 
 
 @settings(deadline=None)
 @given(
-    st.dictionaries(st.text("abé" + WORD_MARK, min_size=1, max_size=3), st.integers(-9, -1), min_size=1),
+    st.dictionaries(
+        st.text("abé" + WORD_MARK, min_size=1, max_size=3), st.integers(-9, -1), min_size=1
+    ),
     st.lists(st.text("abé", min_size=1, max_size=6), max_size=8),
     st.sampled_from([3, 1_000]),
 )
@@ -69,7 +72,8 @@ def test_sample_documents(spark, samples, model):
 
 def test_odd_rows_and_columns(spark, model):
     counted = count_tokens(with_clashing_columns(frame(spark, odd_documents())), model, 500)
-    assert rows_of(counted, "doc_id", "n_words", "n_tokens") == expected_counts(model, odd_documents())
+    expected = expected_counts(model, odd_documents())
+    assert rows_of(counted, "doc_id", "n_words", "n_tokens") == expected
     corpora.assert_keeps_columns(counted, "n_words")
     assert count_tokens(frame(spark, []), model).select("n_tokens").collect() == []
 
@@ -79,7 +83,8 @@ def test_odd_rows_and_columns(spark, model):
 def test_words_are_split_at_ascii_white_space_only(texts):
     words = Words.of(pa.array(texts)[1:])
     spelt = words.vocabulary.take(words.codes).to_pylist()
-    assert [spelt[start:stop] for start, stop in pairwise(words.bounds)] == [*map(words_of, texts[1:])]
+    found = [spelt[start:stop] for start, stop in pairwise(words.bounds)]
+    assert found == [words_of(text) for text in texts[1:]]
 
 
 def test_chunks_hold_whole_texts():

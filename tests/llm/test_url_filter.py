@@ -52,16 +52,21 @@ def test_random_patterns(spark):
     def some(parts: str, most: int) -> str:
         return "".join(chance.choices(parts.split(), k=chance.randint(1, most)))
 
-    addresses = [some("ad ads x . -", 4) + "/" + some("ad AD x 1 / . ? ( + é", 6) for _ in range(1_500)]
+    hosts = [some("ad ads x . -", 4) for _ in range(1_500)]
+    addresses = [host + "/" + some("ad AD x 1 / . ? ( + é", 6) for host in hosts]
     patterns = {
-        chance.choice(["", "|", "||"]) + some("ad AD x 1 / . ? ( + é * ^", 6) + chance.choice(["", "|"])
+        chance.choice(["", "|", "||"])
+        + some("ad AD x 1 / . ? ( + é * ^", 6)
+        + chance.choice(["", "|"])
         for _ in range(300)
     }
-    rules = [Rule(each, each, chance.choice([ALLOW, BLOCK]), len(each) % 2) for each in sorted(patterns)]
+    verdicts = chance.choices([ALLOW, BLOCK], k=len(patterns))
+    rules = [Rule(p, p, verdict, len(p) % 2) for p, verdict in zip(sorted(patterns), verdicts)]
     rules = [rule for rule in rules if len(rule.pattern) > 3]
     expected = Counter()
     for number, address in enumerate(addresses):
-        fitting = [(r.priority, len(r.pattern), r.verdict, r.name) for r in rules if fits(r.pattern, address)]
+        matching = (rule for rule in rules if fits(rule.pattern, address))
+        fitting = [(rule.priority, len(rule.pattern), rule.verdict, rule.name) for rule in matching]
         expected[number, *max(fitting, default=(0, 0, ALLOW, None))[2:]] += 1
     pages = frame(spark, [(n, f"http://{each}") for n, each in enumerate(addresses)], "page_id url")
     judged = judge_urls(pages, rule_table(spark, rules))
@@ -82,11 +87,13 @@ def test_the_job_matches_its_statement(spark, samples, tmp_path, kind):
 
 
 def test_odd_rules_and_columns(spark):
-    pages = with_clashing_columns(frame(spark, [(1, "http://a.b/"), (2, "http://c/")], "page_id url"))
+    urls = [(1, "http://a.b/"), (2, "http://c/")]
+    pages = with_clashing_columns(frame(spark, urls, "page_id url"))
     rules = [site_rule(ALLOW, "B"), site_rule(BLOCK, "b"), site_rule(BLOCK, "b")]
     rules += [Rule("none", None, BLOCK), Rule("blank", "", BLOCK), Rule("vague", "*", "maybe")]
     judged = judge_urls(pages, rule_table(spark, rules))
-    assert rows_of(judged, "page_id", "rule", "verdict") == Counter([(1, "b/", BLOCK), (2, None, ALLOW)])
+    expected = [(1, "b/", BLOCK), (2, None, ALLOW)]
+    assert rows_of(judged, "page_id", "rule", "verdict") == Counter(expected)
     corpora.assert_keeps_columns(judged, "rule")
     assert rows_of(judge_urls(pages, rule_table(spark, []), BLOCK), "verdict") == {(BLOCK,): 2}
     with pytest.raises(ValueError):
