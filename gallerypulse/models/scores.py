@@ -11,17 +11,15 @@ from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import named, total
 from gallerypulse.operators.lookups import scored_ratings
 from gallerypulse.operators.ridge import fit_effects
-from gallerypulse.runtime import checkpointed
+from gallerypulse.runtime import checkpointed, written
 from gallerypulse.settings import EXTRACT_HOLDOUT_START, HIGHEST_LOW_SCORE, VISITOR_ZONE
 from gallerypulse.sources.tables import Source, open_tables
 
-# An exhibition's own share of low ratings counts as much as the overall one at this many ratings.
-_PRIOR_RATINGS = 4
 # The precision of the normal prior on each factor's effects, in log odds.
 _PRIOR_PRECISIONS = {"hour_of_day": 8.0, "weekday": 16.0, "exhibition_id": 0.7}
 _LARGEST_LOG_ODDS = 15
-# Beyond this multiple of the exhibition's median cell, more ratings point to a stuck button.
-_FULLEST_BELIEVABLE_CELL = 10
+# The fit ends with a Newton step this short, which leaves an error of about its square.
+_LAST_STEP = 1e-3
 
 
 def adjusted_exhibition_scores(
@@ -54,11 +52,13 @@ def predict_low_rating(
     source: Source,
     train_before: datetime = EXTRACT_HOLDOUT_START,
     zone: ZoneInfo = VISITOR_ZONE,
+    cell_ceiling: float | None = 10,
 ) -> DataFrame:
     """Learn where and when visitors rate poorly, and give each later rating its probability.
 
     The model is a logistic regression on exhibition, local hour and weekday. A level that was
-    not seen in training has no effect.
+    not seen in training has no effect. So that a stuck button does no harm, an hour of the week
+    counts at most `cell_ceiling` times its exhibition's median one. None counts it whole.
     """
     local = utc.as_local("time_at", zone)
     ratings = scored_ratings(open_tables(spark, source)).selectExpr(
@@ -70,10 +70,10 @@ def predict_low_rating(
     is_training = f"time_at < {utc.instant_literal(train_before)}"
     counts = named(n="count(*)", lows="count_if(is_low)")
     counted = ratings.where(is_training).groupBy(*_PRIOR_PRECISIONS).agg(*counts)
-    cells = checkpointed(_discount_floods(counted))
+    cells = written(counted if cell_ceiling is None else _discount_floods(counted, cell_ceiling))
     n, lows = cells.selectExpr(total("n"), total("lows")).first()
     overall = (lows + 1) / (n + 2)
-    fitted = checkpointed(_with_log_odds_effects(cells, overall))
+    fitted = _with_log_odds_effects(cells, overall)
 
     later = ratings.where(f"NOT {is_training}")
     for factor in _PRIOR_PRECISIONS:
@@ -83,9 +83,9 @@ def predict_low_rating(
     return later.selectExpr("exhibition_rating_id", "is_low", f"{_probability(overall)} AS p_low")
 
 
-def _discount_floods(cells: DataFrame) -> DataFrame:
+def _discount_floods(cells: DataFrame, cell_ceiling: float) -> DataFrame:
     """Give less weight to each rating of a cell that is implausibly full for its exhibition."""
-    ceiling = f"{_FULLEST_BELIEVABLE_CELL} * median(n) OVER (PARTITION BY exhibition_id)"
+    ceiling = f"{cell_ceiling} * median(n) OVER (PARTITION BY exhibition_id)"
     weighted = cells.selectExpr("*", f"least(1, {ceiling} / n) AS weight")
     return weighted.selectExpr(*_PRIOR_PRECISIONS, "n * weight AS n", "lows * weight AS lows")
 
@@ -104,21 +104,22 @@ def _clipped(value: str, limit: int) -> str:
 
 
 def _with_log_odds_effects(cells: DataFrame, overall: float) -> DataFrame:
-    """Start from each exhibition's smoothed log odds, then take one Newton step per factor."""
-    own = "OVER (PARTITION BY exhibition_id)"
-    lows = f"sum(lows) {own} + {_PRIOR_RATINGS * overall}D"
-    others = f"sum(n - lows) {own} + {_PRIOR_RATINGS * (1 - overall)}D"
-    fitted = cells.selectExpr(
-        "*",
-        f"ln(({lows}) / ({others})) - {_log_odds(overall)} AS exhibition_id_effect",
-        "0D AS hour_of_day_effect",
-        "0D AS weekday_effect",
-    )
-    p = _probability(overall)
-    for factor, precision in _PRIOR_PRECISIONS.items():
-        effect, level = f"{factor}_effect", f"OVER (PARTITION BY {factor})"
-        slope = f"sum(lows - n * {p}) {level} - {precision}D * {effect}"
-        curvature = f"sum(n * {p} * (1 - {p})) {level} + {precision}D"
-        step = _clipped(f"({slope}) / ({curvature})", 2)
-        fitted = fitted.selectExpr(f"* EXCEPT ({effect})", f"{effect} + {step} AS {effect}")
+    """Find the most probable effects by Newton's method, each step being a weighted ridge fit."""
+    factors, p = list(_PRIOR_PRECISIONS), _probability(overall)
+    effects = [f"{factor}_effect" for factor in factors]
+    weight = f"n * {p} * (1 - {p})"
+    linearised = named(n=weight, target=f"{weight} * ({' + '.join(effects)}) + lows - n * {p}")
+    distance = " + ".join(f"abs(next_{effect} - {effect})" for effect in effects)
+    fitted, step = cells.selectExpr("*", *(f"0D AS {effect}" for effect in effects)), math.inf
+    while step > _LAST_STEP:
+        solved = fit_effects(fitted.select(*factors, *linearised), factors, _PRIOR_PRECISIONS)
+        for factor, effect in zip(factors, effects):
+            own = solved.where(f"factor = '{factor}'").select("level", "effect")
+            fitted = fitted.join(own.toDF(factor, f"next_{effect}"), factor)
+        fitted = written(fitted)
+        step = fitted.selectExpr(f"coalesce(max({distance}), 0)").first()[0]
+        # Shortened like this, a step always lowers a logistic loss.
+        share = math.log1p(step) / step if step else 1.0
+        moved = (f"{each} + {share}D * (next_{each} - {each}) AS {each}" for each in effects)
+        fitted = fitted.selectExpr(*cells.columns, *moved)
     return fitted

@@ -20,13 +20,10 @@ from gallerypulse.sources.tables import Source, open_tables
 
 _HOURS_PER_WEEK = 168
 _BASELINE_HOURS = 4 * _HOURS_PER_WEEK
-_TRAINING_WEEKS = 52
 # Each week of training counts this much of the week after it.
 _WEEKLY_DECAY = 0.92
 # An exhibition's own hours count as much as those of all exhibitions at this many ratings.
 _PRIOR_RATINGS = 25
-# Beyond this multiple of the exhibition's median hour, more ratings point to a stuck button.
-_BUSIEST_BELIEVABLE_HOUR = 25
 
 
 def forecast_hourly_ratings(
@@ -35,12 +32,16 @@ def forecast_hourly_ratings(
     train_before: datetime = EXTRACT_HOLDOUT_START,
     hours: int = 2 * _HOURS_PER_WEEK,
     zone: ZoneInfo = VISITOR_ZONE,
+    hour_ceiling: float | None = 25,
 ) -> DataFrame:
     """Forecast each exhibition's ratings per hour from `train_before` on, from earlier ratings.
 
     The forecast is a typical week's total times the exhibition's share, the weekday's share and
     the exhibition's own share for the local hour. For comparison, `actual` is what happened and
     `baseline` the mean of the four weeks before.
+
+    Ratings of any age are used, older ones with less weight. So that a stuck button does no harm,
+    an hour counts at most `hour_ceiling` times its exhibition's median hour. None counts it whole.
     """
     tables = open_tables(spark, source)
     start = utc.instant_literal(train_before)
@@ -53,7 +54,7 @@ def forecast_hourly_ratings(
     hour_start = f"timestamp_micros(unix_micros({start}) + hour_no * {utc.micros(utc.HOUR)})"
     local = utc.as_local(hour_start, zone)
     clock = named(weekday=f"weekday({utc.date(local)})", hour_of_day=utc.hour_of_day(local))
-    training = _training_hours(counts).select("*", *clock)
+    training = _training_hours(counts, hour_ceiling).select("*", *clock)
     forecast = named(
         hour_start=hour_start,
         actual="coalesce(n, 0)",
@@ -70,14 +71,16 @@ def forecast_hourly_ratings(
     )
 
 
-def _training_hours(counts: DataFrame) -> DataFrame:
-    """Add each hour's `believed` count, and its `weight` after decay."""
-    ceiling = f"{_BUSIEST_BELIEVABLE_HOUR} * median(n) OVER (PARTITION BY exhibition_id)"
-    return (
-        counts.selectExpr("*", f"(-hour_no - 1) DIV {_HOURS_PER_WEEK} AS weeks_ago")
-        .where(f"hour_no < 0 AND weeks_ago < {_TRAINING_WEEKS}")
-        .selectExpr("*", f"least(n, {ceiling}) AS believed")
-        .selectExpr("*", f"believed * pow({_WEEKLY_DECAY}, weeks_ago) AS weight")
+def _training_hours(counts: DataFrame, hour_ceiling: float | None) -> DataFrame:
+    """Add each hour's `believed` count, and its `weight` after decay since the newest week."""
+    weeks_ago = f"(-hour_no - 1) DIV {_HOURS_PER_WEEK}"
+    past = counts.where("hour_no < 0").selectExpr("*", f"{weeks_ago} AS weeks_ago")
+    newest = past.selectExpr("coalesce(min(weeks_ago), 0)").first()[0]
+    believed = "n"
+    if hour_ceiling is not None:
+        believed = f"least(n, {hour_ceiling} * median(n) OVER (PARTITION BY exhibition_id))"
+    return past.selectExpr("*", f"{believed} AS believed").selectExpr(
+        "*", f"believed * pow({_WEEKLY_DECAY}, weeks_ago - {newest}) AS weight"
     )
 
 
@@ -95,14 +98,18 @@ def _profiles(training: DataFrame) -> DataFrame:
 def _fit(training: DataFrame) -> str:
     """Learn what all exhibitions share, and return the forecast for a profile, weekday and hour.
 
-    This collects at most one row per hour of the training weeks.
+    This collects one row per week of training, per weekday and per hour of the day.
     """
     sums = named(believed="sum(believed)", weight="sum(weight)")
     weeks, weekdays, hours = Counter(), Counter(), Counter()
-    for row in training.groupBy("weeks_ago", "weekday", "hour_of_day").agg(*sums).collect():
-        weeks[row.weeks_ago] += row.believed
-        weekdays[row.weekday] += row.weight
-        hours[row.hour_of_day] += row.weight
+    periods = ("weeks_ago", "weekday", "hour_of_day")
+    for row in training.groupingSets([[each] for each in periods], *periods).agg(*sums).collect():
+        if row.weeks_ago is not None:
+            weeks[row.weeks_ago] = row.believed
+        elif row.weekday is not None:
+            weekdays[row.weekday] = row.weight
+        else:
+            hours[row.hour_of_day] = row.weight
     overall = hours.total() or 1.0
     weekday_shares = double_array(weekdays[day] / overall for day in range(7))
     prior = double_array(_PRIOR_RATINGS * hours[hour] / overall for hour in range(24))

@@ -1,6 +1,6 @@
 """Ridge regression on categorical factors, from one row per combination of their levels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,26 +17,32 @@ _RELATIVE_TOLERANCE = 1e-11
 _MOST_ITERATIONS = 1_000
 
 
-def fit_effects(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
+def fit_effects(
+    cells: DataFrame, factors: Sequence[str], penalty: float | Mapping[str, float]
+) -> DataFrame:
     """The `effect` of each `factor` and `level` that minimises squared error plus the penalty.
 
     A cell has a whole-number level per factor, its number of observations `n`, and their sum
-    `target`. A model with few unknowns is solved directly, a larger one on the cluster.
+    `target`. The penalty may differ by factor. A model with few unknowns is solved directly, a
+    larger one on the cluster.
     """
-    equations = checkpointed(_normal_equations(cells, factors, penalty))
+    penalties = penalty if isinstance(penalty, Mapping) else dict.fromkeys(factors, penalty)
+    equations = checkpointed(_normal_equations(cells, penalties))
     if equations.where(_ON_DIAGONAL).count() <= DIRECT_SOLVE_UNKNOWNS.of(cells.sparkSession):
         return _solve_directly(equations)
     return _conjugate_gradients(equations)
 
 
-def _normal_equations(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
+def _normal_equations(cells: DataFrame, penalties: Mapping[str, float]) -> DataFrame:
     """The non-zero entries of X'X + penalty * I. The diagonal entries also hold X'y."""
-    levels = ", ".join(f"struct('{name}' AS factor, bigint({name}) AS level)" for name in factors)
+    levels = ", ".join(f"struct('{name}' AS factor, bigint({name}) AS level)" for name in penalties)
+    cases = " ".join(f"WHEN '{name}' THEN {penalty}D" for name, penalty in penalties.items())
+    entry = f"sum(n) + IF({_ON_DIAGONAL}, CASE factor {cases} END, 0D)"
     return (
         cells.selectExpr("*", f"inline(array({levels}))")
         .selectExpr("*", f"inline(array({levels})) AS (other_factor, other_level)")
         .groupBy(*_UNKNOWN, *_OTHER_UNKNOWN)
-        .agg(*named(entry=f"sum(n) + IF({_ON_DIAGONAL}, {penalty}D, 0D)", target="sum(target)"))
+        .agg(*named(entry=entry, target="sum(target)"))
     )
 
 

@@ -20,8 +20,10 @@ from gallerypulse.sources.tables import Source, open_tables
 _HLL_BITS = 14
 # This size keeps a quantile's rank error near 0.1%.
 _KLL_SIZE = 4_096
-# A count is then off by at most 0.011% of all rows.
-_TRACKED_PAYLOADS = 20_000
+# With this many payloads tracked for each that could be frequent, a count is off by at most
+# an eighth of the share asked for.
+_TRACKED_PER_FREQUENT = 30
+_LARGEST_SKETCH = 1_000_000
 # Summaries of payloads are merged in this many tasks first, and only their results in one.
 _MERGE_LANES = 64
 
@@ -79,12 +81,18 @@ def approx_delay_quantiles(
 def approx_frequent_payloads(
     spark: SparkSession, source: Source, share: float = 0.0015
 ) -> DataFrame:
-    """Find the payloads that make up at least about `share` of the feed, with bounded memory."""
+    """Find the payloads that make up at least about `share` of the feed, with bounded memory.
+
+    The summary grows as the share falls. A share too small for Spark's largest one is refused.
+    """
+    if not _TRACKED_PER_FREQUENT / _LARGEST_SKETCH <= share <= 1:
+        raise ValueError(f"the share must be from {_TRACKED_PER_FREQUENT / _LARGEST_SKETCH} to 1")
+    tracked = round(_TRACKED_PER_FREQUENT / share)
     payload = "concat(sha2(payload, 256), ' ', octet_length(payload))"
-    counts = f"approx_top_k_accumulate({payload}, {_TRACKED_PAYLOADS})"
+    counts = f"approx_top_k_accumulate({payload}, {tracked})"
     per_lane = named(n="count(*)", counts=counts)
-    merged = named(total_rows="sum(n)", counts=f"approx_top_k_combine(counts, {_TRACKED_PAYLOADS})")
-    most = min(_TRACKED_PAYLOADS, math.ceil(2 / share))
+    merged = named(total_rows="sum(n)", counts=f"approx_top_k_combine(counts, {tracked})")
+    most = math.ceil(2 / share)
     return (
         read_messages(spark, source)
         .where("payload IS NOT NULL")

@@ -64,6 +64,15 @@ def test_frequent_payloads_stand_out_among_more_payloads_than_are_tracked(spark,
     }
 
 
+def test_the_summary_of_payloads_follows_the_share(spark, tmp_path):
+    payloads = [b"%d" % n if n % 10_000 else b"rare" for n in range(120_000)]
+    source = data_folder(tmp_path, kiosk_messages=messages(*payloads))
+    found = sketches.approx_frequent_payloads(spark, source, share=0.00008).collect()
+    assert [(row.payload_bytes, row.estimated_rows) for row in found] == [(4, 12)]
+    with pytest.raises(ValueError, match="share"):
+        sketches.approx_frequent_payloads(spark, source, share=1e-7)
+
+
 def test_no_payload_is_frequent_in_an_empty_feed(spark, empty):
     assert sketches.approx_frequent_payloads(spark, empty).collect() == []
 

@@ -74,6 +74,39 @@ def test_a_stuck_button_in_training_does_not_spoil_the_models(spark, samples, tm
     assert abs(bias) < 0.04
 
 
+def test_history_older_than_a_year_is_used_and_the_ceiling_can_be_lifted(spark, tmp_path):
+    long_ago = NOON - timedelta(weeks=60)
+    moments = [long_ago + timedelta(hours=hour) for hour in range(3)] + [long_ago] * 997
+    ratings = [(number, at, 1, 11) for number, at in enumerate(moments)]
+    source = data_folder(tmp_path, exhibition_ratings=ratings)
+    for ceiling, per_week in ((25, 27), (None, 1_000)):
+        forecast = forecast_hourly_ratings(spark, source, hour_ceiling=ceiling)
+        assert forecast.selectExpr("sum(predicted)").first()[0] == pytest.approx(2 * per_week)
+
+
+def test_the_low_rating_fit_reaches_its_optimum(spark, tmp_path):
+    rng = random.Random(0)
+    cells = [(site, day, hour) for site in range(3) for day in range(2) for hour in range(site + 1)]
+    sizes = np.array([rng.randrange(20, 90) for _ in cells])
+    lows = np.array([rng.choice([0, 2, size - 1]) for size in sizes])
+    ratings = []
+    for number, (site, day, hour) in enumerate(cells):
+        at = EXTRACT_HOLDOUT_START + timedelta(days=day, hours=hour)
+        ratings.append((number, at, site, 12))
+        for kind in [11] * lows[number] + [12] * (sizes - lows)[number]:
+            ratings.append((-len(ratings), at - timedelta(weeks=1), site, kind))
+    source = data_folder(tmp_path, exhibition_ratings=ratings)
+    predicted = predict_low_rating(spark, source, cell_ceiling=None)
+    found = np.array([row.p_low for row in sorted(predicted.collect())])
+
+    # At the optimum, each level's effect is the sum of its residuals over its prior's precision.
+    same_level = np.array(cells)[:, None] == np.array(cells)
+    overall = (lows.sum() + 1) / (sizes.sum() + 2)
+    effects = (same_level / [0.7, 16, 8]).sum(2) @ (lows - sizes * found)
+    log_odds = np.log(overall / (1 - overall)) + effects
+    np.testing.assert_allclose(np.log(found / (1 - found)), log_odds, atol=1e-3)
+
+
 def test_forecast_reports_actual_and_baseline_for_every_hour(spark, awkward):
     expected = run_sql(
         awkward,
