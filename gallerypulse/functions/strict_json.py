@@ -19,6 +19,7 @@ from gallerypulse.functions.patterns import capture, consists_of, matches, patte
 # Repeated groups are possessive, so long texts neither backtrack nor overflow the stack.
 _SPACE = r"[ \t\r\n]*"
 _COLON = f"{_SPACE}:{_SPACE}"
+_BRACKETS = r"\[\]{}"
 _PUNCTUATION = r"[\[\]{}:, \t\r\n]++"
 _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _STRING = f'"{_CHARACTERS}"'
@@ -96,15 +97,22 @@ def _is_object(document: str) -> str:
     return f"({document} RLIKE {opening_brace})"
 
 
+def _pieces(document: str, marks: str) -> str:
+    """The text cut after each of these marks that stands outside a string."""
+    up_to_mark = pattern_literal(rf'\G(?:{_STRING}|[^"{marks}]++)*+[{marks}]')
+    return f"regexp_extract_all({document}, {up_to_mark}, 0)"
+
+
 def _top_level(document: str) -> str:
-    """An object's own text, with each nested array or object cut down to its opening bracket."""
-    up_to_bracket = pattern_literal(rf'\G(?:{_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]')
-    step = """named_struct(
-        'depth', seen.depth + IF(right(piece, 1) IN ('[', '{'), 1, -1),
-        'kept', IF(seen.depth = 1, concat(seen.kept, piece), seen.kept))"""
-    pieces = f"regexp_extract_all({document}, {up_to_bracket}, 0)"
-    start = "named_struct('depth', 0, 'kept', '')"
-    return f"aggregate({pieces}, {start}, (seen, piece) -> {step}).kept"
+    """An object's own text, with each nested array or object cut down to its opening bracket.
+
+    Of the brackets before a piece, one more opens than closes exactly if it is the object's own.
+    """
+    numbered = "transform(pieces, (piece, place) -> named_struct('text', piece, 'place', place))"
+    opening = f"filter({numbered}, piece -> right(piece.text, 1) IN ('[', '{{'))"
+    own = f"filter({opening}, (piece, opened) -> 2 * opened - piece.place = 1).text"
+    joined = f"concat(array_join({own}, ''), element_at(pieces, -1))"
+    return let("pieces", _pieces(document, _BRACKETS), joined)
 
 
 def _unescaped(scalar: str) -> str:
@@ -126,6 +134,26 @@ def members(text: str) -> str:
         WHEN {_is_object(text)} AND {_is_document(text)} THEN {_top_level(text)} END""")
 
 
+def member_text(document: str, name: str) -> str:
+    """The last value of an object's top-level member as it is written; null if there is none."""
+    key = pattern_literal(rf"\A{_SPACE}({_STRING}){_COLON}")
+    written_name = string_content(_unescaped(f"regexp_extract(piece, {key}, 1)"))
+    begins = f"seen.depth = 1 AND {written_name} = {name}"
+    ends = "seen.depth = 1 AND right(piece, 1) IN (',', '}')"
+    step = f"""named_struct(
+        'depth', seen.depth + int(right(piece, 1) IN ('[', '{{'))
+                            - int(right(piece, 1) IN (']', '}}')),
+        'place', seen.place + 1,
+        'first', IF({begins}, seen.place, seen.first),
+        'last', coalesce(IF({begins}, NULL, seen.last), IF({ends}, seen.place, NULL)))"""
+    start = "named_struct('depth', 0, 'place', 1, 'first', int(NULL), 'last', int(NULL))"
+    member = "array_join(slice(pieces, found.first, found.last - found.first + 1), '')"
+    around_value = pattern_literal(rf"\A{_SPACE}{_STRING}{_COLON}|[,}}]\z")
+    value = rf"trim(TRAILING ' \t\r\n' FROM regexp_replace({member}, {around_value}, ''))"
+    found = f"aggregate(pieces, {start}, (seen, piece) -> {step}, found -> {value})"
+    return let("pieces", _pieces(document, f"{_BRACKETS},"), found)
+
+
 def tokens(text: str, names: Sequence[str]) -> str:
     """For an object, an array of `{` and then each name's last token.
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import strict_json, utc
-from gallerypulse.functions.expressions import floor_div, named, total
+from gallerypulse.functions.expressions import floor_div, let, named, struct, total
 from gallerypulse.operators import decoding, validation
 from gallerypulse.operators.validation import EVENT_KEY
 from gallerypulse.runtime import checkpointed, scratch_folder
@@ -151,8 +151,12 @@ def payload_field_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     Messages are counted per kiosk and outline first, so only the few outlines are taken apart.
     """
-    last_of_each_name = """filter(members, (member, place) ->
-        NOT array_contains(slice(members.name, place + 2, size(members)), member.name))"""
+    placed = struct(name="member.name", place="place", token="member.token")
+    last_of_each_name = let(
+        "by_name",
+        f"sort_array(transform(members, (member, place) -> {placed}))",
+        "filter(by_name, (one, rank) -> one.name IS DISTINCT FROM get(by_name, rank + 1).name)",
+    )
     per_outline = named(n="count(*)", first_seen="min(received_at)", last_seen="max(received_at)")
     per_field = named(
         messages="sum(n)",

@@ -163,3 +163,16 @@ def test_times_agree_with_python(spark, tmp_path, damaged):
         texts = [mutated(rng, rng.choice(readable), [*"0159-:.,+TWZ \n２"]) for _ in range(10_000)]
     for text, found in zip(texts, read_times(spark, tmp_path, texts), strict=True):
         assert found == read_time(text), text
+
+
+def test_a_members_text_is_its_last_value_whatever_is_nested_in_it(spark):
+    rng = random.Random(0)
+    nested = '{"x": {"val": 1}, "val": [{"val": "}, "}, [2, 3]] , "y": "\\"val\\": 4"}'
+    originals = [*DOCUMENTS, nested, '{"val": {"a": [1]}, "\\u0076al": " x " }']
+    texts = originals + [mutated(rng, rng.choice(originals), FRAGMENTS) for _ in range(5_000)]
+    objects = [(text,) for text in texts if isinstance(read_object(text.encode()), dict)]
+    value = strict_json.member_text("text", "'val'")
+    for text, found in frame(spark, "text STRING", objects).selectExpr("text", value).collect():
+        document = json.loads(text)
+        assert (found is not None) == ("val" in document)
+        assert repr(json.loads(found or "null")) == repr(document.get("val"))
