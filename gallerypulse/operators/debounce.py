@@ -1,7 +1,10 @@
 """Keep an event only if a fixed time has passed since the last event that was kept.
 
-Each decision depends on the one before, which no window function can express. To split a busy
-key over many tasks all the same, its events are cut into slices. A slice is summed up by a few
+An event that follows a pause is always kept, and opens a burst. Window functions settle the bursts
+that end within their first event's pause, which are nearly all.
+
+In a longer burst each decision depends on the one before, which no window can express. To split a
+busy key over many tasks all the same, its events are sliced. A slice is summed up by a few
 *steps*: "if you are ready by this time, you leave the slice busy until that time". Steps obey the
 same rule as events, so running the procedure on them tells each slice in which state it begins.
 """
@@ -26,6 +29,33 @@ _ALWAYS = -(2**63)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def with_kept_until(events: DataFrame) -> DataFrame:
+    """Add `kept_until`: an event's own `busy_until` if it is kept, else that of its suppressor.
+
+    The events are as for `with_ready_time`, which gets only the long bursts and those at the edge
+    of a slice.
+    """
+    slicing = Slicing.of(events, ["key"], ["at"])
+    piece = "PARTITION BY key, slice"
+    opening = f"IF(at < lag(busy_until) OVER ({piece} ORDER BY at), NULL, busy_until)"
+    is_long = f"max(at) OVER ({piece}, kept_until) >= kept_until"
+    is_at_edge = f"kept_until IN (min(kept_until) OVER ({piece}), max(kept_until) OVER ({piece}))"
+    bursts = checkpointed(
+        slicing.assign(events)
+        .selectExpr("*", f"{opening} AS opening")
+        .selectExpr("*", f"max(opening) OVER ({piece} ORDER BY at) AS kept_until")
+        .selectExpr(
+            *events.columns,
+            "kept_until",
+            f"{is_long} OR {slicing.is_cut_key} AND {is_at_edge} AS is_unsettled",
+        )
+    )
+    walked = with_ready_time(bursts.where("is_unsettled").select(*events.columns)).selectExpr(
+        *events.columns, "IF(at >= ready, busy_until, ready) AS kept_until"
+    )
+    return bursts.where("NOT is_unsettled").drop("is_unsettled").unionByName(walked)
+
+
 def with_ready_time(events: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """Add `ready`: the `busy_until` of the last event kept before this one in its `key`.
 

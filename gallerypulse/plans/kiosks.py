@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import first_that_applies, named, struct
-from gallerypulse.operators.debounce import with_ready_time
+from gallerypulse.operators.debounce import with_kept_until
+from gallerypulse.operators.decoding import with_fenced_columns, with_fields
 from gallerypulse.operators.ordering import Running, with_running
-from gallerypulse.operators.spans import cell_spans, merge_spans
-from gallerypulse.operators.validation import REJECT_REASONS, without_broker_errors
-from gallerypulse.plans.messages import judged_messages, valid_events
+from gallerypulse.operators.spans import cell_spans
+from gallerypulse.operators.validation import REJECT_REASONS, reject_reason, without_broker_errors
+from gallerypulse.plans.messages import judged_messages, read_messages, valid_events
 from gallerypulse.runtime import checkpointed
 from gallerypulse.schema import KIOSK_MESSAGES
 from gallerypulse.settings import EXTRACT_RULES, Rules
@@ -36,17 +37,14 @@ def kiosk_reject_profile(
         judged_messages(spark, source, rules)
         .where("kiosk_key IS NOT NULL")
         .selectExpr("kiosk_key", "message_id", "reject_reason")
+        .distinct()
     )
-    earlier = {
-        "previous_id": Running("max", "message_id"),
-        "valid_before": Running("sum", "int(reject_reason IS NULL)"),
-    }
+    earlier = {"valid_before": Running("sum", "int(reject_reason IS NULL)")}
     # Rejects in a row have the same number of valid messages before them.
     run = named(run="IF(reject_reason IS NULL, NULL, valid_before)")
     by_reason = {reason: f"count_if(reject_reason = '{reason}')" for reason in REJECT_REASONS}
     runs = (
         with_running(verdicts, ["kiosk_key"], ["message_id"], earlier)
-        .where("message_id IS DISTINCT FROM previous_id")
         .groupBy("kiosk_key", *run)
         .agg(*named(messages="count(*)", rejected="count(reject_reason)", **by_reason))
     )
@@ -93,22 +91,49 @@ def kiosk_clock_faults(
     source: Source,
     rules: Rules = EXTRACT_RULES,
     reset_beyond: timedelta = timedelta(days=365),
-    gap: timedelta = timedelta(days=3),
+    jump: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Find the spells in which a kiosk's clock ran ahead or was reset, and by how much.
 
-    Such presses are valid, so they are stored under a wrong time. A spell ends after `gap` without
-    one. The fastest delivery shows the clock's error best; adding `correction_us` undoes it.
+    Every readable time counts, also that of a rejected message. A spell ends when a message
+    arrives on time, or when the clock's error changes by more than `jump`. A message that is merely
+    late says nothing about the clock. The fastest delivery shows the error best, and adding
+    `correction_us` undoes it. `valid_messages` were accepted, and so stored under a wrong time.
     """
+    tolerance = utc.micros(rules.clock_tolerance)
     faults = {
-        "ahead": f"{DELAY_US} < -{utc.micros(rules.clock_tolerance)}",
-        "reset": f"{DELAY_US} > {utc.micros(reset_beyond)}",
+        "ahead": f"delay_us < -{tolerance}",
+        "reset": f"delay_us > {utc.micros(reset_beyond)}",
     }
-    columns = named(fault=first_that_applies(faults), delay_us=DELAY_US, time_at="received_at")
-    mistimed = valid_events(spark, source, rules).select("message_id", "kiosk_key", *columns)
-    key = ["kiosk_key", "fault"]
-    cells = cell_spans(mistimed.dropna().distinct(), key, gap, n="count(*)", least="min(delay_us)")
-    return merge_spans(cells, key, gap, messages="sum(n)", correction_us="min(least)")
+    fields = with_fields(read_messages(spark, source).where("kiosk_key IS NOT NULL"))
+    key, order = ["kiosk_key"], ["received_at", "message_id"]
+    readings = checkpointed(
+        with_fenced_columns(fields, delay_us=DELAY_US, is_valid=f"{reject_reason(rules)} IS NULL")
+        .selectExpr(*key, *order, "delay_us", "is_valid", f"{first_that_applies(faults)} AS fault")
+        .where(f"fault IS NOT NULL OR delay_us <= {tolerance}")
+        .distinct()
+    )
+    previous = {"previous": Running("max", f"struct({', '.join(order)}, delay_us, fault)")}
+    same_error = f"abs(delay_us - previous.delay_us) <= {utc.micros(jump)}"
+    continues = f"previous.fault = fault AND {same_error}"
+    mistimed = checkpointed(
+        with_running(readings, key, order, previous)
+        .where("fault IS NOT NULL")
+        .selectExpr(*readings.columns, f"IF({continues}, 0, 1) AS opens_spell")
+    )
+    measures = named(
+        started_at="min(received_at)",
+        ended_at="max(received_at)",
+        messages="count(*)",
+        valid_messages="count_if(is_valid)",
+        correction_us="min(delay_us)",
+    )
+    return (
+        with_running(mistimed, key, order, {"opened_before": Running("sum", "opens_spell")})
+        .groupBy(*key, "fault", *named(spell="opened_before + opens_spell"))
+        .agg(*measures)
+        .drop("spell")
+    )
 
 
 def kiosk_silences(
@@ -150,10 +175,10 @@ def debounce_presses(
             "inline(array(array_min(buttons)))",
         )
     )
-    kept_at = f"timestamp_micros(IF(at >= ready, at, ready - {utc.micros(pause)}))"
-    kept = {name: f"max({name}) FILTER (WHERE at >= ready)" for name in button}
+    kept_at = f"timestamp_micros(kept_until - {utc.micros(pause)})"
+    kept = {name: f"max({name}) FILTER (WHERE busy_until = kept_until)" for name in button}
     return (
-        with_ready_time(instants)
+        with_kept_until(instants)
         .groupBy(*named(kiosk_key="key", time_at=kept_at))
         .agg(*named(**kept, suppressed="sum(presses) - 1"))
     )

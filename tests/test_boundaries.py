@@ -2,7 +2,12 @@
 
 from datetime import timedelta
 
-from gallerypulse.plans.kiosks import debounce_presses, kiosk_delivery_delay, kiosk_silences
+from gallerypulse.plans.kiosks import (
+    debounce_presses,
+    kiosk_clock_faults,
+    kiosk_delivery_delay,
+    kiosk_silences,
+)
 from gallerypulse.plans.reports import request_spike_days, weekly_top_exhibitions
 from tests.builders import DIMENSIONS, MICROSECOND, NOON, NOW, RATING_IDS, data_folder, payload
 
@@ -32,6 +37,24 @@ def test_delay_positions_round_up_and_five_minutes_is_not_ahead(spark, tmp_path)
     assert found == [("k", 21, -300_000_001, 11, 20, 21, 1)]
 
 
+def test_each_planted_clock_fault_is_one_spell_with_its_own_correction(spark, tmp_path):
+    to_1970, to_2000 = (NOON - NOON.replace(year, 1, 1) for year in (1970, 2000))
+    to_midnight, year_ahead = to_2000 + timedelta(hours=12), timedelta(days=-365)
+    on_time, late = timedelta(0), timedelta(days=9)
+    errors = [to_1970, to_1970, to_2000, late, to_2000, on_time, to_2000, year_ahead, to_midnight]
+    sent = [NOON + timedelta(minutes=minute) for minute in range(len(errors))]
+    feed = numbered([("k", at, payload(at - error), None) for at, error in zip(sent, errors)])
+    spells = kiosk_clock_faults(spark, data_folder(tmp_path, kiosk_messages=feed * 2))
+    found = spells.orderBy("started_at").drop("kiosk_key", "started_at", "ended_at")
+    assert [(*row[:3], row.correction_us * MICROSECOND) for row in found.collect()] == [
+        ("reset", 2, 2, to_1970),
+        ("reset", 2, 2, to_2000),
+        ("reset", 1, 1, to_2000),
+        ("ahead", 1, 0, year_ahead),
+        ("reset", 1, 0, to_midnight),
+    ]
+
+
 def test_suppressed_presses_do_not_restart_the_wait(spark, tmp_path):
     moments = [NOON + timedelta(seconds=second) for second in (0, 2, 4, 6, 7)]
     feed = numbered([("k", NOON, payload(moment), None) for moment in moments])

@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from gallerypulse.operators import debounce
 from gallerypulse.operators.bloom import BloomFilter
 from gallerypulse.operators.components import connected_components
-from gallerypulse.operators.debounce import with_ready_time
+from gallerypulse.operators.debounce import with_kept_until, with_ready_time
 from gallerypulse.operators.frames import join_on_key
 from gallerypulse.operators.novelty import absent_from
 from gallerypulse.operators.numbering import with_serial_numbers
@@ -91,6 +92,24 @@ def test_debouncing_equals_one_sequential_pass(spark, pause):
     assert sorted(map(tuple, kept.collect())) == sorted(expected)
 
 
+def test_only_long_bursts_and_the_edges_of_slices_are_walked_in_python(cramped, monkeypatch):
+    instants = sorted([*range(0, 9_000, 10), *range(1, 9_000, 50), 4_002, 4_004, 4_006])
+    expected, ready, walked = [], 0, []
+    for at in instants:
+        ready = at + 3 if at >= ready else ready
+        expected.append((at, ready))
+
+    def counting(events, *slice_rows):
+        walked.append(events.count())
+        return with_ready_time(events, *slice_rows)
+
+    monkeypatch.setattr(debounce, "with_ready_time", counting)
+    content = [("k", at, at + 3) for at in instants]
+    events = frame(cramped, "key STRING, at BIGINT, busy_until BIGINT", content)
+    assert sorted(with_kept_until(events).select("at", "kept_until").collect()) == expected
+    assert 5 <= walked[0] < len(instants) / 8
+
+
 def test_a_very_long_chain_is_one_component(spark):
     components = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
     assert components.groupBy("component").count().collect() == [(0, 20_000)]
