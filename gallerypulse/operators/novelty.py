@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,11 @@ from gallerypulse.functions.expressions import named
 from gallerypulse.operators.frames import join_on_key
 from gallerypulse.settings import BROADCAST_KEYS
 
-_MOST_RANGES = 50
+# A whole backlog is dense, but for the presses of wrong clocks, so a few ranges describe it.
+BACKLOG_RANGES = 8
+_MOST_RANGES = 256
+_GAPS_PER_DAY = 16
+_CELL = timedelta(minutes=10)
 
 
 @dataclass(frozen=True)
@@ -21,7 +26,7 @@ class Footprint:
     """Where a batch lies in time. Days and microseconds are counted from the epoch."""
 
     rows_by_day: Mapping[int, int]
-    first_and_last_of_days: Sequence[tuple[int, int]]
+    ranges: Sequence[tuple[int, int]]
 
     @property
     def rows(self) -> int:
@@ -39,22 +44,55 @@ class Footprint:
     def covers(self) -> str:
         """An SQL condition that every `time_at` of the batch meets.
 
-        It lets a reader skip the parts of a day, usually nearly all, that the batch is not in.
+        It lets a reader skip the history between the batch's dense part and its late presses.
         """
-        if len(self.first_and_last_of_days) > _MOST_RANGES:
-            return "true"
-        return " OR ".join(
-            f"time_at >= timestamp_micros({first}) AND time_at <= timestamp_micros({last})"
-            for first, last in self.first_and_last_of_days
-        )
+        return _in_any(self.ranges) if self.ranges else "false"
+
+
+def _in_any(ranges: Sequence[tuple[int, int]]) -> str:
+    """A balanced tree of comparisons, of which a row needs few and which Parquet can apply."""
+    if len(ranges) == 1:
+        first, last = ranges[0]
+        return f"(time_at >= timestamp_micros({first}) AND time_at <= timestamp_micros({last}))"
+    earlier, later = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    middle = f"timestamp_micros({later[0][0]})"
+    before, after = f"time_at < {middle}", f"time_at >= {middle}"
+    return f"({before} AND {_in_any(earlier)} OR {after} AND {_in_any(later)})"
 
 
-def footprint(presses: DataFrame) -> Footprint:
-    """Measure a batch. The result is bounded by the calendar, however many rows there are."""
+def footprint(presses: DataFrame, most_ranges: int = _MOST_RANGES) -> Footprint:
+    """Measure the rows that have a time. The result is bounded by the calendar, not by them.
+
+    Its ranges are what remains of the batch's span when the widest gaps are cut out.
+    """
     ends = named(first="unix_micros(min(time_at))", last="unix_micros(max(time_at))")
-    by_day = presses.groupBy(*named(day=utc.cell("time_at", utc.DAY)))
-    days = by_day.agg(*named(n="count(*)"), *ends).collect()
-    return Footprint({row.day: row.n for row in days}, [(row.first, row.last) for row in days])
+    cells = (
+        presses.where("time_at IS NOT NULL")
+        .groupBy(*named(day=utc.cell("time_at", utc.DAY), cell=utc.cell("time_at", _CELL)))
+        .agg(*named(n="count(*)"), *ends)
+    )
+    between_cells = """zip_with(slice(cells, 1, size(cells) - 1), slice(cells, 2, size(cells)),
+        (one, next) -> array(next.first - one.last, one.last, next.first))"""
+    days = sorted(
+        cells.groupBy("day")
+        .agg(*named(n="sum(n)", cells="sort_array(collect_list(struct(first, last)))"))
+        .selectExpr(
+            "day",
+            "n",
+            "cells[0].first AS first",
+            "element_at(cells, -1).last AS last",
+            f"slice(sort_array({between_cells}, false), 1, {_GAPS_PER_DAY}) AS gaps",
+        )
+        .collect()
+    )
+    if not days:
+        return Footprint({}, [])
+    gaps = [gap for day in days for gap in day.gaps]
+    gaps += [[later.first - day.last, day.last, later.first] for day, later in pairwise(days)]
+    widest = sorted((gap for gap in gaps if gap[0] > utc.micros(_CELL)), reverse=True)
+    inner_edges = sorted(edge for gap in widest[: most_ranges - 1] for edge in gap[1:])
+    edges = [days[0].first, *inner_edges, days[-1].last]
+    return Footprint({row.day: row.n for row in days}, list(zip(edges[::2], edges[1::2])))
 
 
 def absent_from(
@@ -67,6 +105,9 @@ def absent_from(
     """
     known = history.selectExpr(*key)
     if row_count > BROADCAST_KEYS.of(rows.sparkSession):
-        return join_on_key(rows, known.distinct(), key, "left_anti")
+        # As one struct, the key hashes alike in both steps, so that they share a shuffle.
+        whole_key = f"struct({', '.join(key)})"
+        distinct = known.selectExpr(f"{whole_key} AS known_key").distinct()
+        return rows.join(distinct, F.expr(f"{whole_key} = known_key"), "left_anti")
     matches = join_on_key(known, F.broadcast(rows.selectExpr(*key)), key, "left_semi").distinct()
     return join_on_key(rows, F.broadcast(matches), key, "left_anti")

@@ -90,12 +90,29 @@ def salted_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
     Only those keys' rows of `other` are replicated. The salt is a row's input partition, which
     also separates rows that are exact copies of each other.
     """
+    salted, replicated, salted_key = _with_salt(rows, other, key)
+    return join_on_key(salted, replicated, salted_key, how).drop("salt")
+
+
+def salted_anti_join(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key `known` lacks; a null matches nothing. Keys may be hot on both sides.
+
+    `known` is shuffled once, after each task has removed its own repeats.
+    """
+    salted, replicated, salted_key = _with_salt(rows, known.select(*key), key)
+    return salted.join(replicated.distinct(), salted_key, "left_anti").select(*rows.columns)
+
+
+def _with_salt(
+    rows: DataFrame, other: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their join key, which gains a `salt` if any key could be hot."""
     if rows.select(*key).dtypes != other.select(*key).dtypes:
         raise TypeError("both sides need the same key types to agree on which keys are hot")
     slicing = Slicing.of(rows, key)
     if not slicing.cuts:
-        return join_on_key(rows, other, key, how)
+        return rows, other, list(key)
     salts = f"IF({slicing.is_cut_key}, {min(_MOST_SALTS, len(slicing.cuts) + 1)}, 1)"
     salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS salt")
     replicated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    return join_on_key(salted, replicated, [*key, "salt"], how).drop("salt")
+    return salted, replicated, [*key, "salt"]

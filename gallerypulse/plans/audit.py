@@ -6,6 +6,7 @@ from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import first_that_applies, named, total
 from gallerypulse.operators import transform
 from gallerypulse.operators.lookups import Lookups
+from gallerypulse.operators.novelty import BACKLOG_RANGES, footprint
 from gallerypulse.operators.slicing import salted_join
 from gallerypulse.operators.transform import IS_MATCHED
 from gallerypulse.operators.validation import EVENT_KEY, only_valid, validate
@@ -16,15 +17,21 @@ from gallerypulse.settings import EXTRACT_RULES, Rules
 from gallerypulse.sources.tables import Source, Tables, open_tables, read_for_decoding
 
 
-def _against_store(presses: DataFrame, tables: Tables, origin: str) -> DataFrame:
+def _stored_near(presses: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    """The stored presses at the feed's sites and times. The scan skips all others."""
+    sites = f"exhibition_id >= {rules.lowest_site} AND exhibition_id <= {rules.highest_site}"
+    times = footprint(presses, BACKLOG_RANGES).covers()
+    return tables.stored_presses().where(f"{sites} AND {times}")
+
+
+def _against_store(presses: DataFrame, stored: DataFrame, origin: str) -> DataFrame:
     """One row per press of feed or store, with its lowest `first_origin` and `stored_id`.
 
     A union and an aggregation take the place of a full outer join: one shuffle, before which
     the copies of a press have already been combined.
     """
-    stored = tables.stored_presses().where("time_at IS NOT NULL")
     return (
-        presses.unionByName(stored, allowMissingColumns=True)
+        presses.unionByName(stored.where("time_at IS NOT NULL"), allowMissingColumns=True)
         .groupBy(*PRESS_KEY)
         .agg(*named(first_origin=f"min({origin})", stored_id="min(fact_id)"))
     )
@@ -51,7 +58,8 @@ def message_lineage(spark: SparkSession, source: Source, rules: Rules = EXTRACT_
         ).distinct()
     )
     carriers = messages.where("outcome IS NULL").selectExpr("message_id", *PRESS_KEY)
-    presses = _against_store(carriers, tables, "message_id").where("first_origin IS NOT NULL")
+    stored = _stored_near(carriers, tables, rules)
+    presses = _against_store(carriers, stored, "message_id").where("first_origin IS NOT NULL")
     repeats = {"already_stored": "stored_id IS NOT NULL", "duplicate": "first_origin < message_id"}
     followed = salted_join(carriers, presses, PRESS_KEY, "inner").selectExpr(
         "message_id",
@@ -71,8 +79,9 @@ def feed_batch_ledger(
     judged = judged_messages(spark, tables, rules).selectExpr("*", f"{FEED_BATCH_ID} AS batch_id")
     routed = transform.route_messages(judged, Lookups.of(tables))
     tally = checkpointed(transform.tally(routed, ["batch_id"]))
+    presses = transform.matched_presses(tally, "batch_id")
     insertions = (
-        _against_store(transform.matched_presses(tally, "batch_id"), tables, "batch_id")
+        _against_store(presses, _stored_near(presses, tables, rules), "batch_id")
         .where("stored_id IS NULL")
         .selectExpr("first_origin AS batch_id", "true AS is_insertion")
     )
@@ -94,7 +103,8 @@ def reconcile_feed_with_store(
     """Count per day the presses that were never loaded, and the facts with no message."""
     tables = open_tables(spark, source)
     routed = transform.route_messages(judged_messages(spark, tables, rules), Lookups.of(tables))
-    presses = _against_store(transform.matched_presses(routed, "message_id"), tables, "message_id")
+    in_feed = transform.matched_presses(routed, "message_id")
+    presses = _against_store(in_feed, tables.stored_presses(), "message_id")
     counts = named(
         in_both="count_if(first_origin IS NOT NULL AND stored_id IS NOT NULL)",
         feed_only="count_if(stored_id IS NULL)",
