@@ -13,6 +13,7 @@ from gallerypulse.plans import (
     kiosks,
     loads,
     messages,
+    migration,
     presses,
     reports,
     sketches,
@@ -22,6 +23,7 @@ from gallerypulse.streaming import etl, landing, monitors, press_log, ratings, r
 
 _JOBS = (
     etl.stream_etl,
+    etl.stream_dead_letters,
     ingest.batch_etl,
     loads.backfill_presses,
     loads.load_both_facts,
@@ -30,6 +32,7 @@ _JOBS = (
     loads.assign_surrogate_keys,
     upkeep.setup_warehouse,
     upkeep.reset_facts,
+    migration.migrate_warehouse,
     upkeep.table_scan,
     upkeep.resolve_dimension_keys,
     upkeep.register_exhibitions,
@@ -78,6 +81,7 @@ _JOBS = (
     incidents.linked_emergencies,
     landing.stream_source,
     press_log.stream_dedup,
+    monitors.stream_micro_batches,
     monitors.stream_quality_counters,
     monitors.stream_kiosk_status,
     ratings.stream_hourly_ratings,

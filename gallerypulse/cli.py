@@ -50,7 +50,7 @@ _LOGIN_VARIABLES = {"user": "GALLERYPULSE_DB_USER", "password": "GALLERYPULSE_DB
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> FactStore:
     if options.warehouse:
-        return Warehouse(spark, options.warehouse)
+        return Warehouse(spark, options.warehouse, _rules(options))
     if not options.jdbc_url:
         raise SystemExit("this needs --warehouse or --jdbc-url")
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
@@ -92,6 +92,11 @@ def reset(spark: SparkSession, options: argparse.Namespace) -> None:
     _store(spark, options).reset_facts()
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of both fact tables, while nothing loads them."""
+    _store(spark, options).compact_facts()
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the feed into the fact tables until interrupted."""
     job = StreamEtl(
@@ -119,6 +124,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     if not options.folder and job.__annotations__["source"] is str:
         raise SystemExit(f"{options.job} streams the messages of a data folder; give it --folder")
     settings = {"rules": _rules(options)} if _accepts(job, "rules") else {}
+    if options.folder and options.jdbc_url and _accepts(job, "database"):
+        settings["database"] = _store(spark, options)
+    elif _accepts(job, "database"):
+        raise SystemExit(f"{options.job} loads a --folder into a --jdbc-url; give it both")
+    elif bool(options.folder) == bool(options.warehouse or options.jdbc_url):
+        raise SystemExit(f"{options.job} reads one of --folder, --warehouse and --jdbc-url")
     for name in ("work_dir", "train_before"):
         if value := getattr(options, name):
             if not _accepts(job, name):
@@ -146,8 +157,7 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _add_store_options(command: argparse.ArgumentParser, required: bool = True) -> Callable:
-    """Returns a function that adds a further alternative."""
+def _add_store_options(command: argparse.ArgumentParser, required: bool = True) -> None:
     command.add_argument(
         "--table-name",
         nargs=2,
@@ -159,7 +169,6 @@ def _add_store_options(command: argparse.ArgumentParser, required: bool = True)
     add = command.add_mutually_exclusive_group(required=required).add_argument
     add("--warehouse", help="folder of the Parquet warehouse")
     add("--jdbc-url", help=f"database; logs in with {' and '.join(_LOGIN_VARIABLES.values())}")
-    return add
 
 
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
@@ -194,12 +203,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--work-dir", required=True, help="where refused entries are reported")
 
     _add_store_options(add_command(reset))
+    _add_store_options(add_command(compact))
 
     command = add_command(stream)
     _add_feed_options(command)
     _add_store_options(command)
     for option, default, meaning in (
-        ("--batch-size", Batching.size, "waiting messages that release a batch"),
+        ("--batch-size", Batching.size, "waiting messages of a topic that release a batch"),
         ("--max-wait", Batching.max_wait_seconds, "seconds after which a smaller one is released"),
     ):
         command.add_argument(option, type=_at_least_one, default=default, help=meaning)
@@ -212,7 +222,8 @@ def build_parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     command = add_command(run, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     command.add_argument("job", choices=JOBS, metavar="job")
-    _add_store_options(command)("--folder", help="data folder with one <table>.parquet per table")
+    _add_store_options(command, required=False)
+    command.add_argument("--folder", help="data folder with one <table>.parquet per table")
     command.add_argument("--work-dir", help="where the job keeps the tables that it writes")
     command.add_argument("--train-before", type=_moment, help="end of a model's training data")
     command.add_argument("--output", help="new folder for the result")

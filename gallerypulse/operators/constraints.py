@@ -177,17 +177,21 @@ def fault_counts(rows: DataFrame, table: Table, rules: Rules) -> DataFrame:
     return union_all(found).selectExpr(f"'{table.name}' AS table_name", "*")
 
 
-def staged_with_fault(tables: Tables, staging: Table, rules: Rules) -> DataFrame:
-    """A staging table with `fault`: why a row cannot be stored, or null if it can.
+def with_fault(
+    rows: DataFrame, table: Table, parents: Tables, rules: Rules, needs_time: bool = True
+) -> DataFrame:
+    """Add `fault` to rows of a fact or staging table: why one cannot be stored, or null if it can.
 
     Stored history may lack times, but a new row may not: it could never be recognised again.
+    A reference is checked if `parents` has its table.
     """
-    rows = tables.read(staging)
-    faults = {"time_at is missing": "time_at IS NULL", **row_faults(staging.fields, rules)}
-    for field in staging.fields:
-        if field.parent:
+    fields, checked = [field for field in table.fields if field.name in rows.columns], rows
+    faults = {"time_at is missing": "time_at IS NULL"} if needs_time else {}
+    faults |= row_faults(fields, rules)
+    for field in fields:
+        if field.parent and parents.has(field.parent):
             known = f"known_{field.name}"
-            parent = tables.read(field.parent).selectExpr(f"{field.parent.id_column} AS {known}")
-            rows = rows.join(parent, F.expr(f"{field.name} = {known}"), "left")
+            parent = parents.read(field.parent).selectExpr(f"{field.parent.id_column} AS {known}")
+            checked = checked.join(parent, F.expr(f"{field.name} = {known}"), "left")
             faults[f"{field.name} is unknown"] = f"{known} IS NULL"
-    return rows.selectExpr(*staging.columns, f"{first_that_applies(faults)} AS fault")
+    return checked.selectExpr(*rows.columns, f"{first_that_applies(faults)} AS fault")

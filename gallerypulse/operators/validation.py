@@ -26,6 +26,9 @@ REJECT_REASONS = (
     "site_out_of_range",
 )
 
+# The reason of a record that is no message at all.
+BROKER_ERROR = "broker_error"
+
 # What a valid message says. Messages that agree in these columns carry the same press.
 EVENT_KEY = ("time_at", "site", "val", "request_type")
 
@@ -114,6 +117,12 @@ def validate(messages: DataFrame, rules: Rules) -> DataFrame:
     return judge(with_fields(messages), rules, [*messages.columns, "at_text"])
 
 
+def validate_records(records: DataFrame, rules: Rules) -> DataFrame:
+    """Like `validate`, for a whole feed: an error report of the broker is rejected as such."""
+    reason = f"IF(broker_error IS NULL, reject_reason, '{BROKER_ERROR}') AS reject_reason"
+    return validate(records, rules).selectExpr("* EXCEPT (reject_reason)", reason)
+
+
 def only_valid(judged: DataFrame) -> DataFrame:
     """The valid rows of `validate`."""
     return judged.where("reject_reason IS NULL")

@@ -1,27 +1,31 @@
 """Set the warehouse up, register exhibitions, reset, profile and export it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import named, struct, total
 from gallerypulse.operators import lookups
-from gallerypulse.operators.frames import ddl_of, literal_rows, no_rows, union_all
+from gallerypulse.operators.frames import join_on_key, literal_rows, no_rows, union_all
 from gallerypulse.operators.intake import review_entries, with_dimension_keys
 from gallerypulse.operators.numbering import with_serial_numbers
+from gallerypulse.plans.ingest import warehouse_with_history
 from gallerypulse.plans.loads import load_sound_batches
 from gallerypulse.runtime import checkpointed, map_concurrently, scratch_folder
 from gallerypulse.schema import (
     DEPARTMENTS,
-    DIMENSION_TABLES,
     EXHIBITION_INTAKE,
     EXHIBITIONS,
+    FACTS,
     FLOORS,
+    LOOKUP_TABLES,
     STORED_TABLES,
     Field,
     Table,
 )
 from gallerypulse.settings import EXTRACT_RULES, Rules
-from gallerypulse.sources.parquet import DailyFolders, publish
+from gallerypulse.sources.parquet import FILE_BYTES, export, publish
 from gallerypulse.sources.tables import Source, Tables, open_tables
 from gallerypulse.sources.warehouse import FactStore, Warehouse
 
@@ -40,19 +44,20 @@ def _accepted(reviewed: DataFrame) -> DataFrame:
     return reviewed.where("status = 'inserted'").selectExpr(*EXHIBITIONS.columns)
 
 
+def renumbered(tables: Tables, table: Table) -> DataFrame:
+    """A lookup with ids from 1 in the order of its `old_id`."""
+    old = tables.read(table).withColumnRenamed(table.id_column, "old_id")
+    return with_serial_numbers(old, ["old_id"], table.id_column).select(*table.columns, "old_id")
+
+
 def set_up(tables: Tables, store: FactStore, rules: Rules, work_dir: str) -> None:
     """Create a store's tables afresh, and fill its dimensions from the given tables.
 
     The lookups are renumbered from 1. Exhibitions come from the intake; the entries that cannot
     be stored go to the table `refused_exhibitions` in `work_dir`.
     """
-
-    def renumbered(table: Table) -> DataFrame:
-        old = tables.read(table).withColumnRenamed(table.id_column, "old_id")
-        return with_serial_numbers(old, ["old_id"], table.id_column).selectExpr(*table.columns)
-
-    small = [table for table in DIMENSION_TABLES if table != EXHIBITIONS]
-    dimensions = dict(zip(small, map_concurrently(tables.spark, renumbered, small)))
+    numbered = map_concurrently(tables.spark, partial(renumbered, tables), LOOKUP_TABLES)
+    dimensions = {table: rows.drop("old_id") for table, rows in zip(LOOKUP_TABLES, numbered)}
     intake = tables.read(EXHIBITION_INTAKE)
     keyed = with_dimension_keys(intake, dimensions[FLOORS], dimensions[DEPARTMENTS])
     reviewed = checkpointed(review_entries(keyed, no_rows(tables.spark, EXHIBITIONS.ddl), rules))
@@ -100,8 +105,7 @@ def reset_facts(
 ) -> DataFrame:
     """Empty the fact tables, restart their ids and load the staged batches; count every table."""
     tables = open_tables(spark, source)
-    warehouse = Warehouse(spark, work_dir or scratch_folder(spark, "warehouse"))
-    warehouse.adopt(tables, STORED_TABLES)
+    warehouse = warehouse_with_history(tables, rules, work_dir)
     sizes = {"before": _table_sizes(warehouse, "before")}
     warehouse.reset_facts()
     sizes["after_reset"] = _table_sizes(warehouse, "after_reset")
@@ -118,6 +122,36 @@ def reset_facts(
     )
 
 
+def compact_warehouse(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge both fact tables' small files; report each week's rows, and files before and after."""
+
+    def weeks(**measures: str) -> DataFrame:
+        rows = union_all(
+            warehouse.read(fact.stored).selectExpr(
+                f"'{fact.name}' AS fact",
+                f"{utc.week_start('time_at')} AS week_start",
+                f"{fact.stored.id_column} AS id",
+                "time_at",
+                "input_file_name() AS file",
+            )
+            for fact in FACTS
+        )
+        return checkpointed(rows.groupBy("fact", "week_start").agg(*named(**measures)))
+
+    before = weeks(files_before="count(DISTINCT file)")
+    warehouse.compact_facts(file_bytes)
+    contents = {
+        "n_rows": "count(*)",
+        "min_id": "min(id)",
+        "max_id": "max(id)",
+        "latest_at": "max(time_at)",
+    }
+    after = weeks(**contents, files_after="count(DISTINCT file)")
+    return join_on_key(after, before, ["fact", "week_start"], "inner").select(
+        "fact", "week_start", *contents, "files_before", "files_after"
+    )
+
+
 def _cell(field: Field) -> str:
     """A value as a number or as text, so that columns of every type fit one aggregation."""
     as_number = {"TIMESTAMP": "unix_micros({})", "DATE": "unix_date({})", "STRING": "NULL"}
@@ -158,8 +192,8 @@ def export_wide_facts(
 ) -> DataFrame:
     """Write both facts with all their dimensions for dashboards, and read them back.
 
-    The export is the table `wide_facts` in `work_dir`, with one folder per day. It replaces the
-    one before.
+    The export is the plain Parquet folder `wide_facts` in `work_dir`, with one subfolder per day.
+    It takes the place of the one before.
     """
     tables = open_tables(spark, source)
     work_dir = work_dir or scratch_folder(spark, "export")
@@ -178,6 +212,4 @@ def export_wide_facts(
             "kind_label",
         )
     )
-    export = DailyFolders(spark, f"{work_dir}/wide_facts", ddl_of(wide))
-    export.replace(wide)
-    return export.read().selectExpr(*wide.columns)
+    return export(wide, f"{work_dir}/wide_facts", split_by="event_date")

@@ -151,7 +151,8 @@ FACTS = (RATING, REQUEST)
 PRESS_KEY = ("fact", "time_at", "exhibition_id", "kind_id")
 
 # Parents come before their children.
-DIMENSION_TABLES = (FLOORS, DEPARTMENTS, RATING_KINDS, REQUEST_KINDS, EXHIBITIONS)
+LOOKUP_TABLES = (FLOORS, DEPARTMENTS, RATING_KINDS, REQUEST_KINDS)
+DIMENSION_TABLES = (*LOOKUP_TABLES, EXHIBITIONS)
 FACT_TABLES = (RATING.stored, REQUEST.stored)
 STORED_TABLES = DIMENSION_TABLES + FACT_TABLES
 INCOMING_TABLES = (

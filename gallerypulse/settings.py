@@ -65,7 +65,8 @@ VISITOR_ZONE = ZoneInfo("Europe/London")
 class Batching:
     """A batch is released once `size` messages wait, or after `max_wait_seconds`.
 
-    The size is a threshold and not a cap: everything that is waiting goes into the batch.
+    The size is a threshold and not a cap: everything that is waiting goes into the batch. Kafka
+    applies both settings. A folder's batches go by the wait alone.
     """
 
     size: int = 100

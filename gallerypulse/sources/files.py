@@ -31,6 +31,16 @@ class Location:
         """The existing paths that this pattern matches."""
         return [found.getPath().toString() for found in self._files.globStatus(self._path) or []]
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file that this pattern matches."""
+        matching = self._files.globStatus(self._path) or []
+        return {found.getPath().toString(): found.getLen() for found in matching}
+
+    def rename_to(self, target: Location) -> None:
+        """Give a folder another name, which must not be taken."""
+        if target.matches() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -57,10 +67,6 @@ class Location:
         finally:
             stream.close()
 
-    def remove(self) -> None:
-        """Remove a folder that the caller made in this run."""
-        self._files.delete(self._path, True)
-
     def remove_on_exit(self) -> None:
         """Have a folder that the caller has just made removed when the application ends."""
         self._files.deleteOnExit(self._path)

@@ -6,23 +6,37 @@ job deletes what an earlier run stored.
 """
 
 import secrets
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import named
-from gallerypulse.operators.frames import ddl_of, no_rows
+from gallerypulse.operators.frames import ddl_of, literal_rows, no_rows
 from gallerypulse.sources.files import Location
 
+FILE_BYTES = 128 << 20
+
 _FINISHED = "_FINISHED"
-_MOST_LISTED_DAYS = 1_000
+_MOST_NAMED_WEEKS = 8
+_NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _version_number(path: str) -> int:
     return int(path.removesuffix(f"/{_FINISHED}").rsplit("/v", 1)[1])
 
 
+def _finished_versions(root: Location) -> list[Location]:
+    numbers = sorted(map(_version_number, (root / f"v[0-9]*/{_FINISHED}").matches()))
+    return [root / f"v{number:06d}" for number in numbers]
+
+
+def _next_version(root: Location) -> Location:
+    started = map(_version_number, (root / "v[0-9]*").matches())
+    return root / f"v{max(started, default=0) + 1:06d}"
+
+
 class ParquetTable:
     """A table with a declared schema that can be read, appended to and replaced."""
 
@@ -33,8 +47,8 @@ class ParquetTable:
 
     def folder(self) -> Location | None:
         """The folder of the current version; None if the table was never written."""
-        finished = (self._root / f"v[0-9]*/{_FINISHED}").matches()
-        return self._version(max(map(_version_number, finished))) if finished else None
+        finished = _finished_versions(self._root)
+        return finished[-1] if finished else None
 
     def read(self) -> DataFrame:
         folder = self.folder()
@@ -42,12 +56,12 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, is_arranged: bool = False) -> None:
         """Add rows. If their partitions already suit the table's folders, they are not shuffled."""
-        self._write(rows if is_arranged else self._arranged(rows), self.folder() or self.replace())
+        inbox = self._inbox(self.folder() or self.replace())
+        self._write(rows if is_arranged else self._arranged(rows), inbox)
 
     def replace(self, rows: DataFrame | None = None) -> Location:
         """Make these rows, or none, the table's whole content, and return its new folder."""
-        started = map(_version_number, (self._root / "v[0-9]*").matches())
-        folder = self._version(max(started, default=0) + 1)
+        folder = _next_version(self._root)
         if rows is not None:
             self._write(self._arranged(rows), folder)
         (folder / _FINISHED).touch()
@@ -57,8 +71,8 @@ class ParquetTable:
         """Rewrite the small files of many appends into few large ones."""
         self.replace(self.read())
 
-    def _version(self, number: int) -> Location:
-        return self._root / f"v{number:06d}"
+    def _inbox(self, folder: Location) -> Location:
+        return folder
 
     def _scan(self, folder: Location) -> DataFrame:
         return self.spark.read.schema(self.ddl).parquet(folder.path)
@@ -84,14 +98,20 @@ def publish(rows: DataFrame, root: str) -> DataFrame:
     return table.read()
 
 
-class DailyFolders(ParquetTable):
-    """A table with one `event_date=YYYY-MM-DD` folder per day, for tools outside Spark."""
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", "event_date")
+def export(rows: DataFrame, path: str, split_by: str) -> DataFrame:
+    """Make `path` a plain Parquet folder of these rows for any tool to read, and read them back.
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy("event_date")
+    The rows are written under `<path>_versions` and then renamed into place. The export before
+    them is kept there as a version of its own, so a failure at any point destroys nothing.
+    """
+    spark = rows.sparkSession
+    current, versions = Location(spark, path), Location(spark, f"{path}_versions")
+    fresh = _next_version(versions)
+    rows.hint("rebalance", split_by).write.partitionBy(split_by).parquet(fresh.path)
+    if current.matches():
+        current.rename_to(_next_version(versions))
+    fresh.rename_to(current)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def epoch_week(day: int) -> int:
@@ -104,6 +124,9 @@ class DatedTable(ParquetTable):
 
     Late presses spread each micro-batch over weeks of history. Folders per day would turn it
     into dozens of tiny files, while Parquet's statistics skip unwanted days almost as well.
+
+    Compacting writes some weeks anew into the next numbered folder under `_merges`. Once that is
+    finished, it stands in for those weeks' earlier folders, and takes the appends that follow.
     """
 
     def __init__(self, spark: SparkSession, root: str, ddl: str, dated_by: str) -> None:
@@ -115,25 +138,67 @@ class DatedTable(ParquetTable):
         self.week = utc.cell(from_monday, utc.WEEK)
 
     def read_days(self, days: Collection[int]) -> DataFrame:
-        """At least the rows of these days, counted from the epoch. Other weeks aren't listed."""
+        """The rows of these days, counted from the epoch. Other weeks' files aren't listed."""
         folder = self.folder()
         if not folder or not days:
             return no_rows(self.spark, self.ddl)
-        if len(days) > _MOST_LISTED_DAYS:
-            return self._scan(folder)
-        weeks = ",".join({str(epoch_week(day)) for day in days})
-        paths = (folder / f"epoch_week={{{weeks}}}").matches()
-        if not paths:
-            return no_rows(self.spark, self.ddl)
-        reader = self._reader().option("basePath", folder.path)
-        rows = reader.parquet(*paths).where(f"epoch_day IN ({', '.join(map(str, days))})")
-        return rows.drop("epoch_day", "epoch_week")
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(f"{self.ddl}, epoch_day INT, epoch_week BIGINT")
+        weeks = {str(epoch_week(day)) for day in days}
+        pattern = f"{{{','.join(weeks)}}}" if len(weeks) <= _MOST_NAMED_WEEKS else "*"
+        stored = self._week_folders(folder, pattern)
+        rows = self._read([path for week in weeks for path in stored[week]])
+        return rows.where(f"epoch_day IN ({', '.join(map(str, days))})").drop("epoch_day")
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite just the weeks that have several files of less than half `file_bytes`."""
+        folder = self.folder()
+        while folder and (plan := self._files_after_merging(folder, file_bytes)):
+            stored = self._week_folders(folder)
+            rows = self._read([path for week in plan for path in stored[week]]).drop("epoch_day")
+            counts = [{"week": week, "files": files} for week, files in plan.items()]
+            arranged = (
+                rows.selectExpr("*", f"coalesce(string({self.week}), '{_NO_WEEK}') AS week")
+                .join(literal_rows(self.spark, counts, "week STRING, files INT"), "week")
+                .selectExpr("*", f"pmod(xxhash64({', '.join(rows.columns)}), files) AS file")
+                .repartition(sum(plan.values()), "week", "file")
+            )
+            merge = _next_version(folder / "_merges")
+            self._write(arranged.select(*rows.columns), merge / "merged")
+            (merge / _FINISHED).touch()
+
+    def _files_after_merging(self, folder: Location, file_bytes: int) -> dict[str, int]:
+        plan = {}
+        for week, paths in self._week_folders(folder).items():
+            patterns = (Location(self.spark, path) / "*.parquet" for path in paths)
+            sizes = [size for pattern in patterns for size in pattern.sizes().values()]
+            if sum(2 * size < file_bytes for size in sizes) > 1:
+                plan[week] = min(max(1, sum(sizes) // file_bytes), len(sizes) - 1)
+        return plan
+
+    def _week_folders(self, folder: Location, pattern: str = "*") -> dict[str, list[str]]:
+        """The folders that hold each week's current rows."""
+
+        def weeks_in(parent: Location) -> dict[str, str]:
+            found = (parent / f"epoch_week={pattern}").matches()
+            return {path.rsplit("=", 1)[1]: path for path in found}
+
+        current = defaultdict(list, {week: [path] for week, path in weeks_in(folder).items()})
+        for merge in _finished_versions(folder / "_merges"):
+            current |= {week: [path] for week, path in weeks_in(merge / "merged").items()}
+            for week, path in weeks_in(merge / "appended").items():
+                current[week].append(path)
+        return current
+
+    def _inbox(self, folder: Location) -> Location:
+        merges = _finished_versions(folder / "_merges")
+        return merges[-1] / "appended" if merges else folder
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        ddl = f"{self.ddl}, epoch_day INT"
+        return self.spark.read.schema(ddl).parquet(*paths) if paths else no_rows(self.spark, ddl)
 
     def _scan(self, folder: Location) -> DataFrame:
-        return self._reader().parquet(folder.path).drop("epoch_day", "epoch_week")
+        weeks = self._week_folders(folder).values()
+        return self._read([path for paths in weeks for path in paths]).drop("epoch_day")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing merges small weeks into one task and splits a large week over many.

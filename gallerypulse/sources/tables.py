@@ -22,6 +22,12 @@ def as_presses(rows: DataFrame, fact: Fact, *carried: str) -> DataFrame:
     )
 
 
+def as_fact_rows(presses: DataFrame, fact: Fact) -> DataFrame:
+    """The presses of one fact, in the columns of its natural key."""
+    own = presses.where(f"fact = '{fact.name}'")
+    return own.selectExpr("time_at", "exhibition_id", f"kind_id AS {fact.kind_column}")
+
+
 class Tables(ABC):
     """A place that holds declared tables."""
 
@@ -32,6 +38,10 @@ class Tables(ABC):
     def read(self, table: Table) -> DataFrame:
         """The whole table, with its declared schema."""
 
+    def has(self, table: Table) -> bool:
+        """Whether the table exists. Only a store that was never set up lacks any."""
+        return True
+
     def read_named(self, name: str) -> DataFrame:
         """The table of that name. Any other text is refused."""
         return self.read(table_named(name))

@@ -12,7 +12,7 @@ from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import named
 from gallerypulse.operators.lookups import Lookups
 from gallerypulse.operators.transform import IS_MATCHED, route_presses
-from gallerypulse.operators.validation import only_valid, validate, without_broker_errors
+from gallerypulse.operators.validation import only_valid, validate_records, without_broker_errors
 from gallerypulse.settings import EXTRACT_RULES, Batching, Rules
 from gallerypulse.sources.feed import Feed
 from gallerypulse.sources.parquet import LiveTable
@@ -50,10 +50,10 @@ class QualityCounters(Monitor):
     def prepare(self, records: DataFrame) -> DataFrame:
         groups = named(
             hour_start=utc.cell_start("received_at", utc.HOUR),
-            outcome="IF(broker_error IS NULL, coalesce(reject_reason, 'valid'), 'broker_error')",
+            outcome="coalesce(reject_reason, 'valid')",
         )
         counts = named(messages="count(*)", last_message_id="max(message_id)")
-        return validate(records, self.rules).groupBy(*groups).agg(*counts)
+        return validate_records(records, self.rules).groupBy(*groups).agg(*counts)
 
 
 class KioskStatus(Monitor):
@@ -107,7 +107,7 @@ class SiteCoverage(Monitor):
 
 
 class ReleasedBatches(Monitor):
-    """The batches that the size-or-time rule cuts the feed into."""
+    """The batches that Spark cuts the feed into, and whether each reached the batch size."""
 
     output_mode = "append"
     columns = """batch_id BIGINT, messages BIGINT, reached_size BOOLEAN,
@@ -145,3 +145,10 @@ def stream_kiosk_status(
 ) -> DataFrame:
     """Stream a data folder's feed into one status row per kiosk."""
     return KioskStatus.drained(spark, source, rules).result()
+
+
+def stream_micro_batches(
+    spark: SparkSession, source: str, batching: Batching = Batching()
+) -> DataFrame:
+    """Stream a data folder's feed, and describe each batch. All that is waiting goes into one."""
+    return ReleasedBatches.drained(spark, source, EXTRACT_RULES, batching=batching).result()

@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gallerypulse.cli import build_parser, main
-from tests.builders import deliver, messages, payload
+from gallerypulse.sources.database import embedded_database
+from tests.builders import NOON, RATING_IDS, data_folder, deliver, messages, payload
 
 STREAM = ["stream", "--topic", "t", "--warehouse", "w", "--work-dir", "d"]
 
@@ -40,6 +41,7 @@ def test_setup_stream_report_and_reset(spark, tmp_path):
     command("setup", "--work-dir", tmp_path)
     command("stream", *feed, tmp_path / "load")
     command("stream", *feed, tmp_path / "load", "--compact")
+    command("compact")
     assert stored_presses("loaded") == 2
 
     command("watch", "alerts", *feed, tmp_path / "watch")
@@ -49,3 +51,14 @@ def test_setup_stream_report_and_reset(spark, tmp_path):
     command("reset")
     command("stream", *feed, tmp_path / "load")
     assert stored_presses("reset") == 0
+
+
+def test_a_folder_is_loaded_into_the_named_database_under_its_ids(spark, tmp_path):
+    source = data_folder(tmp_path / "in", rating_staging=[(1, NOON, 1, RATING_IDS[4])])
+    load = ["run", "load_facts_to_database", "--folder", source]
+    with pytest.raises(SystemExit, match="give it both"):
+        main(load, spark)
+    with embedded_database(spark) as database:
+        main(["setup", "--work-dir", str(tmp_path), "--jdbc-url", database.url], spark)
+        main([*load, "--jdbc-url", database.url], spark)
+        assert database.stored_presses().select("kind_id").collect() == [(5,)]

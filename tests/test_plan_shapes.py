@@ -1,13 +1,18 @@
 """Properties of the physical plans that matter on large data."""
 
+import json
 import re
+import time
 
 import pytest
 
 from gallerypulse.catalog import JOBS
 from gallerypulse.operators.novelty import absent_from
+from gallerypulse.operators.ordering import with_running
+from gallerypulse.plans import kiosks
 from gallerypulse.runtime import scratch_folder
 from gallerypulse.settings import BROADCAST_KEYS
+from tests.builders import data_folder, messages
 from tests.support import final_plan
 
 
@@ -58,5 +63,47 @@ def test_a_batch_is_broadcast_only_up_to_the_limit(spark, configure):
     assert "Broadcast" not in final_plan(large)
 
 
+def test_a_large_batch_shuffles_the_history_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_KEYS.conf_key: 10})
+    columns = ("nullif(id % 50, 1) AS a", "id % 3 AS b")
+    batch, history = (spark.range(n).selectExpr(*columns) for n in (20, 99))
+    assert final_plan(absent_from(batch, history, ["a", "b"], 20)).count("Exchange hash") == 2
+
+
+def test_a_preview_shuffles_the_history_once_and_reads_only_the_staged_times(cramped, samples):
+    plan = final_plan(JOBS["new_fact_rows"](cramped, str(samples / "sf0.001")))
+    assert plan.count("Exchange hash") == 2
+    assert len(re.findall(r"PushedFilters: \[(?:Or|[^]]*GreaterThanOrEqual\(time_at)", plan)) == 2
+
+
+@pytest.mark.parametrize("name", ["message_lineage", "feed_batch_ledger"])
+def test_audits_read_only_the_feeds_sites_and_times(plan_of, configure, name):
+    configure({"spark.sql.maxMetadataStringLength": 9_000})
+    pushed = re.findall(r"exhibition_r\w+s\.parquet.*PushedFilters: (.*)", plan_of(name))
+    assert len(pushed) == 2
+    assert all("LessThanOrEqual(exhibition_id,5)" in each for each in pushed)
+    assert all("OrEqual(time_at" in each for each in pushed)
+
+
+def test_redeliveries_are_merged_before_rejects_are_put_in_order(spark, tmp_path, monkeypatch):
+    ordered = []
+
+    def counting(rows, *arguments):
+        ordered.append(rows.count())
+        return with_running(rows, *arguments)
+
+    monkeypatch.setattr(kiosks, "with_running", counting)
+    source = data_folder(tmp_path, kiosk_messages=messages(b"junk", b"more") * 5_000)
+    assert kiosks.kiosk_reject_profile(spark, source).first().longest_run == 2
+    assert ordered == [2]
+
+
+def test_a_payload_with_very_many_keys_is_profiled_in_near_linear_time(spark, tmp_path):
+    wide = json.dumps({f"key {n}": [n] for n in range(60_000)}).encode()
+    source, started = data_folder(tmp_path, kiosk_messages=messages(wide)), time.monotonic()
+    assert JOBS["payload_field_profile"](spark, source).count() == 60_000
+    assert time.monotonic() - started < 60
+
+
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "trial")

@@ -4,16 +4,22 @@ import logging
 from datetime import date, timedelta
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from gallerypulse.operators.novelty import footprint
 from gallerypulse.plans.ingest import batch_etl, batch_log
+from gallerypulse.plans.integrity import stored_constraint_report
 from gallerypulse.plans.loads import backfill_presses, load_both_facts
 from gallerypulse.plans.upkeep import export_wide_facts, register_exhibitions, setup_warehouse
-from gallerypulse.schema import EXHIBITIONS, FLOORS, RATING, REQUEST
+from gallerypulse.schema import EXHIBITIONS, FLOORS, RATING, REQUEST, STORED_TABLES
+from gallerypulse.settings import EXTRACT_RULES
+from gallerypulse.sources.files import Location
 from gallerypulse.sources.parquet import DatedTable, LiveTable, ParquetTable
 from gallerypulse.sources.tables import DataFolder
-from gallerypulse.sources.warehouse import Warehouse
+from gallerypulse.sources.warehouse import RefusedLoad, Warehouse
+from gallerypulse.streaming.etl import stream_etl
 from tests.builders import NOON, NOW, data_folder, frame, messages, payload, presses, write_rows
 from tests.support import assert_same_rows, lose_shuffles_and_caches
 
@@ -53,6 +59,46 @@ def test_reading_days_opens_only_their_weeks(spark, tmp_path):
     assert len({Path(file).parent for file in chosen.inputFiles()}) == 3
     assert table.read_days({500}).collect() == []
     assert table.read_days(range(-2_000, 2_000)).count() == 60
+    assert len({Path(file).parent for file in table.read_days(range(25, 2_000)).inputFiles()}) == 1
+
+
+def test_late_presses_on_many_days_let_little_history_through(spark):
+    history = spark.range(0, 90 * 86_400, 30).selectExpr("timestamp_seconds(id) AS time_at")
+    late = [day * 86_400 + hour * 3_600 for day in range(60) for hour in (9, 13, 18)]
+    recent = range(90 * 86_400 - 3_600, 90 * 86_400, 30)
+    seconds = frame(spark, "second BIGINT", [(second,) for second in (*late, *recent, None)])
+    batch = seconds.selectExpr("timestamp_seconds(second) AS time_at")
+    for most_ranges in (1, 7, 256):
+        covered = batch.where(footprint(batch, most_ranges).covers())
+        assert covered.count() == len(late) + len(recent)
+    assert history.where(footprint(batch).covers()).count() < 0.02 * history.count()
+
+
+def test_compaction_rewrites_only_weeks_with_small_files(spark, tmp_path, monkeypatch):
+    table = DatedTable(spark, str(tmp_path), "time_at TIMESTAMP", "time_at")
+    loads = [[NOON, NOON + 30 * DAY, None], [NOON, None], [NOON + DAY]]
+    for moments in loads:
+        table.append(frame(spark, table.ddl, zip(moments)))
+    rows, scattered = table.read().toArrow(), set(table.read().inputFiles())
+
+    with monkeypatch.context() as interruption, pytest.raises(ZeroDivisionError):
+        interruption.setattr(Location, "touch", lambda _: 1 / 0)
+        table.compact()
+    assert set(table.read().inputFiles()) == scattered
+    table.compact(file_bytes=100)
+    assert set(table.read().inputFiles()) == scattered
+
+    table.compact()
+    merged = set(table.read().inputFiles())
+    assert (len(scattered), len(merged), len(merged & scattered)) == (6, 3, 1)
+    assert_same_rows(table.read(), rows)
+    table.compact()
+    assert set(table.read().inputFiles()) == merged
+
+    table.append(frame(spark, table.ddl, [(NOON + 30 * DAY,)]))
+    assert table.read().count() == 7
+    table.compact()
+    assert table.read().count() == 7 and len(set(table.read().inputFiles()) & merged) == 2
 
 
 def test_live_table_counts_a_repeated_batch_once_even_after_compaction(spark, tmp_path):
@@ -155,6 +201,43 @@ def test_setup_starts_afresh_and_reports_refused_entries(spark, tmp_path):
     assert refused == {2: "exhibition_name is blank", 3: None}
 
 
+@pytest.mark.parametrize("load", [batch_etl, stream_etl, backfill_presses, load_both_facts])
+def test_loads_take_their_ids_from_the_warehouse_that_was_set_up(spark, tmp_path, load):
+    source = data_folder(
+        tmp_path / "in",
+        exhibition_intake=[(1, 1, "Owls", "7", "Sound", date(2020, 1, 1), None, "P1")],
+        kiosk_messages=messages(payload(val=3), payload(val=-1, type=0), payload(site=2)),
+        button_presses=[(1, NOON.isoformat(), 1, 3, None), (1, NOON.isoformat(), 1, -1, 0)],
+        rating_staging=[(1, NOON, 1, 12), (2, NOON, 1, 3), (3, NOON, 2, 12)],
+        request_staging=[(1, NOON, 1, 22)],
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    setup_warehouse(spark, source, work_dir=warehouse.root)
+    load(spark, source, work_dir=warehouse.root)
+    stored = warehouse.stored_presses().select("fact", "exhibition_id", "kind_id")
+    assert sorted(stored.collect()) == [("rating", 1, 2), ("request", 1, 2)]
+    if load is batch_etl:
+        assert stored_constraint_report(spark, warehouse).where("n_rows > 0").collect() == []
+        assert stream_etl(spark, source, work_dir=warehouse.root).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("press", "fault"),
+    [
+        (("request", NOON, 9, 21), "exhibition_id is unknown"),
+        (("request", NOON, 1, 11), "request_id is unknown"),
+        (("rating", None, 1, 11), "time_at is missing"),
+        (("rating", NOW + DAY, 1, 11), "time_at is in the future"),
+    ],
+)
+def test_the_warehouse_refuses_a_whole_load_that_breaks_a_constraint(spark, tmp_path, press, fault):
+    warehouse = Warehouse(spark, str(tmp_path), EXTRACT_RULES)
+    warehouse.adopt(DataFolder(spark, data_folder(tmp_path / "in")), STORED_TABLES)
+    with pytest.raises(RefusedLoad, match=fault):
+        warehouse.load(presses(spark, ("rating", NOON, 1, 11), ("request", NOON, 1, 21), press))
+    assert warehouse.stored_presses().collect() == []
+
+
 def test_registering_appends_exactly_the_inserted_entries(spark, tmp_path):
     source = data_folder(tmp_path / "in", exhibition_intake=INTAKE)
     runs = [register_exhibitions(spark, source, work_dir=str(tmp_path)).collect() for _ in range(2)]
@@ -174,5 +257,11 @@ def test_export_replaces_the_one_before_and_has_a_folder_per_day(spark, tmp_path
     source = data_folder(tmp_path / "in", **facts)
     for _ in range(2):
         assert export_wide_facts(spark, source, str(tmp_path)).count() == 3
-    one_day = pq.read_table(max((tmp_path / "wide_facts").iterdir()) / "event_date=2025-03-05")
+    one_day = pq.read_table(tmp_path / "wide_facts/event_date=2025-03-05")
     assert one_day["fact_id"].to_pylist() == [2]
+
+    fewer_days = data_folder(tmp_path / "later", exhibition_ratings=[(7, NOON, 1, 11)])
+    export_wide_facts(spark, fewer_days, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/wide_facts").select("fact_id").collect() == [(7,)]
+    every_file = f"{tmp_path}/wide_facts/**/*.parquet"
+    assert duckdb.sql(f"SELECT fact_id FROM '{every_file}'").fetchall() == [(7,)]
