@@ -120,11 +120,15 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return packing_report(on_all_cores(read_table(spark, folder, "documents")), tokenizer_dir)
 
 
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, in pieces that fit a sequence."""
+    path = tokenizer_file(corpus.PACKING_TOKENIZER, tokenizer_dir)
+    return cut_into_pieces(docs, path, corpus.SEQUENCE_TOKENS, corpus.END_OF_DOCUMENT)
+
+
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into 2,048-token sequences, with a checksum for each piece's ids."""
-    path = tokenizer_file(corpus.PACKING_TOKENIZER, tokenizer_dir)
-    pieces = cut_into_pieces(docs, path, corpus.SEQUENCE_TOKENS, corpus.END_OF_DOCUMENT)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    digested = token_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(digested, corpus.SEQUENCE_TOKENS)
 
 
