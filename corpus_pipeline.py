@@ -6,12 +6,15 @@ they were given. Null and empty texts, repeated rows, extra columns and empty ta
 every stage as `gallerypulse.llm` describes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gallerypulse.llm import jobs
-from gallerypulse.llm.corpus import on_all_cores, read_table
+from gallerypulse.llm.corpus import SEQUENCE_TOKENS, on_all_cores, read_table
 from gallerypulse.llm.decontamination import drop_contaminated
+from gallerypulse.llm.packing import assemble_sequences, pack_pieces
 from gallerypulse.llm.repeats import remove_repeats
 from gallerypulse.llm.simhash import drop_near_duplicates
 from gallerypulse.runtime import written
@@ -65,7 +68,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that `run` lays out, each with its token ids, for a trainer to read."""
+    kept = on_all_cores(_apply(spark, sf_dir, STAGES[:-1]))
+    return assemble_sequences(pack_pieces(jobs.token_pieces(kept), SEQUENCE_TOKENS))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Callable]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = written(stage(spark, docs, sf_dir))
     return docs
