@@ -63,6 +63,15 @@ def test_each_stage_takes_effect_among_odd_rows_and_columns(spark, folder):
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_the_training_sequences_are_those_that_the_stages_lay_out(spark, folder):
+    laid_out = corpus_pipeline.run(spark, folder)
+    sequences = written(corpus_pipeline.training_sequences(spark, folder))
+    seats = rows_of(laid_out, "sequence_id", "offset", "doc_id", "piece")
+    assert rows_of(sequences, "sequence_id", F.inline("parts")) == seats
+    tokens = laid_out.agg(F.sum("length")).first()[0]
+    assert sequences.agg(F.sum(F.length("ids"))).first()[0] == 4 * tokens
+
+
 def test_an_empty_corpus(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         no_rows = spark.read.parquet(f"{folder}/{name}.parquet").limit(0)
