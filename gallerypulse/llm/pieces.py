@@ -1,87 +1,123 @@
 """Turn documents into token ids, and cut those that are longer than a sequence."""
 
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gallerypulse.llm.documents import readable_text
-from gallerypulse.llm.words import Words, chunk_ranges
+from gallerypulse.llm.words import Words, as_list, chunks_of
 
-ID_BYTES = 4
-_REMEMBERED_WORDS = 500_000
-_TEXTS_PER_CALL = 512
-_SPACING_PROBE = " It's  1 2\tthree,\n\nfour . five\r\n\x0b\x0csix "
+ID_TYPE = np.dtype("<u4")
+_CHUNK_BYTES = 8 << 20
+_REMEMBERED_BYTES = 64 << 20
+_WORDS_PER_CALL = 128
+_PROBE = " It's  1 2\tthree,\n\nfour. Five;\r\n\x0b\x0csix... a:b c!? "
+_DIVIDER = "\a"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each text, append `end_id`, and cut the ids after every `capacity` of them.
 
-    `tokenizer_path` is a JSON file of the tokenizers library, which only the calling process reads.
-    Gives `doc_id`, `piece` from 0, `start`, `length` and `ids`, as little-endian unsigned 32-bit
+    `tokenizer_path` is a JSON file of the tokenizers library, which executors need not see. Gives
+    `doc_id`, `piece` from 0, `start`, `length` and `ids`, as little-endian unsigned 32-bit
     numbers. An empty or null text is one piece of just `end_id`.
     """
     if capacity < 1:
         raise ValueError(f"a sequence holds at least one token, not {capacity}")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    end, step = pack("<I", end_id), capacity * ID_BYTES
+    # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
-        for chunk in (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"])):
-            whole = [ids + end for ids in encoder.encode(chunk["text"])]
-            cuts = [(row, at) for row, ids in enumerate(whole) for at in range(0, len(ids), step)]
-            rows, starts = np.array(cuts).T
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "piece": (starts // step).astype(np.int32),
-                    "ids": [whole[row][at : at + step] for row, at in cuts],
-                }
-            )
+        encoder = shared.value.pop("encoder", None) or _Encoder(shared.value["definition"])
+        for chunk in chunks_of(batches, _CHUNK_BYTES):
+            ended = [np.append(ids, end_id) for ids in encoder.encode(chunk["text"])]
+            yield _pieces(chunk["doc_id"], ended, capacity)
+        shared.value["encoder"] = encoder
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id LONG, piece INT, ids BINARY").selectExpr(
         "doc_id",
         "piece",
         f"piece * {capacity}L AS start",
-        f"length(ids) DIV {ID_BYTES} AS length",
+        f"length(ids) DIV {ID_TYPE.itemsize} AS length",
         "ids",
     )
 
 
+def _pieces(doc_ids: pa.Array, ids: list[np.ndarray], capacity: int) -> pa.RecordBatch:
+    cuts = [(row, start) for row, own in enumerate(ids) for start in range(0, len(own), capacity)]
+    rows, starts = np.array(cuts).T
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "piece": (starts // capacity).astype(np.int32),
+            "ids": [ids[row][at : at + capacity].astype(ID_TYPE).tobytes() for row, at in cuts],
+        }
+    )
+
+
 class _Encoder:
-    """Encodes each distinct word only once, if white space merely separates words for the tokenizer."""
+    """Encodes each distinct word only once.
+
+    That is right for a tokenizer which drops white space and parts letters from punctuation. A
+    probe text tells whether it is one. Any other tokenizer gets the whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *apart = self._each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._goes_by_word = whole == b"".join(apart)
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._goes_by_word:
-            return self._each(texts.to_pylist())
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = Words.of(texts)
-        vocabulary = words.vocabulary.to_pylist()
-        new = [word for word in vocabulary if word not in self._known]
-        self._known.update(zip(new, self._each(new)))
-        ids = np.array([self._known[word] for word in vocabulary], object)[words.codes]
-        return [b"".join(own) for own in np.split(ids, words.bounds[1:-1])]
-
-    def _each(self, texts: list[str]) -> list[bytes]:
-        return [
-            pack(f"<{len(encoding)}I", *encoding.ids)
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+        self._divider = self._whole(_DIVIDER)
+        self._forget()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        self._goes_by_word = len(self._divider) == 1 and np.array_equal(
+            self._by_word(pa.array([probe]))[0], self._whole(probe)
+        )
+
+    def encode(self, texts: pa.Array) -> list[Sequence[int]]:
+        return self._by_word(texts) if self._goes_by_word else [*map(self._whole, as_list(texts))]
+
+    def _by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        words = Words.of(pc.replace_substring_regex(texts, "([A-Za-z])([.,;:!?])", r"\1 \2"))
+        ids = self._look_up(words.vocabulary).take(words.codes)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds[1:-1]])
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        # Searching this way round builds the hash table on the smaller side.
+        found, places = pc.index_in(self._words, vocabulary), np.full(len(vocabulary), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids = map(self._each, batched(as_list(new), _WORDS_PER_CALL))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(places)
+
+    def _each(self, words: Sequence[str]) -> pa.ListArray:
+        """A call costs as much as a word, so many words are encoded together, between dividers."""
+        ids = np.array(self._whole(f" {_DIVIDER} ".join(["", *words, ""])), np.uint32)
+        dividers = np.flatnonzero(ids == self._divider[0])
+        if len(dividers) != len(words) + 1:
+            return pa.array(map(self._whole, words), self._ids.type)
+        offsets = (dividers - np.arange(len(dividers))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, dividers))
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
