@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gallerypulse.functions.expressions import named, total
+from gallerypulse.llm.repeats import remove_repeats
 from gallerypulse.llm.words import Words, as_list, chunks_of
+from gallerypulse.runtime import written
 
 # Common insults and profanity in English, German, French and Spanish.
 INSULTS = """
@@ -29,6 +31,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = " *"
 
 _AROUND_WORDS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’‚“”„–—…"
+_COPIED_WORDS = 5
 _LEAST_PRECISION = 0.8
 _LEAST_EVIDENCE = 8.0
 
@@ -50,9 +53,12 @@ def learn_lexicons(sample: DataFrame, toxic_share: float, max_terms: int) -> lis
     """A lexicon for each fold that was learnt without it, and last the one from all folds.
 
     A term is a word, or a stem followed by `STEM_MARK`. It is listed if nearly all texts with it
-    are toxic. Its evidence is the log likelihood ratio of that against `toxic_share`.
+    are toxic. Its evidence is the log likelihood ratio of that against `toxic_share`. A passage
+    counts only once, or every rare word of a much copied toxic text would be listed.
     """
-    counts = sample.mapInArrow(_count_terms, "term STRING, fold INT, label INT, texts LONG")
+    cut = remove_repeats(sample.withColumn("doc_id", F.xxhash64("text")), _COPIED_WORDS)
+    original = written(cut.select(*sample.columns))
+    counts = original.mapInArrow(_count_terms, "term STRING, fold INT, label INT, texts LONG")
     tallies = (
         f"struct({total('texts * label', f'fold != {fold}')} AS toxic, "
         f"{total('texts', f'fold != {fold}')} AS texts)"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gallerypulse.llm import corpus, jobs
+from gallerypulse.llm.lexicon import FOLDS, learn_lexicons
 from gallerypulse.llm.quality import QualityModel
 from gallerypulse.llm.toxicity import ToxicityModel
 from gallerypulse.llm.toxicity_features import FEATURES, toxicity_features
@@ -103,6 +104,15 @@ def test_a_learnt_insult_is_caught_disguised_and_at_the_very_end(spark, toxicity
     corpora.assert_keeps_columns(kept)
 
 
+def test_near_copies_of_one_toxic_text_do_not_fill_the_lexicon(spark):
+    texts = [prose(n, 60) if n % 4 else marked(n) for n in range(400)]
+    texts += [f"{marked(777)} {n}" for n in range(200)]
+    labels = labels_of(spark, [(n, int("zorblax" in text)) for n, text in enumerate(texts)])
+    sample = labelled_sample(frame(spark, list(enumerate(texts))), labels, 600, FOLDS)
+    lexicon = learn_lexicons(sample, toxic_share=0.5, max_terms=1_000)[-1]
+    assert {term[:4] for term in lexicon} == {"zorb"}
+
+
 def test_features_by_hand(spark):
     # Made-up abuse.
     texts = ["YOU are a st00pid 1d10t, zorblaxes!!! fine blorp", "idiot", ""]
