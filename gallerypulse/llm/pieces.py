@@ -97,7 +97,7 @@ class _Encoder:
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        # Searching this way round builds the hash table on the smaller side.
+        # Searching in this direction builds the hash table on the smaller side.
         found, places = pc.index_in(self._words, vocabulary), np.full(len(vocabulary), -1)
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         new = vocabulary.filter(places < 0)

@@ -1,8 +1,8 @@
 """Cut a corpus into shards of near equal bytes by histogram sort.
 
 Documents are ordered by a hash of their text, which mixes the sources and puts copies side by
-side. Each round counts the exact bytes between candidate boundaries, and probes more finely where
-a boundary is still too far from its target (Kale and Krishnan, 1993). The rounds read only keys
+side. Each pass counts the exact bytes between candidate boundaries, and probes more finely where
+a boundary is still too far from its target (Kale and Krishnan, 1993). The passes read only keys
 and sizes. The documents themselves are exchanged once.
 """
 
@@ -22,7 +22,7 @@ from gallerypulse.runtime import written
 
 # A key's low bits come from the id, so that a boundary can run through a large group of copies.
 _ID_BITS = 20
-_PROBES_PER_ROUND = 4_096
+_PROBES_PER_PASS = 4_096
 _FEWEST_PROBES_PER_TARGET = 4
 _RANGE_TOLERANCE = 0.25
 
@@ -129,7 +129,7 @@ class _Histogram:
 
     def finer_probes(self, cells: np.ndarray) -> np.ndarray:
         """Evenly spaced keys inside these cells; more in a cell that is named more often."""
-        share = max(_FEWEST_PROBES_PER_TARGET, _PROBES_PER_ROUND // len(cells))
+        share = max(_FEWEST_PROBES_PER_TARGET, _PROBES_PER_PASS // len(cells))
         probes = []
         for cell, targets in zip(*np.unique(cells, return_counts=True)):
             lowest, highest = int(self.lowest[cell]), int(self.highest[cell])
