@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
@@ -70,7 +71,8 @@ def remove_repeats(
 
     returns = StructType([blocks.rows.schema["doc"]]).add("cuts", StructType.fromDDL(_CUTS))
     cuts = unused_name(docs, "cuts")
-    rows = blocks.meet(survivors, _cut, returns).select("doc.*", F.col("cuts").alias(cuts))
+    cut = partial(_cut, to_arrow_type(returns["doc"].dataType))
+    rows = blocks.meet(survivors, cut, returns).select("doc.*", F.col("cuts").alias(cuts))
     added = {name: F.col(cuts)[name] for name in returns["cuts"].dataType.names}
     return rows.withColumns(added).drop(cuts)
 
@@ -253,7 +255,7 @@ def _tally(block: _Block) -> pa.Table:
     return pa.table({"length": [block.level.length], "windows": [len(block.surviving)]})
 
 
-def _cut(block: _Block) -> pa.Table:
+def _cut(doc_type: pa.DataType, block: _Block) -> pa.Table:
     """The block's documents without the words that the surviving windows cover."""
     words = block.words
     covered = covered_by(block.surviving, block.level.length, len(words.codes))
@@ -273,7 +275,8 @@ def _cut(block: _Block) -> pa.Table:
         "removed": pa.array(removed, pa.list_(span_type)),
     }
     packed = pc.make_struct(*cuts.values(), field_names=list(cuts))
-    return pa.table({"doc": block.rows["doc"], "cuts": packed})
+    # Spark hands timestamps over in the session's zone, and wants them back in UTC.
+    return pa.table({"doc": block.rows["doc"].cast(doc_type), "cuts": packed})
 
 
 def _without(text: bytes, edges: list[int]) -> bytes:

@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from gallerypulse.functions.expressions import named
 from gallerypulse.llm import jobs
 from gallerypulse.llm.repeats import remove_repeats, repeat_spectrum
 from gallerypulse.statements import statement
@@ -59,6 +60,21 @@ def test_odd_rows_and_columns(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
 
 
+def test_columns_of_any_type_pass_through(spark):
+    others = {
+        "at": "timestamp_micros(-1)",
+        "local": "TIMESTAMP_NTZ '2020-01-02 03:04:05'",
+        "price": "1.50BD",
+        "tags": "map('a', array(named_struct('b', timestamp_micros(doc_id))))",
+        "nothing": "NULL",
+        "bytes": "X'007F'",
+        "json": "parse_json('[1]')",
+    }
+    docs = frame(spark, [(1, "a"), (2, "b")]).select("*", *named(**others))
+    as_text = [f"string({name})" for name in docs.columns]
+    assert_same_rows(remove_repeats(docs).selectExpr(*as_text), docs.selectExpr(*as_text))
+
+
 def test_what_is_not_cut_keeps_its_spacing(spark):
     docs = [(1, " a b c "), (2, "x\ty\na  b\nc\n\nz\n"), (3, None), (4, "\na b c"), (5, "a b\n")]
     texts = dict(remove_repeats(frame(spark, docs), 3, 2).select("doc_id", "text").collect())
