@@ -24,6 +24,8 @@ from gallerypulse.llm.words import Words, as_list, measure_texts
 WORD_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
+# Longer prefixes are scored all the same, but not linked into the trie, to save memory.
+_LONGEST_SHARED_PREFIX = 256
 
 
 @dataclass(frozen=True)
@@ -83,18 +85,20 @@ class ScoredTrie:
 
     def __len__(self) -> int:
         """The number of prefixes that have been scored."""
-        return len(self._children)
+        return len(self._scores) - 1
 
     def count(self, word: str) -> int:
         """Insert the word, and give its tokens. Of equal scores, the longer last piece wins."""
-        if len(self._children) >= self._max_nodes:
+        if len(self._scores) > self._max_nodes:
             self._clear()
         word, children, node, path = WORD_MARK + word, self._children, 0, [0]
         for character in word:
             edge = node << _CODE_POINT_BITS | ord(character)
             node = children.get(edge)
             if node is None:
-                node = children[edge] = self._add_node(word, path)
+                node = self._add_node(word, path)
+                if len(path) <= _LONGEST_SHARED_PREFIX:
+                    children[edge] = node
             path.append(node)
         return self._counts[node]
 
