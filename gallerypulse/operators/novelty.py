@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from gallerypulse.functions.expressions import named
 from gallerypulse.operators.frames import join_on_key
 from gallerypulse.settings import BROADCAST_KEYS
 
-# A whole backlog is dense, but for the presses of wrong clocks, so a few ranges describe it.
-BACKLOG_RANGES = 8
+_FEWEST_RANGES = 8
 _MOST_RANGES = 256
 _GAPS_PER_DAY = 16
 _CELL = timedelta(minutes=10)
@@ -23,10 +22,14 @@ _CELL = timedelta(minutes=10)
 
 @dataclass(frozen=True)
 class Footprint:
-    """Where a batch lies in time. Days and microseconds are counted from the epoch."""
+    """Where a batch lies in time. Days and microseconds are counted from the epoch.
+
+    `span` is its first and last time. `gaps` are pairs of times with none between, widest first.
+    """
 
     rows_by_day: Mapping[int, int]
-    ranges: Sequence[tuple[int, int]]
+    span: Sequence[int] = ()
+    gaps: Sequence[Sequence[int]] = ()
 
     @property
     def rows(self) -> int:
@@ -41,12 +44,19 @@ class Footprint:
         steps = math.ceil(reach / timedelta(days=1))
         return frozenset(day + step for day in self.days for step in range(-steps, steps + 1))
 
-    def covers(self) -> str:
+    def restrict(self, history: DataFrame) -> DataFrame:
+        """Filter a scan by `covers`. Planning a range takes time, so a small scan gets few."""
+        tasks = history.rdd.getNumPartitions()
+        return history.where(self.covers(min(max(tasks, _FEWEST_RANGES), _MOST_RANGES)))
+
+    def covers(self, most_ranges: int = _MOST_RANGES) -> str:
         """An SQL condition that every `time_at` of the batch meets.
 
-        It lets a reader skip the history between the batch's dense part and its late presses.
+        It is the span without its widest gaps, so a reader can skip the history between the
+        batch's dense part and its late presses.
         """
-        return _in_any(self.ranges) if self.ranges else "false"
+        edges = sorted(chain(self.span, *self.gaps[: most_ranges - 1]))
+        return _in_any(list(batched(edges, 2))) if edges else "false"
 
 
 def _in_any(ranges: Sequence[tuple[int, int]]) -> str:
@@ -60,11 +70,8 @@ def _in_any(ranges: Sequence[tuple[int, int]]) -> str:
     return f"({before} AND {_in_any(earlier)} OR {after} AND {_in_any(later)})"
 
 
-def footprint(presses: DataFrame, most_ranges: int = _MOST_RANGES) -> Footprint:
-    """Measure the rows that have a time. The result is bounded by the calendar, not by them.
-
-    Its ranges are what remains of the batch's span when the widest gaps are cut out.
-    """
+def footprint(presses: DataFrame) -> Footprint:
+    """Measure the rows that have a time. The result is bounded by the calendar, not by them."""
     ends = named(first="unix_micros(min(time_at))", last="unix_micros(max(time_at))")
     cells = (
         presses.where("time_at IS NOT NULL")
@@ -86,13 +93,11 @@ def footprint(presses: DataFrame, most_ranges: int = _MOST_RANGES) -> Footprint:
         .collect()
     )
     if not days:
-        return Footprint({}, [])
+        return Footprint({})
     gaps = [gap for day in days for gap in day.gaps]
     gaps += [[later.first - day.last, day.last, later.first] for day, later in pairwise(days)]
-    widest = sorted((gap for gap in gaps if gap[0] > utc.micros(_CELL)), reverse=True)
-    inner_edges = sorted(edge for gap in widest[: most_ranges - 1] for edge in gap[1:])
-    edges = [days[0].first, *inner_edges, days[-1].last]
-    return Footprint({row.day: row.n for row in days}, list(zip(edges[::2], edges[1::2])))
+    widest = [ends for width, *ends in sorted(gaps, reverse=True) if width > utc.micros(_CELL)]
+    return Footprint({row.day: row.n for row in days}, (days[0].first, days[-1].last), widest)
 
 
 def absent_from(

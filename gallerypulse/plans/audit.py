@@ -6,7 +6,7 @@ from gallerypulse.functions import utc
 from gallerypulse.functions.expressions import first_that_applies, named, total
 from gallerypulse.operators import transform
 from gallerypulse.operators.lookups import Lookups
-from gallerypulse.operators.novelty import BACKLOG_RANGES, footprint
+from gallerypulse.operators.novelty import footprint
 from gallerypulse.operators.slicing import salted_join
 from gallerypulse.operators.transform import IS_MATCHED
 from gallerypulse.operators.validation import EVENT_KEY, only_valid, validate
@@ -20,8 +20,7 @@ from gallerypulse.sources.tables import Source, Tables, open_tables, read_for_de
 def _stored_near(presses: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     """The stored presses at the feed's sites and times. The scan skips all others."""
     sites = f"exhibition_id >= {rules.lowest_site} AND exhibition_id <= {rules.highest_site}"
-    times = footprint(presses, BACKLOG_RANGES).covers()
-    return tables.stored_presses().where(f"{sites} AND {times}")
+    return footprint(presses).restrict(tables.stored_presses().where(sites))
 
 
 def _against_store(presses: DataFrame, stored: DataFrame, origin: str) -> DataFrame:

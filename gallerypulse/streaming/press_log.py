@@ -45,7 +45,7 @@ class PressLog:
         with cached(presses.distinct()) as batch:
             extent = footprint(batch)
             if extent.rows:
-                history = self.read_days(extent.days).where(extent.covers())
+                history = extent.restrict(self.read_days(extent.days))
                 fresh = absent_from(batch, history, self._key, extent.rows)
                 self._table.append(fresh.selectExpr("*", f"{batch_no}L AS batch_no"))
         return extent

@@ -62,16 +62,16 @@ def test_reading_days_opens_only_their_weeks(spark, tmp_path):
     assert len({Path(file).parent for file in table.read_days(range(25, 2_000)).inputFiles()}) == 1
 
 
-def test_late_presses_on_many_days_let_little_history_through(spark):
-    history = spark.range(0, 90 * 86_400, 30).selectExpr("timestamp_seconds(id) AS time_at")
+def test_late_presses_on_many_days_let_little_of_a_large_history_through(spark):
+    history = spark.range(0, 90 * 86_400, 30, 256).selectExpr("timestamp_seconds(id) AS time_at")
     late = [day * 86_400 + hour * 3_600 for day in range(60) for hour in (9, 13, 18)]
     recent = range(90 * 86_400 - 3_600, 90 * 86_400, 30)
     seconds = frame(spark, "second BIGINT", [(second,) for second in (*late, *recent, None)])
     batch = seconds.selectExpr("timestamp_seconds(second) AS time_at")
     for most_ranges in (1, 7, 256):
-        covered = batch.where(footprint(batch, most_ranges).covers())
+        covered = batch.where(footprint(batch).covers(most_ranges))
         assert covered.count() == len(late) + len(recent)
-    assert history.where(footprint(batch).covers()).count() < 0.02 * history.count()
+    assert footprint(batch).restrict(history).count() < 0.02 * history.count()
 
 
 def test_compaction_rewrites_only_weeks_with_small_files(spark, tmp_path, monkeypatch):
