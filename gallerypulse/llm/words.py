@@ -48,7 +48,7 @@ def as_list(texts: pa.Array) -> list:
 
 def utf8_of(texts: pa.Array) -> list[bytes]:
     """The texts as they are stored, without decoding them."""
-    return texts.cast(pa.binary()).to_pylist()
+    return as_list(texts.cast(pa.binary()))
 
 
 def covered_by(starts: np.ndarray, length: int, size: int) -> np.ndarray:
