@@ -93,8 +93,9 @@ def reset(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files of both fact tables, while nothing loads them."""
-    _store(spark, options).compact_facts()
+    """Merge the facts' small files while nothing loads them; list the folders now unused."""
+    for folder in _store(spark, options).compact_facts():
+        print(folder)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:

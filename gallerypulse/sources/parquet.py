@@ -150,9 +150,10 @@ class DatedTable(ParquetTable):
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Rewrite just the weeks that have several files of less than half `file_bytes`."""
-        folder = self.folder()
-        while folder and (plan := self._files_after_merging(folder, file_bytes)):
-            stored = self._week_folders(folder)
+        folder, done = self.folder(), {}
+        # Merged rows can shrink so much that their files are small again.
+        while folder and (plan := self._files_after_merging(folder, file_bytes)) not in ({}, done):
+            stored, done = self._week_folders(folder), plan
             rows = self._read([path for week in plan for path in stored[week]]).drop("epoch_day")
             counts = [{"week": week, "files": files} for week, files in plan.items()]
             arranged = (
@@ -165,6 +166,15 @@ class DatedTable(ParquetTable):
             self._write(arranged.select(*rows.columns), merge / "merged")
             (merge / _FINISHED).touch()
 
+    def superseded_folders(self) -> list[str]:
+        """The week folders that compaction has replaced. Their owner may delete them."""
+        folder = self.folder()
+        if not folder:
+            return []
+        parents = (folder, folder / "_merges/v*/*")
+        stored = {path for parent in parents for path in (parent / "epoch_week=*").matches()}
+        return sorted(stored.difference(*self._week_folders(folder).values()))
+
     def _files_after_merging(self, folder: Location, file_bytes: int) -> dict[str, int]:
         plan = {}
         for week, paths in self._week_folders(folder).items():

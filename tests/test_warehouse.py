@@ -3,6 +3,7 @@
 import logging
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow.parquet as pq
@@ -100,6 +101,10 @@ def test_compaction_rewrites_only_weeks_with_small_files(spark, tmp_path, monkey
     table.compact()
     assert table.read().count() == 7 and len(set(table.read().inputFiles()) & merged) == 2
 
+    in_use = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
+    unused = {Path(urlparse(folder).path) for folder in table.superseded_folders()}
+    assert unused == {file.parent for file in tmp_path.rglob("*.parquet")} - in_use
+
 
 def test_live_table_counts_a_repeated_batch_once_even_after_compaction(spark, tmp_path):
     ddl = "hour TIMESTAMP, n BIGINT"
