@@ -58,6 +58,7 @@ def remove_repeats(
 
     Adds `n_words`, `n_removed` and `removed`, the `start` and `length` of each cut in words.
     Lengths double from `first_length`, and the last level overlaps its halves to end at `window`.
+    Larger blocks take more memory in a task, and put more windows into each shuffled row.
     """
     if min(window, first_length) < 1:
         raise ValueError("a window has at least one word")

@@ -114,6 +114,13 @@ def test_odd_rows_come_back_from_their_sequences(spark, name):
     corpora.assert_keeps_columns(packed, "length")
 
 
+def test_word_by_word_encoding_equals_that_of_whole_texts(spark):
+    parts = [*"aAsJΣİé1'.,;:!?<|> \t\n\a\xa0\u0301\u030c\u037e", "'re", "<|endoftext|>"]
+    docs = [(n, "".join(random.Random(n).choices(parts, k=n % 40))) for n in range(3_000)]
+    pieces = jobs.token_pieces(frame(spark, docs)).collect()
+    assert Counter(map(tuple, pieces)) == plain_pieces(docs, corpus.PACKING_TOKENIZER, 2_048)
+
+
 def test_sample_documents_fill_nearly_the_fewest_sequences(spark, samples):
     docs = pq.read_table(samples / "sf0.01/documents.parquet").to_pydict()
     expected = plain_pieces(zip(docs["doc_id"], docs["text"]), corpus.PACKING_TOKENIZER, 2_048)
