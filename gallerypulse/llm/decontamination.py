@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gallerypulse.functions.expressions import named
-from gallerypulse.llm.documents import identity, join_by_identity, readable_text
+from gallerypulse.llm.documents import IDENTITY_TYPE, identity, join_by_identity, readable_text
 from gallerypulse.llm.tiling import greedy_tiles, karp_rabin
 from gallerypulse.llm.words import Words, chunks_of, covered_by, measure_texts
 from gallerypulse.operators.frames import join_on_key
@@ -52,7 +52,7 @@ def find_leaks(
     excerpts = written(
         texts.mapInArrow(
             partial(_excerpts, _seed_filter(items), min_match),
-            "identity STRUCT<doc_id: LONG, text_hash: LONG NOT NULL>, "
+            f"identity {IDENTITY_TYPE}, "
             "excerpt ARRAY<LONG>, positions ARRAY<LONG>, seeds ARRAY<LONG>",
         )
     )

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Both fields are nullable, as in a stored table. A join would otherwise cast, and shuffle anew.
+IDENTITY_TYPE = "STRUCT<doc_id: LONG, text_hash: LONG>"
+
 
 def text_or_empty() -> Column:
     """The `text` column, with null as the empty text."""
@@ -16,9 +19,7 @@ def readable_text() -> Column:
 
 def identity() -> Column:
     """A small join key that is never null, and tells apart different texts under one id."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash")
-    )
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(IDENTITY_TYPE)
 
 
 def join_by_identity(docs: DataFrame, identities: DataFrame, how: str) -> DataFrame:

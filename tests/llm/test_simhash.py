@@ -14,6 +14,7 @@ from gallerypulse.llm.covering import covering_masks, spanning_links
 from gallerypulse.llm.simhash import drop_near_duplicates, near_duplicate_classes
 from tests.llm import corpora
 from tests.llm.corpora import frame, odd_documents, prose, rows_of, with_clashing_columns, words_of
+from tests.support import final_plan
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -90,6 +91,11 @@ def test_exactly_one_row_of_each_class_stays(spark):
     corpora.assert_keeps_columns(kept)
 
 
+def test_dropping_shuffles_the_documents_once(cramped):
+    kept = drop_near_duplicates(frame(cramped, edited_copies()))
+    assert final_plan(kept).count("Exchange hash") == 2
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(frame(spark, [])).collect() == []
 
