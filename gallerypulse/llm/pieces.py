@@ -39,8 +39,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.pop("encoder", None) or _Encoder(shared.value["definition"])
         for chunk in chunks_of(batches, _CHUNK_BYTES):
-            ended = [np.append(ids, end_id) for ids in encoder.encode(chunk["text"])]
+            ended = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(chunk["text"])]
             yield _pieces(chunk["doc_id"], ended, capacity)
+            pa.default_memory_pool().release_unused()
         shared.value["encoder"] = encoder
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
