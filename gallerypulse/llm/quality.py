@@ -87,8 +87,7 @@ def _dictionary(texts: DataFrame, max_passages: int, size: int) -> bytes:
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_LENGTH}}}"), 0)
     passages = texts.select(F.explode(cut).alias("passage"))
     shuffled = passages.withColumn("order", F.xxhash64("passage")).orderBy("order")
-    chosen = shuffled.limit(max_passages)
-    samples = [row.passage.encode() for row in chosen.collect()]
+    samples = utf8_of(shuffled.limit(max_passages).toArrow()["passage"].combine_chunks())
     if sum(map(len, samples)) <= size:
         # There is nothing to choose from, and zstandard takes plain text as a dictionary too.
         return b"".join(samples)
