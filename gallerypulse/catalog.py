@@ -23,6 +23,7 @@ from gallerypulse.streaming import etl, landing, monitors, press_log, ratings, r
 
 _JOBS = (
     etl.stream_etl,
+    etl.stream_etl_to_database,
     etl.stream_dead_letters,
     ingest.batch_etl,
     loads.backfill_presses,

@@ -180,7 +180,7 @@ def fault_counts(rows: DataFrame, table: Table, rules: Rules) -> DataFrame:
 def with_fault(
     rows: DataFrame, table: Table, parents: Tables, rules: Rules, needs_time: bool = True
 ) -> DataFrame:
-    """Add `fault` to rows of a fact or staging table: why one cannot be stored, or null if it can.
+    """Add `fault` to a table's rows: why one cannot be stored, or null if it can.
 
     Stored history may lack times, but a new row may not: it could never be recognised again.
     A reference is checked if `parents` has its table.
@@ -193,5 +193,17 @@ def with_fault(
             known = f"known_{field.name}"
             parent = parents.read(field.parent).selectExpr(f"{field.parent.id_column} AS {known}")
             checked = checked.join(parent, F.expr(f"{field.name} = {known}"), "left")
-            faults[f"{field.name} is unknown"] = f"{known} IS NULL"
+            faults[f"{field.name} is unknown"] = f"{field.name} IS NOT NULL AND {known} IS NULL"
     return checked.selectExpr(*rows.columns, f"{first_that_applies(faults)} AS fault")
+
+
+def without_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Of the rows that share a unique key, the one with the lowest id. A null repeats nothing."""
+    id_column = table.id_column
+    for key in table.unique:
+        has_null = " OR ".join(f"{name} IS NULL" for name in key)
+        apart = named(apart=f"IF({has_null}, {id_column}, NULL)")
+        others = (name for name in table.columns[1:] if name not in key)
+        lowest = {name: f"min_by({name}, {id_column})" for name in others}
+        rows = rows.groupBy(*key, *apart).agg(*named(**{id_column: f"min({id_column})"}, **lowest))
+    return rows.select(*table.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gallerypulse.functions.expressions import named
 from gallerypulse.operators import lookups
-from gallerypulse.operators.constraints import with_fault
+from gallerypulse.operators.constraints import with_fault, without_repeated_keys
 from gallerypulse.plans.ingest import load_backlog
 from gallerypulse.plans.loads import load_sound_batches
 from gallerypulse.plans.upkeep import renumbered
@@ -58,12 +58,10 @@ def _renumbered_dimensions(tables: Tables) -> dict[Table, DataFrame]:
 
 def _move_history(tables: Tables, warehouse: Warehouse, fact: Fact) -> None:
     """Each sound press keeps its lowest id. Rows without a time are never repeats."""
-    table, id_column = fact.stored, fact.stored.id_column
+    table = fact.stored
     history = InIdsOf(tables, warehouse).read(table)
     checked = with_fault(history, table, warehouse, warehouse.rules, needs_time=False)
-    refused = checked.where("fault IS NOT NULL").select(id_column, "fault")
+    refused = checked.where("fault IS NOT NULL").select(table.id_column, "fault")
     publish(refused, f"{warehouse.root}/refused_{fact.name}s")
-    press = [*fact.natural_key, *named(untimed_id=f"IF(time_at IS NULL, {id_column}, NULL)")]
-    lowest_id = named(**{id_column: f"min({id_column})"})
-    with cached(checked.where("fault IS NULL").groupBy(*press).agg(*lowest_id)) as sound:
-        warehouse.take_history(fact, sound.select(*table.columns))
+    with cached(without_repeated_keys(checked.where("fault IS NULL"), table)) as sound:
+        warehouse.take_history(fact, sound)
