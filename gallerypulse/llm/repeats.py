@@ -3,10 +3,9 @@
 A long window of words can repeat only if both its halves do. So the first level looks at all short
 windows, and each further level at twice the length, but only where both halves repeated.
 
-The documents are dealt into blocks once, and every level reads that same exchange. A block sends
-each of its distinct windows once, as a few bytes of hash, to the bucket that owns the hash. The
-bucket answers with one bit per window. A passage in a third of all documents therefore costs one
-entry per block.
+The documents are dealt into blocks once, and every level reads that same exchange. A block asks
+about each of its distinct windows once (see `window_lookup`), so a passage in a third of all
+documents costs one entry per block.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,26 +26,31 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from gallerypulse.llm.documents import identity, text_or_empty, unused_name
-from gallerypulse.llm.words import Words, covered_by, utf8_of
+from gallerypulse.llm.window_lookup import (
+    ANSWERS,
+    MAX_FAN_OUT,
+    QUESTIONS,
+    WindowLookup,
+    question_rows,
+    unpack_bits,
+    verdicts_of,
+)
+from gallerypulse.llm.words import Words, begins_run, covered_by, utf8_of
 from gallerypulse.operators.frames import no_rows, union_all
 from gallerypulse.runtime import written
 
 BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_BUCKET = 2
 _WORD = re.compile(rb"\S+")
-
-# `asked` is a bit for each word of the block. It travels with the block's first question.
-_QUESTIONS = "block LONG, bucket LONG, windows BINARY, asked BINARY"
-_ANSWERS = "block LONG, bucket LONG, verdicts BINARY, size LONG, asked BINARY"
 _CUTS = "text STRING, n_words LONG, n_removed LONG, removed ARRAY<STRUCT<start LONG, length LONG>>"
 
-# A chance match before the last level only keeps a candidate, so a short key is enough there.
-_SCREENED = np.dtype([("key", "<u4")])
-_DECIDED = np.dtype([("key", "<u4"), ("check", "<u8"), ("first_doc", "<i8")])
-
 
 def remove_repeats(
-    docs: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    window: int = 13,
+    first_length: int = 4,
+    block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Cut from `text` each word in a run of `window` words that a smaller `doc_id` also has.
 
@@ -58,11 +61,12 @@ def remove_repeats(
 
     Adds `n_words`, `n_removed` and `removed`, the `start` and `length` of each cut in words.
     Lengths double from `first_length`, and the last level overlaps its halves to end at `window`.
-    Larger blocks take more memory in a task, and put more windows into each shuffled row.
+    Larger blocks take more memory in a task, and put more windows into each shuffled row. With more
+    than `max_fan_out` buckets, windows travel through relays. Neither setting changes the result.
     """
     if min(window, first_length) < 1:
         raise ValueError("a window has at least one word")
-    blocks = _Blocks.of(docs, block_bytes)
+    blocks = _Blocks.of(docs, block_bytes, max_fan_out)
     survivors = blocks.everything()
     length = first_length
     while length < window:
@@ -99,11 +103,10 @@ def repeat_spectrum(
 
 @dataclass(frozen=True)
 class _Level:
-    """Keeps the windows that occur twice, or if it `decides`, those that a smaller id has."""
+    """A window length, and the look-up that judges the windows of that length."""
 
     length: int
-    decides: bool
-    buckets: int
+    lookup: WindowLookup
 
 
 @dataclass(frozen=True)
@@ -120,9 +123,10 @@ class _Blocks:
 
     rows: DataFrame
     buckets: int
+    max_fan_out: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int) -> _Blocks:
+    def of(cls, docs: DataFrame, block_bytes: int, max_fan_out: int = MAX_FAN_OUT) -> _Blocks:
         # Rows count for something too, lest very many tiny ones share a block.
         size = docs.agg(F.sum(F.octet_length(text_or_empty()) + 64)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -133,19 +137,16 @@ class _Blocks:
             F.col("text").cast("string").alias("text"),
             F.struct("*").withField("text", F.lit("")).alias("doc"),
         )
-        return cls(rows, math.ceil(count / _BLOCKS_PER_BUCKET))
+        return cls(rows, math.ceil(count / _BLOCKS_PER_BUCKET), max_fan_out)
 
     def everything(self) -> _Survivors:
-        return _Survivors(None, no_rows(self.rows.sparkSession, _ANSWERS))
+        return _Survivors(None, no_rows(self.rows.sparkSession, ANSWERS))
 
     def extend(self, survivors: _Survivors, length: int, decides: bool = False) -> _Survivors:
         """Judge the windows of a length up to twice the last, where both halves survived."""
-        level = _Level(length, decides, self.buckets)
-        questions = self.meet(survivors, partial(_ask, level), _QUESTIONS)
-        answers = questions.groupBy("bucket").applyInArrow(
-            lambda bucket: _answer(level, bucket), _ANSWERS
-        )
-        return _Survivors(level, answers)
+        level = _Level(length, WindowLookup.over(self.buckets, self.max_fan_out, decides))
+        questions = self.meet(survivors, partial(_ask, level), QUESTIONS)
+        return _Survivors(level, level.lookup.answers(questions))
 
     def meet(
         self, survivors: _Survivors, step: Callable[[_Block], pa.Table], returns: StructType | str
@@ -172,18 +173,18 @@ class _Block:
 
     def windows(self, starts: np.ndarray, level: _Level) -> tuple[np.ndarray, ...]:
         """The distinct windows as records, the bucket of each, and the record of each start."""
-        keys = [self._keys(starts, level.length, lane) for lane in range(1 + level.decides)]
+        lookup = level.lookup
+        keys = [self._keys(starts, level.length, lane) for lane in range(1 + lookup.decides)]
         # A stable sort leaves each window's earliest document first.
-        order = np.lexsort(keys[::-1]) if level.decides else keys[0].argsort()
-        is_first = _begins_run(*(lane[order] for lane in keys))
+        order = np.lexsort(keys[::-1]) if lookup.decides else keys[0].argsort()
+        is_first = begins_run(*(lane[order] for lane in keys))
         record_of = np.empty(len(starts), np.int64)
         record_of[order] = is_first.cumsum() - 1
         firsts = order[is_first]
-        records = np.empty(len(firsts), _DECIDED if level.decides else _SCREENED)
-        records["key"] = keys[0][firsts]
-        if level.decides:
+        records, buckets = lookup.addressed(keys[0][firsts])
+        if lookup.decides:
             records["check"], records["first_doc"] = keys[1][firsts], self.places[starts[firsts]]
-        return records, (keys[0][firsts] >> 32) * level.buckets >> 32, record_of
+        return records, buckets, record_of
 
     def flags(self, starts: np.ndarray) -> np.ndarray:
         """For each word, whether it is one of the starts."""
@@ -200,12 +201,11 @@ class _Block:
 
     def _read(self, answers: pa.Table) -> np.ndarray:
         """The starts of the windows that survived the level."""
-        answers = answers.sort_by("bucket")
-        starts = np.flatnonzero(_unpack(answers["asked"].drop_null()[0].as_py(), len(self.hashes)))
+        asked = answers["note"].drop_null()[0].as_py()
+        starts = np.flatnonzero(unpack_bits(asked, len(self.hashes)))
         records, _, record_of = self.windows(starts, self.level)
-        parts = map(_unpack, answers["verdicts"].to_pylist(), answers["size"].to_pylist())
-        in_other_block = np.concatenate(list(parts))[record_of]
-        if self.level.decides:
+        in_other_block = verdicts_of(answers)[record_of]
+        if self.level.lookup.decides:
             in_this_block = records["first_doc"][record_of] < self.places[starts]
         else:
             in_this_block = np.bincount(record_of)[record_of] > 1
@@ -219,37 +219,8 @@ def _ask(level: _Level, block: _Block) -> pa.Table:
         survived = block.flags(block.surviving)
         starts = starts[survived[starts] & survived[starts + level.length - block.level.length]]
     records, buckets, _ = block.windows(starts, level)
-    firsts = np.flatnonzero(_begins_run(buckets))
-    parts = [records[start:stop].tobytes() for start, stop in pairwise([*firsts, len(records)])]
     asked = np.packbits(block.flags(starts)).tobytes()
-    return pa.table(
-        {
-            "block": pa.repeat(block.rows["block"][0], len(parts)),
-            "bucket": buckets[firsts].astype(np.int64),
-            "windows": pa.array(parts, pa.binary()),
-            "asked": pa.array([None if first else asked for first in firsts], pa.binary()),
-        }
-    )
-
-
-def _answer(level: _Level, questions: pa.Table) -> pa.Table:
-    """Tell each block which of its windows another block has too, or has earlier."""
-    parts = questions["windows"].to_pylist()
-    records = np.frombuffer(b"".join(parts), _DECIDED if level.decides else _SCREENED)
-    verdicts = np.empty(len(records), bool)
-    if level.decides:
-        order = np.lexsort((records["first_doc"], records["check"], records["key"]))
-        is_first = _begins_run(records["key"][order], records["check"][order])
-        docs = records["first_doc"][order]
-        verdicts[order] = docs > docs[is_first][is_first.cumsum() - 1]
-    else:
-        order = records["key"].argsort()
-        is_first = _begins_run(records["key"][order])
-        verdicts[order] = ~(is_first & np.append(is_first[1:], True))
-    sizes = np.array([len(part) // records.itemsize for part in parts])
-    packed = [np.packbits(part).tobytes() for part in np.split(verdicts, sizes.cumsum()[:-1])]
-    echoed = {name: questions[name] for name in ("block", "bucket", "asked")}
-    return pa.table({**echoed, "verdicts": packed, "size": sizes})
+    return question_rows(block.rows["block"][0], records, buckets, note=asked)
 
 
 def _tally(block: _Block) -> pa.Table:
@@ -285,14 +256,3 @@ def _without(text: bytes, edges: list[int]) -> bytes:
     begins = [word.start() for word in _WORD.finditer(text)] + [len(text)]
     kept = [0, *(begins[edge] for edge in edges), len(text)]
     return b"".join(text[start:stop] for start, stop in zip(kept[::2], kept[1::2]))
-
-
-def _begins_run(*columns: np.ndarray) -> np.ndarray:
-    """For each row of sorted columns, whether it differs from the row before."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return differs
-
-
-def _unpack(bits: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bits, np.uint8), count=count).view(bool)

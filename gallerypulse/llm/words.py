@@ -51,6 +51,13 @@ def utf8_of(texts: pa.Array) -> list[bytes]:
     return as_list(texts.cast(pa.binary()))
 
 
+def begins_run(*columns: np.ndarray) -> np.ndarray:
+    """For each row of sorted columns, whether it differs from the row before."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return differs
+
+
 def covered_by(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of `size` positions lie in a window of that length from any of the distinct starts."""
     steps = np.zeros(size + 1, np.int32)

@@ -53,6 +53,15 @@ def test_texts_full_of_chance_repeats(spark, window, first_length, vocabulary):
     assert_cut_rightly(result, docs, window)
 
 
+def test_relays_change_no_result_and_shuffle_each_question_once(spark):
+    docs = [(n * 37 % 101, prose(n, n + n % 7, 2)) for n in range(120)] + odd_documents()
+    result = remove_repeats(frame(spark, docs), block_bytes=10_000, max_fan_out=2)
+    assert final_plan(result).count("ReusedExchange") == 6
+    lose_shuffles_and_caches(spark)
+    assert_cut_rightly(result, docs, 13)
+    assert remove_repeats(frame(spark, []), max_fan_out=1).collect() == []
+
+
 def test_odd_rows_and_columns(spark):
     result = remove_repeats(with_clashing_columns(frame(spark, odd_documents())))
     assert_cut_rightly(result, odd_documents(), 13)
