@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 
 from gallerypulse.llm.words import begins_run
 
-MAX_FAN_OUT = 32_768
+# At the default block size, a row then holds about two windows, and a second hop begins to pay.
+MAX_FAN_OUT = 262_144
 
 # A block's `note` to itself travels with its first question, and comes back unread.
 QUESTIONS = "block LONG, bucket LONG, windows BINARY, note BINARY"
