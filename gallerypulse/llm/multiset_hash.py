@@ -4,8 +4,8 @@ Each paragraph is hashed to a wide vector, and a fingerprint is their sum modulo
 lane (Bellare and Micciancio, 1997). Order does not matter, repeats do, and paragraphs can be added
 or taken away without reading the rest of the text again.
 
-The first 32 lanes come from SHA-512 and decide equality. In the other 64, a paragraph puts +1 or
--1 into a single lane. These tallies let two fingerprints tell how many paragraphs they share.
+The first 32 lanes come from SHA-512 and decide equality. To each of the other 64, a paragraph adds
++1 or -1. These tallies let two fingerprints tell how many paragraphs they share.
 
 A paragraph is a line without the blanks around it, and blank lines do not count. A null or blank
 text has the fingerprint of all zeros.
@@ -81,12 +81,8 @@ def _hashes(paragraph: Column) -> Column:
 
 def _add_paragraph(sums: Column, hashes: Column) -> Column:
     def addend(lane: Column) -> Column:
-        is_tallied = lane == _DIGEST_LANES + hashes.tally.bitwiseAND(_TALLY_LANES - 1)
-        return (
-            F.when(lane < _DIGEST_LANES, _lane_of(hashes.digest, lane))
-            .when(is_tallied, F.when(hashes.tally < 0, -1).otherwise(1))
-            .otherwise(0)
-        )
+        sign = 1 - 2 * F.getbit(hashes.tally, lane - _DIGEST_LANES)
+        return F.when(lane < _DIGEST_LANES, _lane_of(hashes.digest, lane)).otherwise(sign)
 
     return F.transform(sums, lambda value, lane: _wrapped(value + addend(lane)))
 

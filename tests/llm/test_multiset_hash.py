@@ -21,7 +21,8 @@ def plain_hex(text: str | None) -> str:
         digest = b"".join(hashlib.sha512(salt + paragraph).digest() for salt in (b"0", b"1"))
         lanes[:32] = map(sum, zip(lanes, struct.unpack(">32I", digest)))
         tally = xxh64_intdigest(paragraph, 42)
-        lanes[32 + tally % 64] += -1 if tally >> 63 else 1
+        for bit in range(64):
+            lanes[32 + bit] += -1 if tally >> bit & 1 else 1
     return "".join(f"{lane % 2**32:08x}" for lane in lanes)
 
 
@@ -66,3 +67,8 @@ def test_likeness_follows_the_shared_paragraphs(spark):
     found = spark.range(1).select(F.array(*(hashing.likeness(*pair) for pair in pairs))).first()[0]
     assert found[1:4] == pytest.approx([0.75, 0.5, 0], abs=0.2)
     assert [found[0], *found[4:]] == [1, 1, 0]
+
+
+def test_unrelated_short_texts_never_look_alike(spark):
+    one, other = (hashing.fingerprint(F.concat(F.lit(start), "id")) for start in "ab")
+    assert spark.range(2_000).agg(F.max(hashing.likeness(one, other))).first()[0] < 0.6
